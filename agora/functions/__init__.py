@@ -3,24 +3,24 @@
 from agora.functions.json import (
     element_kind,
     event_type,
-    field_is_string,
     field_string,
     is_event,
     is_object,
     parse_strict,
-    parse_document,
+    parse_object,
+    string_value,
 )
 from agora.functions.times import format_ts, parse_event_time, report_days
 
 __all__ = [
     "element_kind",
     "event_type",
-    "field_is_string",
     "field_string",
     "format_ts",
     "is_event",
     "is_object",
-    "parse_document",
+    "parse_object",
+    "string_value",
     "parse_event_time",
     "parse_strict",
     "report_days",

@@ -2,9 +2,13 @@
 
 ``try_parse_json`` stops after the first value, so ``{"a": 1} junk`` and two
 JSON Lines would both pass as one object. Wrapping the text in brackets and
-decoding it as ``array<variant>`` makes any trailing text a syntax error while
+decoding it with ``from_json`` makes any trailing text a syntax error while
 still decoding once, inside the JVM. Single quotes, NaN and leading zeros are
 refused, as a standard JSON decoder does.
+
+Events are decoded into a struct with one VARIANT per known field name: only
+those fields are materialised, a repeated key keeps its last value, and the
+VARIANT keeps the JSON type so that a number is never mistaken for a string.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from agora.specs import EVENT_TYPES
+from agora.specs import ALL_FIELDS, EVENT_TYPES
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,9 +27,11 @@ STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
+EVENT_KEYS = ("type",) + ALL_FIELDS
+
 
-def _wrapped(text: Column) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT_JSON)
+def _wrapped(text: Column, schema: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
 
 
 def parse_strict(text: Column) -> Column:
@@ -34,13 +40,24 @@ def parse_strict(text: Column) -> Column:
     A JSON ``null`` gives a variant null (not SQL NULL), so it stays
     distinguishable from text that is not JSON.
     """
-    arr = _wrapped(text)
+    arr = _wrapped(text, "array<variant>")
     return F.when(F.size(arr) == 1, F.get(arr, 0))
 
 
-def parse_document(text: Column) -> Column:
-    """Decode a whole document that may hold one value; NULL when it is not JSON."""
-    return parse_strict(text)
+def parse_object(text: Column, keys: tuple[str, ...] = EVENT_KEYS) -> Column:
+    """``text`` as a struct of VARIANTs, one per name in ``keys``.
+
+    NULL unless the text is exactly one JSON object. Missing keys are NULL,
+    JSON nulls are variant nulls, other keys are ignored.
+    """
+    schema = "array<struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">>"
+    arr = _wrapped(text, schema)
+    return F.when(F.size(arr) == 1, F.get(arr, 0))
+
+
+def string_value(v: Column) -> Column:
+    """The text of a VARIANT holding a JSON string; NULL for any other JSON type or NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def variant_type(v: Column) -> Column:
@@ -56,24 +73,18 @@ def _path(name: str) -> str:
     return "$." + name if name.isidentifier() else f"$['{name}']"
 
 
-def field_is_string(v: Column, name: str) -> Column:
-    """True when the object has field ``name`` holding a JSON string (not null, not a number)."""
-    sub = F.try_variant_get(v, _path(name), "variant")
-    return F.coalesce(F.schema_of_variant(sub) == F.lit("STRING"), F.lit(False))
-
-
 def field_string(v: Column, name: str) -> Column:
-    """The field's string value, or NULL when it is missing or not a JSON string."""
-    return F.when(field_is_string(v, name), F.try_variant_get(v, _path(name), "string"))
+    """Field ``name`` of a VARIANT object when it holds a JSON string, else NULL."""
+    return string_value(F.try_variant_get(v, _path(name), "variant"))
 
 
 def event_type(v: Column) -> Column:
-    """The ``type`` field when it is a JSON string, else NULL."""
+    """The ``type`` field of a VARIANT object when it is a JSON string, else NULL."""
     return field_string(v, "type")
 
 
 def is_event(v: Column) -> Column:
-    """An object whose string ``type`` is exactly one of the ten event types."""
+    """A VARIANT object whose string ``type`` is exactly one of the ten event types."""
     return F.coalesce(is_object(v) & event_type(v).isin(*EVENT_TYPES), F.lit(False))
 
 

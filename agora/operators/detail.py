@@ -23,40 +23,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.json import field_string
-from agora.functions.times import parse_event_time
-from agora.specs import BY_TABLE, BY_TYPE, PARENT_KEY, SPECS, EntitySpec
+from agora.specs import ALL_FIELDS, BY_TABLE, BY_TYPE, PARENT_KEY, SPECS, EntitySpec
 
 POSITION_COLS = ("topic", "kafka_partition", "kafka_offset")
 
 
-def _raw(name: str) -> str:
-    return f"_raw_{name}"
+def first_error_of(spec: EntitySpec) -> Column:
+    """First model field, in model order, whose typed value is NULL."""
+    return F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in spec.fields])
 
 
-def parse_entity(events: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Typed fields of one entity's events plus ``first_error``.
+def parse_entity(typed: DataFrame, spec: EntitySpec) -> DataFrame:
+    """One entity's events: positions, ``seq``, typed model fields and ``first_error``.
 
-    ``first_error`` is the first model field (in model order) that is missing,
-    not a JSON string, or, for the time field, not an accepted time.
-    Extra fields are ignored. Enumerations, self-reference and parents are
-    not looked at here.
+    ``first_error`` is the first model field that is missing, not a JSON
+    string, or, for the time field, not an accepted time. Extra fields are
+    ignored; enumerations, self-reference and parents are not looked at here.
     """
-    ev = events.filter(F.col("entity") == spec.type)
-    raw = ev.select(
-        *[c for c in ev.columns if c != "payload"],
-        *[field_string(F.col("payload"), f).alias(_raw(f)) for f in spec.fields],
+    base = [c for c in typed.columns if c not in ALL_FIELDS]
+    return (
+        typed.filter(F.col("entity") == spec.type)
+        .select(*base, *spec.fields)
+        .withColumn("first_error", first_error_of(spec))
     )
-    typed = []
-    for f in spec.fields:
-        if f == spec.time_field:
-            typed.append(parse_event_time(F.col(_raw(f))).alias(f))
-        else:
-            typed.append(F.col(_raw(f)).alias(f))
-    keep = [c for c in raw.columns if not c.startswith("_raw_")]
-    out = raw.select(*keep, *typed)
-    first_error = F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in spec.fields])
-    return out.withColumn("first_error", first_error)
 
 
 def _local_reason(spec: EntitySpec) -> Column:
@@ -74,16 +63,17 @@ def _local_reason(spec: EntitySpec) -> Column:
 class DetailLoad:
     """The ten detail tables defined over one set of decoded events.
 
-    ``events`` has columns ``entity``, the position columns, ``seq`` (arrival
-    order, comparable) and ``payload`` (VARIANT). Parents are taken from the
+    ``typed`` holds decoded events (see
+    :func:`agora.sources.stream.decode_records`): ``entity``, the position
+    columns, ``seq`` (arrival order, comparable) and the typed model fields. Parents are taken from the
     whole input before children are checked, so the order in which a parent
     and its child arrive does not matter. Results are memoised so that a plan
     that needs the users table three times builds one subtree, which Spark
     then reuses.
     """
 
-    def __init__(self, events: DataFrame):
-        self.events = events
+    def __init__(self, typed: DataFrame):
+        self.typed = typed
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
     def _cached(self, kind: str, name: str, build) -> DataFrame:
@@ -94,7 +84,7 @@ class DetailLoad:
 
     def parsed(self, entity: str) -> DataFrame:
         spec = BY_TYPE[entity]
-        return self._cached("parsed", entity, lambda: parse_entity(self.events, spec))
+        return self._cached("parsed", entity, lambda: parse_entity(self.typed, spec))
 
     def parent_keys(self, table: str) -> DataFrame:
         return self.table(table).select(PARENT_KEY[table])
@@ -211,27 +201,16 @@ def load_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def first_error(spec: EntitySpec, payload: Column) -> Column:
-    """First model field of ``spec`` that fails its field check in ``payload``."""
-    checks = []
-    for f in spec.fields:
-        value = field_string(payload, f)
-        if f == spec.time_field:
-            value = parse_event_time(value)
-        checks.append(F.when(value.isNull(), F.lit(f)))
-    return F.coalesce(*checks)
-
-
-def parse_report(events: DataFrame) -> DataFrame:
+def parse_report(typed: DataFrame) -> DataFrame:
     """Every event with whether it parses as its entity and the first failing field.
 
     One projection over all events: the entity picks which model applies.
     """
     error = F.lit(None).cast("string")
     for s in SPECS:
-        error = F.when(F.col("entity") == s.type, first_error(s, F.col("payload"))).otherwise(error)
-    return events.select("entity", *POSITION_COLS, error.alias("first_error")).select(
-        "entity", *POSITION_COLS, F.col("first_error").isNull().alias("parsed"), "first_error"
+        error = F.when(F.col("entity") == s.type, first_error_of(s)).otherwise(error)
+    return typed.select(
+        "entity", *POSITION_COLS, error.isNull().alias("parsed"), error.alias("first_error")
     )
 
 

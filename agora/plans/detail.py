@@ -3,16 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora.operators import detail as D
-from agora.sources.stream import raw_quarantine as _quarantine
-from agora.sources.stream import read_records, stream_events
-from agora.sources.stream import route_events as _route
+from agora.session import scratch_path
+from agora.sources.stream import decode_records, quarantined, read_records, route_counts, spread
+
+
+def staged_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every stream record decoded once and written under the checkpoint folder.
+
+    Partitioned by entity (records that are not events land in the null
+    partition with their reason), so each detail table scans only its own
+    events and the JSON is parsed once however many tables a job builds.
+    Nothing is filtered before the write, which keeps the decode after the
+    spread of the scan, in parallel.
+    """
+    decoded = decode_records(spread(read_records(spark, root)))
+    path = scratch_path(spark, "decoded-records")
+    decoded.write.partitionBy("entity").parquet(path)
+    return spark.read.parquet(path)
+
+
+def staged_events(spark: SparkSession, root: str) -> DataFrame:
+    return staged_records(spark, root).filter(F.col("entity").isNotNull()).drop("reason")
 
 
 def detail_load(spark: SparkSession, root: str) -> D.DetailLoad:
     """The detail tables defined over every event of the stream."""
-    return D.DetailLoad(stream_events(read_records(spark, root)))
+    return D.DetailLoad(staged_events(spark, root))
 
 
 def dds_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -71,17 +90,17 @@ def dds_reactions(spark, root):
 
 def route_events(spark, root):
     """Events per (topic, entity); rows where the topic is not the entity's table are misrouted."""
-    return _route(read_records(spark, root))
+    return route_counts(staged_records(spark, root))
 
 
 def raw_quarantine(spark, root):
     """Records that are not events, with the reason: not_json, not_object, no_type, unknown_type."""
-    return _quarantine(read_records(spark, root))
+    return quarantined(staged_records(spark, root))
 
 
 def parse_entity(spark, root):
     """Every event with whether its fields parse and the first field that does not."""
-    return D.parse_report(stream_events(read_records(spark, root)))
+    return D.parse_report(staged_events(spark, root))
 
 
 def load_report(spark, root):

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.json import event_type, is_object, parse_strict
-from agora.specs import EVENT_TYPES
+from agora.functions.json import parse_object, parse_strict, string_value
+from agora.functions.times import parse_event_time
+from agora.specs import ALL_FIELDS, EVENT_TYPES, TIME_FIELDS
 
 RECORD_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
+POSITION = ("topic", "kafka_partition", "kafka_offset")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,6 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A stream export written as one large row group is read by one task, and
+    decoding JSON is the costly step, so such a scan is redistributed before
+    decoding. Inputs with enough splits are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_stream").select(*RECORD_COLUMNS)
 
@@ -37,7 +52,7 @@ def from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def arrival_seq(df: DataFrame | None = None) -> Column:
+def arrival_seq() -> Column:
     """Arrival order of a stream record: time, then topic, partition and offset."""
     return F.struct(
         F.col("kafka_ts").alias("ts"),
@@ -47,62 +62,61 @@ def arrival_seq(df: DataFrame | None = None) -> Column:
     )
 
 
-def quarantine_reason(payload: Column, value: Column) -> Column:
-    """Why a record is not an event, or NULL when it is one."""
-    t = event_type(payload)
-    has_type = t.isNotNull()
+def _reason(obj: Column, value: Column, etype: Column) -> Column:
+    """Why a record is not an event, or NULL when it is one.
+
+    The generic decode that tells text from other JSON runs only for records
+    that are not objects, which are rare.
+    """
+    not_object = F.when(parse_strict(value).isNull(), F.lit("not_json")).otherwise(F.lit("not_object"))
     return (
-        F.when(value.isNull() | payload.isNull(), F.lit("not_json"))
-        .when(~is_object(payload), F.lit("not_object"))
-        .when(~has_type, F.lit("no_type"))
-        .when(~t.isin(*EVENT_TYPES), F.lit("unknown_type"))
+        F.when(obj.isNull(), not_object)
+        .when(etype.isNull(), F.lit("no_type"))
+        .when(~etype.isin(*EVENT_TYPES), F.lit("unknown_type"))
     )
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Decode every record once: adds ``payload`` (VARIANT), ``entity`` and ``reason``.
+    """Decode every record once into typed columns.
 
-    ``entity`` is the payload's type for events and NULL otherwise; ``reason``
-    is NULL for events and says why any other record cannot be landed.
+    Adds ``entity`` (the payload's type for events, else NULL), ``reason``
+    (NULL for events, else why the record cannot be landed), ``seq`` (arrival
+    order) and one column per model field name: the JSON string when present
+    as a string, times parsed to UTC, NULL for anything else. ``value`` is
+    dropped. Which fields an entity needs is decided later, per entity.
     """
-    decoded = records.withColumn("payload", parse_strict(F.col("value")))
-    reason = quarantine_reason(F.col("payload"), F.col("value"))
-    return decoded.withColumn("reason", reason).withColumn(
-        "entity", F.when(F.col("reason").isNull(), event_type(F.col("payload")))
+    decoded = records.withColumn("_obj", parse_object(F.col("value")))
+    etype = string_value(F.col("_obj.type"))
+    fields = []
+    for f in ALL_FIELDS:
+        v = string_value(F.col("_obj")[f])
+        fields.append((parse_event_time(v) if f in TIME_FIELDS else v).alias(f))
+    reason = _reason(F.col("_obj"), F.col("value"), etype)
+    out = decoded.select(
+        *POSITION,
+        "kafka_ts",
+        arrival_seq().alias("seq"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), etype).alias("entity"),
+        *fields,
     )
+    return out
+
+
+def stream_events(records: DataFrame) -> DataFrame:
+    """Typed events only (records with a known type)."""
+    return decode_records(records).filter(F.col("entity").isNotNull()).drop("reason")
 
 
-def route_events(records: DataFrame) -> DataFrame:
+def route_counts(decoded: DataFrame) -> DataFrame:
     """Events per (topic, entity): shows where the topic disagrees with the payload."""
     return (
-        decode_records(records)
-        .filter(F.col("entity").isNotNull())
+        decoded.filter(F.col("entity").isNotNull())
         .groupBy("topic", "entity")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 
 
-def raw_quarantine(records: DataFrame) -> DataFrame:
+def quarantined(decoded: DataFrame) -> DataFrame:
     """Records that cannot enter the raw layer, with the reason."""
-    return (
-        decode_records(records)
-        .filter(F.col("reason").isNotNull())
-        .select("topic", "kafka_partition", "kafka_offset", "reason")
-    )
-
-
-def stream_events(records: DataFrame) -> DataFrame:
-    """Events only, as the detail load consumes them: position, ``seq``, entity, payload."""
-    return (
-        decode_records(records)
-        .filter(F.col("entity").isNotNull())
-        .select(
-            "entity",
-            "topic",
-            "kafka_partition",
-            "kafka_offset",
-            "kafka_ts",
-            arrival_seq().alias("seq"),
-            "payload",
-        )
-    )
+    return decoded.filter(F.col("reason").isNotNull()).select(*POSITION, "reason")

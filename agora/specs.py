@@ -133,6 +133,10 @@ BY_TABLE = {s.table: s for s in SPECS}
 EVENT_TYPES = tuple(s.type for s in SPECS)
 TABLES = tuple(s.table for s in SPECS)
 
+# Every model field name over all entities, and those holding event times.
+ALL_FIELDS = tuple(dict.fromkeys(f for spec in SPECS for f in spec.fields))
+TIME_FIELDS = tuple(dict.fromkeys(spec.time_field for spec in SPECS if spec.time_field))
+
 # The key of each parent table, by table name.
 PARENT_KEY = {s.table: s.key[0] for s in SPECS if len(s.key) == 1}
 
