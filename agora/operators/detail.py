@@ -48,7 +48,7 @@ def parse_entity(typed: DataFrame, spec: EntitySpec) -> DataFrame:
     )
 
 
-def _local_reason(spec: EntitySpec) -> Column:
+def local_reason(spec: EntitySpec) -> Column:
     """Reason from the row alone: field, domain or self; NULL if none fails."""
     reason = F.when(F.col("first_error").isNotNull(), F.lit("field"))
     if spec.domains:
@@ -72,10 +72,15 @@ class DetailLoad:
     then reuses.
     """
 
-    def __init__(self, typed: DataFrame):
+    def __init__(self, typed: DataFrame, existing: dict[str, DataFrame] | None = None):
         self.typed = typed
+        self.existing = existing or {}
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
+    def use_table(self, table: str, df: DataFrame) -> None:
+        """Replace a table by ``df`` (e.g. the same table as written), for every later step."""
+        self._memo[("table", table)] = df
+
     def _cached(self, kind: str, name: str, build) -> DataFrame:
         key = (kind, name)
         if key not in self._memo:
@@ -98,7 +103,7 @@ class DetailLoad:
         spec = BY_TYPE[entity]
 
         def build() -> DataFrame:
-            df = self.parsed(entity).withColumn("_local", _local_reason(spec))
+            df = self.parsed(entity).withColumn("_local", local_reason(spec))
             found_cols = []
             for i, parent in enumerate(spec.parents):
                 flag = f"_found_{i}"
@@ -142,10 +147,65 @@ class DetailLoad:
 
         return self._cached("winners", entity, build)
 
+    def added_events(self, table: str) -> DataFrame:
+        """Winning events whose key the existing table does not hold, with their positions."""
+        spec = BY_TABLE[table]
+
+        def build() -> DataFrame:
+            won = self.winners(spec.type)
+            if table in self.existing:
+                won = won.join(self.existing[table].select(*spec.key), list(spec.key), "left_anti")
+            return won
+
+        return self._cached("added_events", table, build)
+
+    def added(self, table: str) -> DataFrame:
+        """Rows this load inserts. A key taken once is never replaced, so
+        loading the same events again adds nothing."""
+        return self.added_events(table).select(*BY_TABLE[table].fields)
+
+    def waiting(self) -> DataFrame:
+        """Events valid in form whose only fault is a missing parent and whose key is still free.
+
+        They may be accepted by a later load once the parent arrives.
+        """
+        parts = []
+        for spec in SPECS:
+            if not spec.parents:
+                continue
+            orphans = self.checked(spec.type).filter(F.col("reason") == "parent")
+            taken = self.table(spec.table).select(*spec.key)
+            kept = orphans.join(taken, list(spec.key), "left_anti")
+            parts.append(
+                kept.select(
+                    *[
+                        F.col(f.name) if f.name in kept.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                        for f in self.typed.schema.fields
+                    ]
+                )
+            )
+        return reduce(DataFrame.unionByName, parts)
+
     def table(self, table: str) -> DataFrame:
-        """The detail table, columns in model order."""
+        """The detail table after this load, columns in model order."""
         spec = BY_TABLE[table]
-        return self._cached("table", table, lambda: self.winners(spec.type).select(*spec.fields))
+
+        def build() -> DataFrame:
+            if table in self.existing:
+                return self.existing[table].select(*spec.fields).unionByName(self.added(table))
+            return self.added(table)
+
+        return self._cached("table", table, build)
+
+    def rejected(self) -> DataFrame:
+        """Every event that failed a check, with its entity, position and reason."""
+        parts = [
+            self.checked(s.type)
+            .filter(F.col("reason") != "ok")
+            .select("entity", *POSITION_COLS, "reason", "missing_table", "missing_id")
+            for s in SPECS
+        ]
+        return reduce(DataFrame.unionByName, parts)
 
     def tables(self) -> dict[str, DataFrame]:
         return {s.table: self.table(s.table) for s in SPECS}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import detail as D
 from agora.session import scratch_path
+from agora.specs import SPECS
 from agora.sources.stream import decode_records, quarantined, read_records, route_counts, spread
 
 
@@ -88,6 +89,56 @@ def dds_reactions(spark, root):
     return dds_table(spark, root, "reactions")
 
 
+def write_detail(spark, load: D.DetailLoad, target: str) -> dict[str, DataFrame]:
+    """Append this load's new rows to the ten tables under ``target``, parents first.
+
+    Each table is written before its children are checked, and the children
+    are checked against the table as written, so a plan never holds more
+    than one entity's lineage. Returns the tables as stored.
+    """
+    stored = {}
+    for spec in SPECS:
+        path = f"{target.rstrip('/')}/{spec.table}"
+        load.added(spec.table).write.mode("append").parquet(path)
+        stored[spec.table] = spark.read.parquet(path)
+        load.use_table(spec.table, stored[spec.table])
+    return stored
+
+
+def read_detail(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
+    """The ten tables stored under ``target``, or None when they are not all there."""
+    try:
+        return {s.table: spark.read.schema(s.schema).parquet(f"{target.rstrip('/')}/{s.table}") for s in SPECS}
+    except Exception:
+        return None
+
+
+def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFrame:
+    """Validate, deduplicate and store the ten tables; quarantine rejects; return the summary.
+
+    Keys already stored under ``target`` are kept, so rerunning the same
+    input changes no table. Rejected events are appended to ``rejected`` with
+    their entity and reason; the per-entity report is written to ``report``.
+    """
+    existing = read_detail(spark, target)
+    load = D.DetailLoad(events, existing)
+    rejected = f"{target.rstrip('/')}/_rejected"
+    load.rejected().write.mode("append").parquet(rejected)
+    summary = D.load_summary(D.load_report(load))
+    summary.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_report")
+    write_detail(spark, load, target)
+    return spark.read.parquet(f"{target.rstrip('/')}/_report")
+
+
+def raw_to_dds(spark, root, target=None):
+    """Load all ten detail tables from the stream into ``target`` and report ok and error counts.
+
+    ``target`` defaults to a fresh folder under the checkpoint root.
+    """
+    target = target or scratch_path(spark, "dds")
+    return load_detail(spark, staged_events(spark, root), target)
+
+
 def route_events(spark, root):
     """Events per (topic, entity); rows where the topic is not the entity's table are misrouted."""
     return route_counts(staged_records(spark, root))
