@@ -13,7 +13,7 @@ from agora.operators import tables as W
 from agora.operators.detail import DetailLoad
 from agora.plans.detail import staged_events, write_detail
 from agora.plans.maintenance import WAREHOUSE_SCHEMAS
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 
 MARTS = ("daily_platform_stats", "community_daily_stats", "social_graph_stats", "social_user_centrality")
 
@@ -53,6 +53,7 @@ def _stored_detail(spark, root, target: str) -> tuple[DetailLoad, dict[str, Data
     return load, write_detail(spark, load, f"{target}/dds")
 
 
+@job
 def daily_marts_backfill(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
     """Store the detail tables, write the four marts for the range, return the platform mart as written."""
     target = target or scratch_path(spark, "marts")
@@ -113,6 +114,7 @@ def rebuild_stale(spark, tables: dict[str, DataFrame], target: str, stale: DataF
         write_marts(spark, tables, target, days, marts=(name,))
 
 
+@job
 def late_data_rebuild(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
     """Find mart days made stale by late facts, rebuild them, and list them."""
     target = target or scratch_path(spark, "marts")

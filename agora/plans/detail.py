@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import detail as D
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 from agora.specs import SPECS
 from agora.sources.stream import decode_records, quarantined, read_records, route_counts, spread
 
@@ -39,51 +39,61 @@ def dds_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return detail_load(spark, root).table(table)
 
 
+@job
 def dds_users(spark, root):
     """Users: first valid user event per user_id; later renames change nothing."""
     return dds_table(spark, root, "users")
 
 
+@job
 def dds_communities(spark, root):
     """Communities: first valid event per community_id."""
     return dds_table(spark, root, "communities")
 
 
+@job
 def dds_posts(spark, root):
     """Posts whose author is a known user; first valid event per post_id."""
     return dds_table(spark, root, "posts")
 
 
+@job
 def dds_comments(spark, root):
     """Comments whose post and author exist; first valid event per comment_id."""
     return dds_table(spark, root, "comments")
 
 
+@job
 def dds_media(spark, root):
     """Photos, videos and albums attached to an existing post; one row per media_id."""
     return dds_table(spark, root, "media")
 
 
+@job
 def dds_group_members(spark, root):
     """Memberships of known users in known communities; the first join time per pair."""
     return dds_table(spark, root, "group_members")
 
 
+@job
 def dds_pinned_posts(spark, root):
     """Pins of existing posts in existing communities; one row per pair."""
     return dds_table(spark, root, "pinned_posts")
 
 
+@job
 def dds_friends(spark, root):
     """Directed friendships between two different known users; one row per ordered pair."""
     return dds_table(spark, root, "friends")
 
 
+@job
 def dds_likes(spark, root):
     """Likes by known users on a post or comment; targets are not checked."""
     return dds_table(spark, root, "likes")
 
 
+@job
 def dds_reactions(spark, root):
     """Reactions by known users with allowed target type and reaction; dangling targets kept."""
     return dds_table(spark, root, "reactions")
@@ -130,6 +140,7 @@ def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFram
     return spark.read.parquet(f"{target.rstrip('/')}/_report")
 
 
+@job
 def raw_to_dds(spark, root, target=None):
     """Load all ten detail tables from the stream into ``target`` and report ok and error counts.
 
@@ -139,26 +150,31 @@ def raw_to_dds(spark, root, target=None):
     return load_detail(spark, staged_events(spark, root), target)
 
 
+@job
 def route_events(spark, root):
     """Events per (topic, entity); rows where the topic is not the entity's table are misrouted."""
     return route_counts(staged_records(spark, root))
 
 
+@job
 def raw_quarantine(spark, root):
     """Records that are not events, with the reason: not_json, not_object, no_type, unknown_type."""
     return quarantined(staged_records(spark, root))
 
 
+@job
 def parse_entity(spark, root):
     """Every event with whether its fields parse and the first field that does not."""
     return D.parse_report(staged_events(spark, root))
 
 
+@job
 def load_report(spark, root):
     """Events per entity and reason (ok, field, domain, self, parent)."""
     return D.load_report(detail_load(spark, root))
 
 
+@job
 def fk_orphans(spark, root):
     """Events valid in form whose parent row is missing, with the first missing parent."""
     return D.fk_orphans(detail_load(spark, root))

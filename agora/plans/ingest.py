@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 from agora.sources import objects as O
 from agora.sources.stream import read_table
 
@@ -17,11 +17,13 @@ def _ledger(spark, root):
     return read_table(spark, root, "object_ledger")
 
 
+@job
 def explode_payloads(spark, root):
     """Every element of every listed object, with its kind, position and event flag."""
     return O.payload_elements(_listing(spark, root))
 
 
+@job
 def unprocessed_objects(spark, root):
     """Listed objects whose name the ledger does not hold yet."""
     return O.unprocessed(_listing(spark, root), _ledger(spark, root)).select(
@@ -29,12 +31,14 @@ def unprocessed_objects(spark, root):
     )
 
 
+@job
 def mark_processed(spark, root):
     """The ledger after recording every new object that yields at least one element."""
     listing, ledger = _listing(spark, root), _ledger(spark, root)
     return O.mark_processed(ledger, O.newly_ingested(listing, ledger))
 
 
+@job
 def ingest_report(spark, root):
     """Per listed object: skipped, processed or empty, with element and event counts."""
     return O.ingest_report(_listing(spark, root), _ledger(spark, root))
@@ -58,6 +62,7 @@ def ingest_objects(spark, listing, ledger_path: str, raw_path: str):
     return next_ledger
 
 
+@job
 def objects_to_raw(spark, root):
     """Events of objects not yet in the ledger, as raw rows; the ledger is updated after landing.
 

@@ -11,7 +11,7 @@ from agora.operators import deletion as X
 from agora.operators import marts as M
 from agora.operators import tables as W
 from agora.plans.detail import detail_load
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 from agora.sources.stream import read_table
 
 REPLACE_FIRST = dt.date(2024, 4, 1)
@@ -22,16 +22,19 @@ def _history(spark, root):
     return read_table(spark, root, "centrality_history")
 
 
+@job
 def latest_by_key(spark, root):
     """The latest version of each centrality row by inserted_at."""
     return W.latest_by_key(_history(spark, root), ["dt", "user_id"], "inserted_at")
 
 
+@job
 def conform_mart(spark, root):
     """Centrality rows cast to the mart schema, NULL centrality as 0.0."""
     return W.conform(_history(spark, root), W.CENTRALITY_SCHEMA, measures=["degree", "degree_centrality"])
 
 
+@job
 def compact_table(spark, root):
     """The centrality history rewritten as few sorted files per month, read back."""
     target = scratch_path(spark, "compacted")
@@ -39,6 +42,7 @@ def compact_table(spark, root):
     return spark.read.parquet(target).drop("month")
 
 
+@job
 def replace_days(spark, root, first=REPLACE_FIRST, last=REPLACE_LAST):
     """The centrality mart after replacing days first..last with freshly computed rows.
 
@@ -58,6 +62,7 @@ def _deleted(spark, root, tables):
     return X.users_to_delete(read_table(spark, root, "deletion_requests"), tables["users"])
 
 
+@job
 def user_deletion_cascade(spark, root):
     """Delete requested users with every dependent row; write the ten tables and count rows.
 
@@ -73,6 +78,7 @@ def user_deletion_cascade(spark, root):
     return X.row_counts(tables, written)
 
 
+@job
 def deletion_impact(spark, root):
     """Per requested existing user, rows each table would lose in the cascade."""
     tables = detail_load(spark, root).tables()
@@ -143,6 +149,7 @@ def _dds_schemas():
     return {f"dds_{s.table}": (s.schema, None) for s in SPECS}
 
 
+@job
 def create_warehouse_tables(spark, root, target=None):
     """Create the raw, ledger, detail and mart tables under ``target`` when absent.
 

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from agora.operators import marts as M
 from agora.plans.detail import detail_load
+from agora.session import job
 
 
 def _tables(spark, root):
     return detail_load(spark, root).tables()
 
 
+@job
 def daily_counts(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Posts, comments and reactions created on each report day."""
     return M.daily_counts(_tables(spark, root), spark, first, last)
 
 
+@job
 def user_daily_activity(spark, root):
     """Per user and day, the posts, comments and reactions they authored."""
     return M.user_daily_activity(_tables(spark, root))
@@ -27,26 +30,31 @@ def _actives(spark, root, first, last):
     return M.active_users(_tables(spark, root), spark, first, last)
 
 
+@job
 def dau(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Distinct active users per report day."""
     return _actives(spark, root, first, last).select("dt", "dau")
 
 
+@job
 def wau(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Distinct active users in the seven days ending each report day."""
     return _actives(spark, root, first, last).select("dt", "wau")
 
 
+@job
 def mau(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Distinct active users in the thirty days ending each report day."""
     return _actives(spark, root, first, last).select("dt", "mau")
 
 
+@job
 def interactions_per_post(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """(comments + reactions) / posts of each report day, 0.0 without posts."""
     return daily_platform_stats(spark, root, first, last).select("dt", "interactions_per_post")
 
 
+@job
 def stickiness(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """DAU / WAU and WAU / MAU per report day."""
     a = _actives(spark, root, first, last)
@@ -57,16 +65,19 @@ def stickiness(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     )
 
 
+@job
 def daily_platform_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """The platform mart, one row per report day."""
     return M.daily_platform_stats(_tables(spark, root), spark, first, last)
 
 
+@job
 def community_daily_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """The community mart under the platform-wide id ``__all__``."""
     return M.community_daily_stats(_tables(spark, root), spark, first, last)
 
 
+@job
 def approx_active_users(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """DAU, WAU and MAU estimated from per-day sketches, for very large activity tables."""
     return M.approx_active_users(_tables(spark, root), spark, first, last)
@@ -76,21 +87,25 @@ def _pairs(spark, root):
     return M.friendships_as_of(detail_load(spark, root).table("friends"))
 
 
+@job
 def friendships_as_of(spark, root):
     """Undirected friendships with the first report day on which each counts."""
     return _pairs(spark, root)
 
 
+@job
 def degree_by_user(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Distinct friends of each befriended user on each report day."""
     return M.degree_by_user(_pairs(spark, root), first, last)
 
 
+@job
 def social_graph_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Average friends per befriended user and number of friendships per report day."""
     return M.social_graph_stats(_pairs(spark, root), spark, first, last)
 
 
+@job
 def social_user_centrality(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Each befriended user's degree relative to that day's largest degree."""
     return M.social_user_centrality(M.degree_by_user(_pairs(spark, root), first, last))

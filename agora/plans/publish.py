@@ -7,17 +7,19 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from agora.plans.detail import detail_load
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 from agora.sources import sinks as K
 
 EXPORT_DAY = dt.date(2024, 3, 1)
 
 
+@job
 def publish_events(spark, root):
     """Every detail row as a JSON event on its table's topic."""
     return K.publish_records(detail_load(spark, root).tables())
 
 
+@job
 def export_batch(spark, root, day=EXPORT_DAY, folder=None):
     """One day's communities, memberships, media and pins written as JSON array objects.
 

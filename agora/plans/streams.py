@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from agora.session import scratch_path
+from agora.session import job, scratch_path
 from agora.streaming.incremental import IncrementalDetail
 from agora.streaming.landing import read_raw, record_stream, start_landing
 
@@ -11,6 +11,7 @@ def _records(spark, root, max_files=None):
     return record_stream(spark, root, "event_stream.parquet", max_files)
 
 
+@job
 def stream_to_raw(spark, root, work=None):
     """Land every event record of the stream in the raw layer (checkpointed), and read it back."""
     work = work or scratch_path(spark, "landing")
@@ -25,18 +26,21 @@ def run_incremental(spark, records, work: str) -> IncrementalDetail:
     return job
 
 
+@job
 def incremental_dds_stream(spark, root, work=None):
     """Keep the detail tables current from the stream; returns the posts table as kept."""
     job = run_incremental(spark, _records(spark, root), work or scratch_path(spark, "incremental"))
     return job.table("posts")
 
 
+@job
 def streaming_activity_counts(spark, root, work=None):
     """Accepted posts, comments and reactions per creation day, kept current from the stream."""
     job = run_incremental(spark, _records(spark, root), work or scratch_path(spark, "incremental"))
     return job.activity_counts()
 
 
+@job
 def retry_orphans(spark, root):
     """Comments that waited for a parent when the stream is loaded one batch per arrival day."""
     from agora.operators.batches import orphan_retries

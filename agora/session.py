@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(fn):
+    """Mark a job taking ``(spark, root, ...)``: the warehouse settings are applied first."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        configure(spark)
+        return fn(spark, *args, **kwargs)
+
+    return run
+
+
 def local_session(
     cores: int = 8, shuffle_partitions: int = 8, extra: dict[str, str] | None = None
 ) -> SparkSession:
@@ -55,9 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session has no shared folder to name; its own disk is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agora-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
