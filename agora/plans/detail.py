@@ -178,3 +178,9 @@ def load_report(spark, root):
 def fk_orphans(spark, root):
     """Events valid in form whose parent row is missing, with the first missing parent."""
     return D.fk_orphans(detail_load(spark, root))
+
+
+@job
+def dds_rejects(spark, root):
+    """Every event the detail load rejects: entity, position, reason and first missing parent."""
+    return detail_load(spark, root).rejected()

@@ -197,3 +197,13 @@ WHERE j IS NULL OR json_type(j) <> 'OBJECT' OR json_type(j, '$.type') IS DISTINC
    OR j->>'$.type' NOT IN ('user','friend','post','comment','like','reaction',
                            'community','group_member','media','pinned_post')
 """
+
+DDS_REJECTS_SQL = (
+    detail_ctes()
+    + "\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{s.type}' AS entity, topic, kafka_partition, kafka_offset, reason, "
+        f"missing_table, missing_id FROM r_{s.table} WHERE reason <> 'ok'"
+        for s in SPECS
+    )
+)

@@ -32,7 +32,7 @@ def test_dds_table_matches_sql(spark, sf001, con, table):
 
 @pytest.mark.parametrize(
     "name",
-    ["load_report", "parse_entity", "fk_orphans", "route_events", "raw_quarantine"],
+    ["load_report", "parse_entity", "fk_orphans", "route_events", "raw_quarantine", "dds_rejects"],
 )
 def test_reports_match_sql(spark, sf001, con, name):
     df = getattr(detail, name)(spark, sf001)
