@@ -71,8 +71,12 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, days, partitio
     schema = rows.schema
     name = register_table(spark, path, schema, partition)
     chosen = rows.filter(F.col(partition).isin(*days))
-    ordered = chosen.select(*[f.name for f in schema.fields if f.name != partition], partition)
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    (
+        chosen.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
     written = {r[0] for r in chosen.select(partition).distinct().collect()}  # at most one row per day
     empty_days = [d for d in days if d not in written]
     if empty_days:
@@ -93,12 +97,15 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
 def latest_by_key(df: DataFrame, keys, version: str) -> DataFrame:
     """One row per key: the row with the greatest ``version``, as a replacing table keeps.
 
-    ``max_by`` is a partial aggregate, so hot keys are combined before the shuffle.
+    Rows sharing the greatest version are ordered by their other columns, so
+    the choice is the same on every run. ``max`` over a struct is a partial
+    aggregate, so hot keys are combined before the shuffle.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(version)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    rest = [version] + [c for c in df.columns if c not in keys and c != version]
+    latest = df.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("_v"))
+    ordered = [c for c in df.columns if c not in keys]
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in ordered])
 
 
 def conform(df: DataFrame, schema: T.StructType, measures=None) -> DataFrame:

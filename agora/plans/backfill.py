@@ -11,7 +11,7 @@ from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date
 from agora.operators import marts as M
 from agora.operators import tables as W
 from agora.operators.detail import DetailLoad
-from agora.plans.detail import staged_events, write_detail
+from agora.plans.detail import read_detail, staged_events, write_detail
 from agora.plans.maintenance import WAREHOUSE_SCHEMAS
 from agora.session import job, scratch_path
 
@@ -49,8 +49,10 @@ def backfill(spark, tables, target: str, first=DEFAULT_FIRST_DAY, last=DEFAULT_L
 
 
 def _stored_detail(spark, root, target: str) -> tuple[DetailLoad, dict[str, DataFrame]]:
-    load = DetailLoad(staged_events(spark, root))
-    return load, write_detail(spark, load, f"{target}/dds")
+    """The detail tables stored under ``target/dds``, loading only keys not stored yet."""
+    path = f"{target}/dds"
+    load = DetailLoad(staged_events(spark, root), read_detail(spark, path))
+    return load, write_detail(spark, load, path)
 
 
 @job

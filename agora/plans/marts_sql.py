@@ -53,7 +53,8 @@ degrees AS (
 
 
 def _with(select: str) -> str:
-    return detail_ctes() + "," + _DAYS + "\n" + select
+    """The detail and mart CTEs followed by ``select`` (which may add CTEs after a leading comma)."""
+    return detail_ctes() + "," + _DAYS + ("" if select.startswith(",") else "\n") + select
 
 
 DAILY_COUNTS_SQL = _with("SELECT dt, posts, comments, reactions FROM counts")
