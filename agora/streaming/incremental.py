@@ -164,6 +164,11 @@ class IncrementalDetail:
         spec = next(s for s in SPECS if s.type == entity)
         commits = self._read("commits").select("batch_id", F.col("first_day").alias("day"))
         pending = self._read("pending")
+        if pending is None:  # no batch has had to hold anything back
+            return self.spark.createDataFrame(
+                [], f"{spec.key[0]} string, topic string, kafka_partition int, kafka_offset bigint, "
+                "arrival_dt date, accepted_dt date"
+            )
         waited = (
             pending.filter((F.col("entity") == entity) & (F.col("batch_id") == F.col("arrival_batch")))
             .select(spec.key[0], *POSITION, "arrival_batch")
