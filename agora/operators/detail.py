@@ -72,11 +72,32 @@ class DetailLoad:
     then reuses.
     """
 
-    def __init__(self, typed: DataFrame, existing: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        typed: DataFrame,
+        existing: dict[str, DataFrame] | None = None,
+        bounded_input: bool = False,
+        keep_parent=None,
+    ):
         self.typed = typed
         self.existing = existing or {}
+        self.bounded_input = bounded_input
+        self.keep_parent = keep_parent  # (table, df) -> df as stored; applied when first used as a parent
+        self._kept: set[str] = set()
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
+    def _touching(self, stored: DataFrame, values: DataFrame, cols: list[str]) -> DataFrame:
+        """Stored rows whose ``cols`` occur in ``values``.
+
+        With a bounded input (one micro-batch, capped by its trigger) the
+        values are broadcast, so looking up a growing history is a map-side
+        filter rather than a shuffle of the whole history. Otherwise the
+        stored table is used as it is.
+        """
+        if not self.bounded_input:
+            return stored
+        return stored.join(F.broadcast(values.select(*cols).distinct()), cols, "left_semi")
+
     def use_table(self, table: str, df: DataFrame) -> None:
         """Replace a table by ``df`` (e.g. the same table as written), for every later step."""
         self._memo[("table", table)] = df
@@ -92,6 +113,10 @@ class DetailLoad:
         return self._cached("parsed", entity, lambda: parse_entity(self.typed, spec))
 
     def parent_keys(self, table: str) -> DataFrame:
+        """Keys of a parent table; the table is stored first when a ``keep_parent`` is set."""
+        if self.keep_parent is not None and table not in self._kept:
+            self._kept.add(table)
+            self.use_table(table, self.keep_parent(table, self.table(table)))
         return self.table(table).select(PARENT_KEY[table])
 
     def checked(self, entity: str) -> DataFrame:
@@ -107,9 +132,11 @@ class DetailLoad:
             found_cols = []
             for i, parent in enumerate(spec.parents):
                 flag = f"_found_{i}"
-                keys = self.parent_keys(parent.table).select(
-                    F.col(PARENT_KEY[parent.table]).alias(parent.column), F.lit(True).alias(flag)
-                )
+                keys = self._touching(
+                    self.parent_keys(parent.table).select(F.col(PARENT_KEY[parent.table]).alias(parent.column)),
+                    df.filter(F.col(parent.column).isNotNull()),
+                    [parent.column],
+                ).select(parent.column, F.lit(True).alias(flag))
                 df = df.join(keys, on=parent.column, how="left")
                 found_cols.append((parent, flag))
             missing_table = F.lit(None).cast("string")
@@ -154,7 +181,8 @@ class DetailLoad:
         def build() -> DataFrame:
             won = self.winners(spec.type)
             if table in self.existing:
-                won = won.join(self.existing[table].select(*spec.key), list(spec.key), "left_anti")
+                stored = self._touching(self.existing[table].select(*spec.key), won, list(spec.key))
+                won = won.join(stored, list(spec.key), "left_anti")
             return won
 
         return self._cached("added_events", table, build)
@@ -174,7 +202,7 @@ class DetailLoad:
             if not spec.parents:
                 continue
             orphans = self.checked(spec.type).filter(F.col("reason") == "parent")
-            taken = self.table(spec.table).select(*spec.key)
+            taken = self._touching(self.table(spec.table).select(*spec.key), orphans, list(spec.key))
             kept = orphans.join(taken, list(spec.key), "left_anti")
             parts.append(
                 kept.select(

@@ -31,8 +31,19 @@ def staged_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def detail_load(spark: SparkSession, root: str) -> D.DetailLoad:
-    """The detail tables defined over every event of the stream."""
-    return D.DetailLoad(staged_events(spark, root))
+    """The detail tables defined over every event of the stream.
+
+    A parent table is written once under the checkpoint folder the first time
+    a child is checked against it, and every child uses it as written, so a
+    plan that needs users for seven children computes users once.
+    """
+    folder = scratch_path(spark, "parents")
+
+    def keep(table: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{table}")
+        return spark.read.parquet(f"{folder}/{table}")
+
+    return D.DetailLoad(staged_events(spark, root), keep_parent=keep)
 
 
 def dds_table(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -96,7 +96,7 @@ class IncrementalDetail:
             stored = self._before(self.stored(spec.table), batch_id)
             if stored is not None:
                 existing[spec.table] = stored.select(*spec.fields)
-        load = DetailLoad(events, existing)
+        load = DetailLoad(events, existing, bounded_input=True)
         for spec in SPECS:
             added = load.added_events(spec.table).select(
                 *spec.fields, *POSITION, "kafka_ts", F.lit(batch_id).cast("bigint").alias("batch_id")
