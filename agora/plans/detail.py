@@ -144,7 +144,14 @@ def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFram
     existing = read_detail(spark, target)
     load = D.DetailLoad(events, existing)
     rejected = f"{target.rstrip('/')}/_rejected"
-    load.rejected().write.mode("append").parquet(rejected)
+    new_rejects = load.rejected()
+    if existing is not None:
+        try:
+            seen = spark.read.parquet(rejected).select("entity", *D.POSITION_COLS)
+            new_rejects = new_rejects.join(seen, ["entity", *D.POSITION_COLS], "left_anti")
+        except Exception:
+            pass  # no rejects stored yet
+    new_rejects.write.mode("append").parquet(rejected)
     summary = D.load_summary(D.load_report(load))
     summary.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_report")
     write_detail(spark, load, target)

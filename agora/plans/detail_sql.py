@@ -26,7 +26,8 @@ def _field(f: str) -> str:
 def _typed(spec: EntitySpec, f: str) -> str:
     raw = _field(f)
     if f == spec.time_field:
-        return f"CASE WHEN regexp_full_match({raw}, '{_TIME_RE}') THEN TRY_CAST({raw} AS TIMESTAMPTZ) END"
+        zoned = f"CASE WHEN regexp_matches({raw}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {raw} ELSE {raw} || '+00:00' END"
+        return f"CASE WHEN regexp_full_match({raw}, '{_TIME_RE}') THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END"
     return raw
 
 

@@ -183,3 +183,17 @@ def test_backfill_rerun_leaves_one_set_of_rows(spark, sf001, tmp_path):
     single = backfill.daily_marts_backfill(spark, sf001, "2024-03-07", "2024-03-07", target=str(tmp_path / "one"))
     a = stored.filter("dt = DATE'2024-03-07'").select(*single.columns)
     assert a.exceptAll(single).count() == 0 and single.exceptAll(a).count() == 0
+
+
+def test_second_detail_load_changes_nothing(spark, sf001, tmp_path):
+    from agora.specs import SPECS
+
+    target = str(tmp_path / "dds")
+    first = {r.entity: (r.ok, r.errors) for r in detail.raw_to_dds(spark, sf001, target=target).collect()}
+    before = {s.table: spark.read.parquet(f"{target}/{s.table}").count() for s in SPECS}
+    rejects = spark.read.parquet(f"{target}/_rejected").count()
+    detail.raw_to_dds(spark, sf001, target=target)
+    after = {s.table: spark.read.parquet(f"{target}/{s.table}").count() for s in SPECS}
+    assert before == after
+    assert spark.read.parquet(f"{target}/_rejected").count() == rejects
+    assert sum(ok + err for ok, err in first.values()) > 0
