@@ -57,13 +57,21 @@ def _fill_days(days: DataFrame, per_day: DataFrame, zeros: dict) -> DataFrame:
     return out.fillna(zeros)
 
 
-def daily_counts(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
-    """Posts, comments and reactions created on each report day; empty days give zeros."""
-    act = activity(tables).filter(_in_days(F.col("created_at"), first, last))
-    per_day = act.groupBy(F.to_date("created_at").alias("dt")).agg(
-        F.count_if(F.col("kind") == "post").alias("posts"),
-        F.count_if(F.col("kind") == "comment").alias("comments"),
-        F.count_if(F.col("kind") == "reaction").alias("reactions"),
+def daily_counts(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, per_user=None) -> DataFrame:
+    """Posts, comments and reactions created on each report day; empty days give zeros.
+
+    Summed from the per-user daily table, which the platform mart shares with
+    the active-user counts, so the facts are scanned and shuffled once.
+    """
+    per_user = per_user if per_user is not None else user_days(tables, first, last)
+    per_day = (
+        per_user.filter(F.col("dt").between(_d(first), _d(last)))
+        .groupBy("dt")
+        .agg(
+            F.sum("posts").cast("bigint").alias("posts"),
+            F.sum("comments").cast("bigint").alias("comments"),
+            F.sum("reactions").cast("bigint").alias("reactions"),
+        )
     )
     return _fill_days(report_days(spark, first, last), per_day, {"posts": 0, "comments": 0, "reactions": 0})
 
@@ -81,26 +89,34 @@ def user_daily_activity(tables) -> DataFrame:
     )
 
 
-def active_users(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
+def user_days(tables, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
+    """Per-user activity counts for the days the report range reads (29 days of look-back included)."""
+    first, last = as_date(first), as_date(last)
+    lookback = first - dt.timedelta(days=29)
+    act = activity(tables).filter(_in_days(F.col("created_at"), lookback, last))
+    return act.groupBy(F.to_date("created_at").alias("dt"), "user_id").agg(
+        F.count_if(F.col("kind") == "post").alias("posts"),
+        F.count_if(F.col("kind") == "comment").alias("comments"),
+        F.count_if(F.col("kind") == "reaction").alias("reactions"),
+    )
+
+
+def active_users(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, per_user=None) -> DataFrame:
     """Exact DAU, WAU and MAU for each report day.
 
-    Distinct user-days from 29 days before the first report day are the only
-    input to the window. A user-day ``u, a`` with the user's next active day
+    Distinct user-days from 29 days before the first report day (the
+    per-user daily table, one row per user and day) are the only input to
+    the window. A user-day ``u, a`` with the user's next active day
     ``n`` covers report days ``e`` in ``[a, min(a + 29, n - 1)]``: ``a`` is then
     the latest active day not after ``e``, so every (user, day) counted in a
     month appears once, and ``e - a`` tells whether it also counts in the day
     (0) and the week (at most 6).
     """
     first, last = as_date(first), as_date(last)
-    lookback = first - dt.timedelta(days=29)
-    user_days = (
-        activity(tables)
-        .filter(_in_days(F.col("created_at"), lookback, last))
-        .select("user_id", F.to_date("created_at").alias("day"))
-        .distinct()
-    )
+    per_user = per_user if per_user is not None else user_days(tables, first, last)
+    active = per_user.select("user_id", F.col("dt").alias("day"))
     nxt = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    spans = user_days.withColumn("next_day", nxt)
+    spans = active.withColumn("next_day", nxt)
     start = F.greatest(F.col("day"), _d(first))
     end = F.least(
         F.date_add("day", 29),
@@ -126,8 +142,9 @@ def ratio(num: Column, den: Column) -> Column:
 
 def daily_platform_stats(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
     """The platform mart: counts, interactions per post, actives and stickiness per day."""
-    counts = daily_counts(tables, spark, first, last)
-    actives = active_users(tables, spark, first, last)
+    per_user = user_days(tables, first, last)
+    counts = daily_counts(tables, spark, first, last, per_user)
+    actives = active_users(tables, spark, first, last, per_user)
     joined = counts.join(actives, "dt")
     return joined.select(
         "dt",
