@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date
+from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date, report_days
 
 ALL_COMMUNITIES = "__all__"
 
@@ -35,10 +35,6 @@ def _in_days(ts: Column, first, last) -> Column:
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
-def report_days(spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
-    return spark.range(1).select(F.explode(F.sequence(_d(first), _d(last))).alias("dt"))
-
-
 def activity(tables: dict[str, DataFrame]) -> DataFrame:
     """Authors of posts, comments and reactions at their creation time; likes never count."""
     parts = [
