@@ -34,6 +34,11 @@ def publish_records(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def write_kafka(records: DataFrame, servers: str) -> None:
+    """Send ``topic``/``value`` records to Kafka (needs Spark's Kafka connector)."""
+    records.select("topic", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
 def day_events(tables: dict[str, DataFrame], day) -> DataFrame:
     """Events of one day for the bucket: communities and media by creation,
     memberships by join time, pins whose post was created that day."""

@@ -38,6 +38,32 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None
     return reader.parquet(folder)
 
 
+def kafka_records(
+    spark: SparkSession,
+    servers: str,
+    topics: list[str],
+    max_offsets_per_trigger: int | None = None,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """Stream records from Kafka topics, from the earliest offset by default.
+
+    ``max_offsets_per_trigger`` caps a micro-batch, which also bounds what a
+    batch broadcasts when it looks up stored tables. Needs Spark's Kafka
+    connector on the classpath.
+    """
+    from agora.sources.stream import from_kafka
+
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return from_kafka(reader.load())
+
+
 def classify(records: DataFrame) -> DataFrame:
     """Records with ``entity`` (known type) or ``reason`` (why not an event); only ``type`` is decoded."""
     obj = parse_object(F.col("value"), ("type",))
