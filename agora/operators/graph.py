@@ -127,8 +127,8 @@ EDGES = (
 EDGE_BY_NAME = {e.name: e for e in EDGES}
 
 
-def edges(tables: dict[str, DataFrame], name: str) -> DataFrame:
-    """Distinct edges of one kind: ``src``, ``dst`` and the edge's properties.
+def edges(tables: dict[str, DataFrame], name: str, distinct: bool = True) -> DataFrame:
+    """Edges of one kind: ``src``, ``dst`` and the edge's properties, distinct by default.
 
     Endpoints implied by a foreign key of the source table are not checked
     again; a reaction's target is semi-joined against the target's table.
@@ -146,14 +146,18 @@ def edges(tables: dict[str, DataFrame], name: str) -> DataFrame:
         cols.append(F.col("reaction"))
     if spec.time:
         cols.append(F.col(spec.time))
-    return df.select(*cols).distinct()
+    out = df.select(*cols)
+    return out.distinct() if distinct else out
 
 
 def edge_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every projected edge in the stored shape ``rel, src_label, src, dst_label, dst, reaction, ts``."""
+    """Every projected edge in the stored shape ``rel, src_label, src, dst_label, dst, reaction, ts``.
+
+    Not deduplicated per kind: the merge removes repeats once, over all kinds.
+    """
     parts = []
     for spec in EDGES:
-        e = edges(tables, spec.name)
+        e = edges(tables, spec.name, distinct=False)
         parts.append(
             e.select(
                 F.lit(spec.rel).alias("rel"),
