@@ -314,3 +314,39 @@ def social_user_centrality(degrees: DataFrame) -> DataFrame:
         "degree",
         (F.col("degree").cast("double") / F.col("_top").cast("double")).alias("degree_centrality"),
     )
+
+
+def community_members_daily(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFrame:
+    """Per community and report day: members who joined that day and members so far.
+
+    Joins are reduced to one row per (community, day) before the running sum,
+    so a community that draws a third of all memberships still gives the
+    window at most one row per day. Communities appear from their first
+    member on; days before that have no row.
+    """
+    first, last = as_date(first), as_date(last)
+    joined = (
+        tables["group_members"]
+        .filter(F.col("joined_at") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        .groupBy("community_id", F.to_date("joined_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("joined"))
+    )
+    w = Window.partitionBy("community_id").orderBy("day")
+    running = joined.select(
+        "community_id",
+        "day",
+        "joined",
+        F.sum("joined").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("members"),
+        F.lead("day").over(w).alias("next_day"),
+    )
+    start = F.greatest(F.col("day"), _d(first))
+    end = F.least(F.coalesce(F.date_sub("next_day", 1), _d(last)), _d(last))
+    spread = running.filter(start <= end).select(
+        "community_id", "day", "joined", "members", F.explode(F.sequence(start, end)).alias("dt")
+    )
+    return spread.select(
+        "dt",
+        "community_id",
+        F.when(F.col("dt") == F.col("day"), F.col("joined")).otherwise(F.lit(0)).cast("bigint").alias("new_members"),
+        F.col("members").cast("bigint").alias("members"),
+    )

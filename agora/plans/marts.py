@@ -109,3 +109,9 @@ def social_graph_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_D
 def social_user_centrality(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Each befriended user's degree relative to that day's largest degree."""
     return M.social_user_centrality(M.degree_by_user(_pairs(spark, root), first, last))
+
+
+@job
+def community_members_daily(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
+    """Per community and report day: new members that day and members so far."""
+    return M.community_members_daily(_tables(spark, root), spark, first, last)

@@ -116,3 +116,14 @@ SOCIAL_USER_CENTRALITY_SQL = _with(
        CAST(degree AS DOUBLE) / max(degree) OVER (PARTITION BY dt) AS degree_centrality
 FROM degrees"""
 )
+
+COMMUNITY_MEMBERS_DAILY_SQL = _with(
+    """, member_days AS (
+  SELECT community_id, CAST(timezone('UTC', joined_at) AS DATE) AS day FROM dds_group_members
+)
+SELECT d.dt, c.community_id,
+       (SELECT count(*) FROM member_days m WHERE m.community_id = c.community_id AND m.day = d.dt) AS new_members,
+       (SELECT count(*) FROM member_days m WHERE m.community_id = c.community_id AND m.day <= d.dt) AS members
+FROM days d JOIN (SELECT community_id, min(day) AS first_day FROM member_days GROUP BY 1) c
+  ON c.first_day <= d.dt"""
+)

@@ -16,6 +16,7 @@ EXACT = [
     "stickiness",
     "daily_platform_stats",
     "community_daily_stats",
+    "community_members_daily",
     "friendships_as_of",
     "degree_by_user",
     "social_graph_stats",
