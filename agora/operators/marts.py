@@ -30,9 +30,12 @@ def _d(value) -> Column:
 
 def _in_days(ts: Column, first, last) -> Column:
     """``ts`` within ``[first 00:00, last+1 00:00)`` UTC, as a pushable range filter."""
-    lo = dt.datetime.combine(as_date(first), dt.time())
-    hi = dt.datetime.combine(as_date(last) + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(lo)) & (ts < F.lit(hi))
+    return (ts >= _midnight(first)) & (ts < _midnight(as_date(last) + dt.timedelta(days=1)))
+
+
+def _midnight(day) -> Column:
+    """00:00 UTC of ``day`` as a timestamp literal, whatever the local zone of the Python process."""
+    return F.lit(dt.datetime.combine(as_date(day), dt.time(), tzinfo=dt.timezone.utc))
 
 
 def activity(tables: dict[str, DataFrame]) -> DataFrame:
@@ -327,7 +330,7 @@ def community_members_daily(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT
     first, last = as_date(first), as_date(last)
     joined = (
         tables["group_members"]
-        .filter(F.col("joined_at") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())))
+        .filter(F.col("joined_at") < _midnight(last + dt.timedelta(days=1)))
         .groupBy("community_id", F.to_date("joined_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("joined"))
     )
