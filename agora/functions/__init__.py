@@ -1,7 +1,6 @@
 """Column expressions shared by the operators: strict JSON and strict times."""
 
 from agora.functions.json import (
-    element_kind,
     event_type,
     field_string,
     is_event,
@@ -13,7 +12,6 @@ from agora.functions.json import (
 from agora.functions.times import format_ts, parse_event_time, report_days
 
 __all__ = [
-    "element_kind",
     "event_type",
     "field_string",
     "format_ts",

@@ -31,7 +31,10 @@ EVENT_KEYS = ("type",) + ALL_FIELDS
 
 
 def _wrapped(text: Column, schema: str) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    """The values in ``text`` as an array; NULL where it closes the array early and more text follows."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT_JSON)["v"]
+    return F.when(~text.contains("]") | field.isNotNull(), values)
 
 
 def parse_strict(text: Column) -> Column:
@@ -88,7 +91,6 @@ def is_event(v: Column) -> Column:
     return F.coalesce(is_object(v) & event_type(v).isin(*EVENT_TYPES), F.lit(False))
 
 
-def element_kind(v: Column) -> Column:
-    """``array``, ``object`` or NULL for a decoded document."""
-    t = variant_type(v)
-    return F.when(t == "ARRAY", F.lit("array")).when(t == "OBJECT", F.lit("object"))
+def json_text(v: Column, source: Column) -> Column:
+    """``source``, the text that ``v`` was decoded from; strings and nulls are written anew, with their quotes."""
+    return F.when(variant_type(v).isin("STRING", "VOID"), F.to_json(v)).otherwise(F.coalesce(source, F.to_json(v)))

@@ -18,6 +18,7 @@ skewed (one user carries about a tenth of all rows); the key election is a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,6 +61,20 @@ def local_reason(spec: EntitySpec) -> Column:
     return reason
 
 
+class _Tables(Mapping):
+    def __init__(self, load: DetailLoad):
+        self.load = load
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return self.load.table(BY_TABLE[table].table)
+
+    def __iter__(self):
+        return iter(BY_TABLE)
+
+    def __len__(self) -> int:
+        return len(BY_TABLE)
+
+
 class DetailLoad:
     """The ten detail tables defined over one set of decoded events.
 
@@ -90,13 +105,13 @@ class DetailLoad:
         """Stored rows whose ``cols`` occur in ``values``.
 
         With a bounded input (one micro-batch, capped by its trigger) the
-        values are broadcast, so looking up a growing history is a map-side
-        filter rather than a shuffle of the whole history. Otherwise the
-        stored table is used as it is.
+        history is cut down to those rows first; Spark broadcasts the values if
+        they measure small and shuffles otherwise. Without one the stored table
+        is used as it is.
         """
         if not self.bounded_input:
             return stored
-        return stored.join(F.broadcast(values.select(*cols).distinct()), cols, "left_semi")
+        return stored.join(values.select(*cols).distinct(), cols, "left_semi")
 
     def use_table(self, table: str, df: DataFrame) -> None:
         """Replace a table by ``df`` (e.g. the same table as written), for every later step."""
@@ -235,8 +250,9 @@ class DetailLoad:
         ]
         return reduce(DataFrame.unionByName, parts)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {s.table: self.table(s.table) for s in SPECS}
+    def tables(self) -> Mapping[str, DataFrame]:
+        """The ten tables by name; each is planned when it is asked for."""
+        return _Tables(self)
 
     def report(self, entity: str) -> DataFrame:
         """Counts per reason for one entity, as the load saw them.

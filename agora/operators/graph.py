@@ -67,6 +67,13 @@ def pinned_post_nodes(tables: dict[str, DataFrame]) -> DataFrame:
     return df.select(F.lit("PinnedPost").alias("label"), "community_id", "post_id")
 
 
+def pinned_post_vertices(tables: dict[str, DataFrame]) -> DataFrame:
+    """PinnedPost nodes in the shape of :func:`vertices`; both ids together, as JSON, make the node id."""
+    key = F.to_json(F.array("community_id", "post_id"))
+    props = F.create_map(F.lit("community_id"), F.col("community_id"), F.lit("post_id"), F.col("post_id"))
+    return pinned_post_nodes(tables).select("label", key.alias("node_id"), props.alias("props"), F.lit(None).cast("timestamp").alias("created_at"))
+
+
 def vertices(tables: dict[str, DataFrame]) -> DataFrame:
     """All keyed nodes in one shape: ``label, node_id, props map<string,string>, created_at``.
 

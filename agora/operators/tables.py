@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.functions.times import as_date
+from agora.session import read_stored
 
 CENTRALITY_SCHEMA = T.StructType(
     [
@@ -39,9 +40,7 @@ def register_table(spark: SparkSession, path: str, schema: T.StructType, partiti
     An absent folder is first created as an empty table with ``schema``.
     """
     name = _table_name(path)
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
+    if read_stored(spark, path, schema) is None:
         spark.createDataFrame([], schema).write.mode("error").partitionBy(partition).parquet(path)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition)
     part_type = schema[partition].dataType.simpleString()
@@ -70,7 +69,7 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, days, partitio
         return
     schema = rows.schema
     name = register_table(spark, path, schema, partition)
-    chosen = rows.filter(F.col(partition).isin(*days))
+    chosen = rows.filter(F.col(partition).isin(*days)).persist()
     (
         chosen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -78,6 +77,7 @@ def replace_days(spark: SparkSession, path: str, rows: DataFrame, days, partitio
         .parquet(path)
     )
     written = {r[0] for r in chosen.select(partition).distinct().collect()}  # at most one row per day
+    chosen.unpersist()
     empty_days = [d for d in days if d not in written]
     if empty_days:
         cols = [f for f in schema.fields if f.name != partition]
@@ -143,9 +143,10 @@ def compact(df: DataFrame, path: str, sort_keys=("dt", "user_id"), rows_per_file
     slices = max(1, -(-total // rows_per_file))
     month = F.date_format(F.col(keys[0]), "yyyyMM")
     (
-        df.repartitionByRange(slices, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("month", month)
+        df.withColumn("month", month)
+        .repartitionByRange(slices, *keys)
+        # The writer needs its rows by month; with the month first it keeps this order.
+        .sortWithinPartitions("month", *keys)
         .write.mode("error")
         .partitionBy("month")
         .parquet(path)
@@ -162,11 +163,7 @@ def create_tables(spark: SparkSession, root: str, schemas: dict[str, tuple[T.Str
     made = []
     for name, (schema, partition) in schemas.items():
         path = f"{root.rstrip('/')}/{name}"
-        exists = True
-        try:
-            spark.read.schema(schema).parquet(path).limit(0).collect()
-        except Exception:
-            exists = False
+        exists = read_stored(spark, path, schema) is not None
         if not exists:
             writer = spark.createDataFrame([], schema).write.mode("error")
             if partition:

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import detail as D
-from agora.session import job, scratch_path
+from agora.session import job, read_stored, scratch_path
 from agora.specs import SPECS
 from agora.sources.stream import decode_records, quarantined, read_records, route_counts, spread
 
 
+def decoded_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every stream record decoded, for jobs that pass over them once."""
+    return decode_records(spread(read_records(spark, root)))
+
+
 def staged_records(spark: SparkSession, root: str) -> DataFrame:
     """Every stream record decoded once and written under the checkpoint folder.
 
@@ -20,7 +25,7 @@ def staged_records(spark: SparkSession, root: str) -> DataFrame:
     Nothing is filtered before the write, which keeps the decode after the
     spread of the scan, in parallel.
     """
-    decoded = decode_records(spread(read_records(spark, root)))
+    decoded = decoded_records(spark, root)
     path = scratch_path(spark, "decoded-records")
     decoded.write.partitionBy("entity").parquet(path)
     return spark.read.parquet(path)
@@ -126,36 +131,31 @@ def write_detail(spark, load: D.DetailLoad, target: str) -> dict[str, DataFrame]
     return stored
 
 
-def read_detail(spark: SparkSession, target: str) -> dict[str, DataFrame] | None:
-    """The ten tables stored under ``target``, or None when they are not all there."""
-    try:
-        return {s.table: spark.read.schema(s.schema).parquet(f"{target.rstrip('/')}/{s.table}") for s in SPECS}
-    except Exception:
-        return None
+def read_detail(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """Those of the ten tables that are stored under ``target``."""
+    found = {s.table: read_stored(spark, f"{target.rstrip('/')}/{s.table}", s.schema) for s in SPECS}
+    return {table: df for table, df in found.items() if df is not None}
 
 
 def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFrame:
     """Validate, deduplicate and store the ten tables; quarantine rejects; return the summary.
 
-    Keys already stored under ``target`` are kept, so rerunning the same
-    input changes no table. Rejected events are appended to ``rejected`` with
-    their entity and reason; the per-entity report is written to ``report``.
+    Keys already stored under ``target`` are kept, so a load may stop anywhere and
+    be run again: what is stored stays, what is missing is added. Rejects and report
+    follow from the stored tables. Rejected events are appended to ``_rejected`` with
+    their entity and reason; the per-entity report is written to ``_report``.
     """
-    existing = read_detail(spark, target)
-    load = D.DetailLoad(events, existing)
-    rejected = f"{target.rstrip('/')}/_rejected"
-    new_rejects = load.rejected()
-    if existing is not None:
-        try:
-            seen = spark.read.parquet(rejected).select("entity", *D.POSITION_COLS)
-            new_rejects = new_rejects.join(seen, ["entity", *D.POSITION_COLS], "left_anti")
-        except Exception:
-            pass  # no rejects stored yet
-    new_rejects.write.mode("append").parquet(rejected)
-    summary = D.load_summary(D.load_report(load))
-    summary.write.mode("overwrite").parquet(f"{target.rstrip('/')}/_report")
+    target = target.rstrip("/")
+    load = D.DetailLoad(events, read_detail(spark, target))
     write_detail(spark, load, target)
-    return spark.read.parquet(f"{target.rstrip('/')}/_report")
+    rejects = load.rejected()
+    seen = read_stored(spark, f"{target}/_rejected")
+    if seen is not None:
+        position = ["entity", *D.POSITION_COLS]
+        rejects = rejects.join(seen.select(*position), position, "left_anti")
+    rejects.write.mode("append").parquet(f"{target}/_rejected")
+    D.load_summary(D.load_report(load)).write.mode("overwrite").parquet(f"{target}/_report")
+    return spark.read.parquet(f"{target}/_report")
 
 
 @job
@@ -171,19 +171,19 @@ def raw_to_dds(spark, root, target=None):
 @job
 def route_events(spark, root):
     """Events per (topic, entity); rows where the topic is not the entity's table are misrouted."""
-    return route_counts(staged_records(spark, root))
+    return route_counts(decoded_records(spark, root))
 
 
 @job
 def raw_quarantine(spark, root):
     """Records that are not events, with the reason: not_json, not_object, no_type, unknown_type."""
-    return quarantined(staged_records(spark, root))
+    return quarantined(decoded_records(spark, root))
 
 
 @job
 def parse_entity(spark, root):
     """Every event with whether its fields parse and the first field that does not."""
-    return D.parse_report(staged_events(spark, root))
+    return D.parse_report(decoded_records(spark, root).filter(F.col("entity").isNotNull()))
 
 
 @job

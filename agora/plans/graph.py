@@ -139,7 +139,8 @@ def dds_to_graph(spark, root, target=None):
     old_nodes = read_table(spark, root, "graph_nodes")
     old_edges = read_table(spark, root, "graph_edges")
     target = target or scratch_path(spark, "graph")
-    G.merge_vertices(old_nodes, G.vertices(tables)).write.mode("error").parquet(f"{target}/graph_nodes")
+    nodes = G.vertices(tables).unionByName(G.pinned_post_vertices(tables))
+    G.merge_vertices(old_nodes, nodes).write.mode("error").parquet(f"{target}/graph_nodes")
     G.merge_edges(old_edges, G.edge_rows(tables)).write.mode("error").parquet(f"{target}/graph_edges")
     new_nodes = spark.read.parquet(f"{target}/graph_nodes")
     new_edges = spark.read.parquet(f"{target}/graph_edges")

@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
+from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date
 from agora.operators import marts as M
+from agora.operators import tables as W
 from agora.plans.detail import detail_load
-from agora.session import job
+from agora.plans.maintenance import WAREHOUSE_SCHEMAS
+from agora.session import job, scratch_path
+
+
+def _stored(spark, name, rows, first, last, target):
+    """Replace the report days of a mart table under ``target`` by ``rows``; return them as written."""
+    path = f"{target or scratch_path(spark, 'marts')}/{name}"
+    schema = WAREHOUSE_SCHEMAS[name][0]
+    W.replace_days(spark, path, W.conform(rows, schema), W.day_list(first, last))
+    written = W.read_partitioned(spark, path).select(*schema.names)
+    return written.filter(F.col("dt").between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
 def _tables(spark, root):
@@ -51,7 +62,8 @@ def mau(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
 @job
 def interactions_per_post(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """(comments + reactions) / posts of each report day, 0.0 without posts."""
-    return daily_platform_stats(spark, root, first, last).select("dt", "interactions_per_post")
+    stats = M.daily_platform_stats(_tables(spark, root), spark, first, last)
+    return stats.select("dt", "interactions_per_post")
 
 
 @job
@@ -66,15 +78,17 @@ def stickiness(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
 
 
 @job
-def daily_platform_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
-    """The platform mart, one row per report day."""
-    return M.daily_platform_stats(_tables(spark, root), spark, first, last)
+def daily_platform_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
+    """Write the platform mart's report days under ``target``, one row each, and return them."""
+    rows = M.daily_platform_stats(_tables(spark, root), spark, first, last)
+    return _stored(spark, "daily_platform_stats", rows, first, last, target)
 
 
 @job
-def community_daily_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
-    """The community mart under the platform-wide id ``__all__``."""
-    return M.community_daily_stats(_tables(spark, root), spark, first, last)
+def community_daily_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
+    """Write the community mart's report days, under the platform-wide id ``__all__``, and return them."""
+    rows = M.community_daily_stats(_tables(spark, root), spark, first, last)
+    return _stored(spark, "community_daily_stats", rows, first, last, target)
 
 
 @job
@@ -100,15 +114,17 @@ def degree_by_user(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
 
 
 @job
-def social_graph_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
-    """Average friends per befriended user and number of friendships per report day."""
-    return M.social_graph_stats(_pairs(spark, root), spark, first, last)
+def social_graph_stats(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
+    """Write average friends per befriended user and number of friendships per report day, and return them."""
+    rows = M.social_graph_stats(_pairs(spark, root), spark, first, last)
+    return _stored(spark, "social_graph_stats", rows, first, last, target)
 
 
 @job
-def social_user_centrality(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
-    """Each befriended user's degree relative to that day's largest degree."""
-    return M.social_user_centrality(M.degree_by_user(_pairs(spark, root), first, last))
+def social_user_centrality(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
+    """Write each befriended user's degree relative to that day's largest degree, and return the rows."""
+    rows = M.social_user_centrality(M.degree_by_user(_pairs(spark, root), first, last))
+    return _stored(spark, "social_user_centrality", rows, first, last, target)
 
 
 @job

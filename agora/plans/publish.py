@@ -24,11 +24,11 @@ def export_batch(spark, root, day=EXPORT_DAY, folder=None):
     """One day's communities, memberships, media and pins written as JSON array objects.
 
     The objects go to ``folder`` (a fresh folder under the checkpoint root by
-    default), one subfolder per object key. Returns the events with their
+    default), one file per object key. Returns the events with their
     object key.
     """
     tables = detail_load(spark, root).tables()
     run_time = spark.range(1).select(F.date_format(F.current_timestamp(), "HHmmss")).first()[0]
-    objects = K.batch_objects(K.day_events(tables, day), day, run_time)
+    objects = K.batch_objects(K.day_events(tables, day).persist(), day, run_time)
     K.write_objects(objects, folder or scratch_path(spark, "bucket"))
     return objects

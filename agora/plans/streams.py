@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from agora.operators.batches import orphan_retries
+from agora.plans.detail import staged_events
 from agora.session import job, scratch_path
+from agora.sources.stream import POSITION, read_records
 from agora.streaming.incremental import IncrementalDetail
 from agora.streaming.landing import read_raw, record_stream, start_landing
 
 
-def _records(spark, root, max_files=None):
-    return record_stream(spark, root, "event_stream.parquet", max_files)
+def _records(spark, root):
+    # As a pattern, the path may name one file as well as a folder of files.
+    return record_stream(spark, f"{root.rstrip('/')}/event_stream.parque[t]")
 
 
 @job
@@ -41,9 +45,32 @@ def streaming_activity_counts(spark, root, work=None):
 
 
 @job
-def retry_orphans(spark, root):
-    """Comments that waited for a parent when the stream is loaded one batch per arrival day."""
-    from agora.operators.batches import orphan_retries
-    from agora.plans.detail import staged_events
+def stream_restart_resume(spark, root, work=None, files=12, stops=2):
+    """Land the stream while stopping it ``stops`` times and restarting it from its checkpoint; read the raw layer back.
 
-    return orphan_retries(staged_events(spark, root), "comment")
+    The records are first laid out in ``files`` files by arrival, so that stops fall
+    between and inside batches. The last run drains the stream, and its failure is
+    raised.
+    """
+    work = work or scratch_path(spark, "restarts")
+    read_records(spark, root).repartitionByRange(files, "kafka_ts").write.parquet(f"{work}/records")
+    records = record_stream(spark, f"{work}/records", max_files=max(1, files // 4))
+    folders = f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint"
+    for _ in range(stops):
+        query = start_landing(records, *folders)
+        query.awaitTermination(3)
+        query.stop()
+    start_landing(records, *folders).awaitTermination()
+    return read_raw(spark, f"{work}/raw").drop("loaded_at")
+
+
+@job
+def retry_orphans(spark, root, work=None):
+    """Comments that waited for a parent when the stream is loaded one batch per arrival day.
+
+    The waiting comments are stored by arrival day under ``work``, each with the day
+    it was accepted, and read back from there.
+    """
+    waiting = f"{work or scratch_path(spark, 'waiting')}/comments"
+    orphan_retries(staged_events(spark, root), "comment").write.mode("overwrite").partitionBy("arrival_dt").parquet(waiting)
+    return spark.read.parquet(waiting).select("comment_id", *POSITION, "arrival_dt", "accepted_dt")

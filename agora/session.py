@@ -6,6 +6,7 @@ import functools
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock for day boundaries, adaptive
@@ -17,6 +18,8 @@ WAREHOUSE_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # An aggregation right after a join gets a shuffle of its own, so that the join can split a hot key.
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
 }
 
 
@@ -78,6 +81,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_stored(spark: SparkSession, path: str, schema=None):
+    """The Parquet table at ``path``, or None if nothing has been stored there yet.
+
+    Any other failure to read is raised: it must not pass for an empty history.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/agora-{name}-{uuid.uuid4().hex[:12]}"

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.json import is_event, parse_strict, string_value, variant_type
+from agora.functions.json import json_text, is_event, parse_strict, string_value, variant_type
 
 LEDGER_STORAGE = "minio"
 LEDGER_COLUMNS = ("id", "storage", "object_key", "etag", "processed_at")
@@ -49,14 +49,24 @@ def read_bucket(spark: SparkSession, path: str, bucket: str, recursive: bool = T
     )
 
 
+def _element(value: Column, text: Column) -> Column:
+    return F.struct(value.alias("element"), json_text(value, text).alias("element_json"))
+
+
 def _lines(content: Column) -> Column:
-    """JSON values of the non-blank lines that parse, in line order."""
-    parsed = F.transform(F.split(content, "\n"), lambda line: parse_strict(F.trim(line)))
-    return F.filter(parsed, lambda v: v.isNotNull())
+    """Values and texts of the non-blank lines that are JSON, in line order."""
+    parsed = F.transform(F.split(content, "\n"), lambda line: _element(parse_strict(F.trim(line)), F.trim(line)))
+    return F.filter(parsed, lambda e: e["element"].isNotNull())
+
+
+def _array(doc: Column, content: Column) -> Column:
+    """Values and texts of an array's elements; keys keep their order, numbers are written anew."""
+    values, texts = F.try_variant_get(doc, "$", "array<variant>"), F.from_json(content, "array<string>")
+    return F.zip_with(values, texts, _element)
 
 
 def explode_payloads(objects: DataFrame) -> DataFrame:
-    """One row per element of every object: ``kind``, ``position``, ``element`` (VARIANT).
+    """One row per element of every object: ``kind``, ``position``, ``element`` (VARIANT) and ``element_json``.
 
     ``kind`` is ``array`` when the whole content is a JSON array, ``object``
     when it is one JSON object, else ``lines``. Each object is one row, so the
@@ -66,12 +76,13 @@ def explode_payloads(objects: DataFrame) -> DataFrame:
     t = variant_type(doc)
     kind = F.when(t == "ARRAY", F.lit("array")).when(t == "OBJECT", F.lit("object")).otherwise(F.lit("lines"))
     elements = (
-        F.when(t == "ARRAY", F.try_variant_get(doc, "$", "array<variant>"))
-        .when(t == "OBJECT", F.array(doc))
+        F.when(t == "ARRAY", _array(doc, F.col("content")))
+        .when(t == "OBJECT", F.array(_element(doc, F.trim("content"))))
         .otherwise(_lines(F.col("content")))
     )
     keep = [c for c in objects.columns if c != "content"]
-    return objects.select(*keep, kind.alias("kind"), F.posexplode(elements).alias("position", "element"))
+    exploded = objects.select(*keep, kind.alias("kind"), F.posexplode(elements).alias("position", "_found"))
+    return exploded.select(*keep, "kind", "position", "_found.*")
 
 
 def payload_elements(objects: DataFrame) -> DataFrame:
@@ -80,7 +91,7 @@ def payload_elements(objects: DataFrame) -> DataFrame:
         "object_key",
         "kind",
         F.col("position").cast("int").alias("position"),
-        F.to_json("element").alias("element_json"),
+        "element_json",
         is_event(F.col("element")).alias("is_event"),
     )
 
@@ -95,15 +106,15 @@ def element_counts(objects: DataFrame) -> DataFrame:
     """Per object: elements and events it yields (0 for junk or ``[]``)."""
     counts = (
         explode_payloads(objects)
-        .groupBy("object_key")
+        .groupBy("bucket", "object_key")
         .agg(
             F.count(F.lit(1)).alias("elements"),
             F.count_if(is_event(F.col("element"))).alias("events"),
         )
     )
     return (
-        objects.select("object_key")
-        .join(counts, "object_key", "left")
+        objects.select("bucket", "object_key")
+        .join(counts, ["bucket", "object_key"], "left")
         .select(
             "object_key",
             F.coalesce("elements", F.lit(0)).cast("bigint").alias("elements"),
@@ -141,17 +152,21 @@ def mark_processed(ledger: DataFrame, ingested: DataFrame, run_time: Column | No
     unique and increasing without moving the names into one task. Names
     already in the ledger are never added again.
     """
+    return ledger.select(*LEDGER_COLUMNS).unionByName(new_entries(ledger, ingested, run_time))
+
+
+def new_entries(ledger: DataFrame, ingested: DataFrame, run_time: Column | None = None) -> DataFrame:
+    """The rows that :func:`mark_processed` adds."""
     run_time = run_time if run_time is not None else F.current_timestamp()
     names = unprocessed(ingested.select("object_key").distinct(), ledger).orderBy("object_key")
     top = ledger.agg(F.max("id")).first()[0] or 0
-    added = names.select(
+    return names.select(
         (F.lit(top) + 1 + F.monotonically_increasing_id()).alias("id"),
         F.lit(LEDGER_STORAGE).alias("storage"),
         "object_key",
         F.col("object_key").alias("etag"),
         run_time.alias("processed_at"),
     )
-    return ledger.select(*LEDGER_COLUMNS).unionByName(added)
 
 
 def events_of_objects(objects: DataFrame, loaded_at: Column | None = None) -> DataFrame:
@@ -166,6 +181,6 @@ def events_of_objects(objects: DataFrame, loaded_at: Column | None = None) -> Da
         string_value(F.try_variant_get("element", "$.type", "variant")).alias("entity"),
         "object_key",
         F.col("position").cast("int").alias("position"),
-        F.to_json("element").alias("event_json"),
+        F.col("element_json").alias("event_json"),
         loaded_at.alias("loaded_at"),
     )

@@ -72,8 +72,20 @@ def batch_objects(events: DataFrame, day, run_time: str, max_events: int = 10_00
 
 
 def write_objects(objects: DataFrame, folder: str) -> None:
-    """Write each object as one JSON array, in a folder named by its key."""
+    """Write each object as one file in ``folder``, named by its key, that holds one JSON array.
+
+    Spark names its files itself, so they are written to a folder beside and renamed.
+    """
     arrays = objects.groupBy("object_key").agg(
         F.concat(F.lit("["), F.concat_ws(", ", F.collect_list("value")), F.lit("]")).alias("value")
     )
-    arrays.repartition("object_key").write.mode("error").partitionBy("object_key").text(folder)
+    spark, parts = objects.sparkSession, f"{folder.rstrip('/')}-parts"
+    arrays.repartition("object_key").write.mode("error").partitionBy("object_key").text(parts)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(folder))
+    for part in files.globStatus(path(f"{parts}/object_key=*/part-*")):
+        key = part.getPath().getParent().getName().partition("=")[2]
+        if not files.rename(part.getPath(), path(folder, key)):
+            raise OSError(f"{folder} has an object {key} already")
+    files.delete(path(parts), True)

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.operators.detail import DetailLoad
+from agora.session import read_stored
 from agora.sources.stream import POSITION, decode_records
 from agora.specs import BY_TABLE, SPECS
 
@@ -40,10 +41,7 @@ class IncrementalDetail:
         return "/".join((self.root,) + parts)
 
     def _read(self, *parts: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(*parts))
-        except Exception:
-            return None
+        return read_stored(self.spark, self.path(*parts))
 
     def stored(self, table: str) -> DataFrame | None:
         """Rows kept for ``table`` by every batch written so far, with provenance columns."""
@@ -55,10 +53,7 @@ class IncrementalDetail:
             T.StructField("kafka_ts", T.TimestampType()),
             T.StructField("batch_id", T.LongType()),
         ]
-        try:
-            return self.spark.read.schema(T.StructType(spec.schema.fields + extra)).parquet(self.path("tables", table))
-        except Exception:
-            return None
+        return read_stored(self.spark, self.path("tables", table), T.StructType(spec.schema.fields + extra))
 
     def _write(self, df: DataFrame, *parts: str) -> None:
         (
@@ -140,19 +135,21 @@ class IncrementalDetail:
 
     # --- reading the state -------------------------------------------------
 
+    def _last_commit(self) -> int:
+        last = self.committed_before(1 << 62)
+        if last is None:
+            raise RuntimeError(f"no batch has been committed under {self.root}")
+        return last
+
     def table(self, table: str) -> DataFrame:
         """A detail table as kept so far (committed batches only)."""
-        last = self.committed_before(1 << 62)
+        last = self._last_commit()
         df = self.stored(table)
-        if df is None or last is None:
-            return self.spark.createDataFrame([], BY_TABLE[table].schema)
         return df.filter(F.col("batch_id") <= last).select(*BY_TABLE[table].fields)
 
     def activity_counts(self) -> DataFrame:
-        last = self.committed_before(1 << 62)
+        last = self._last_commit()
         counts = self._read("counts")
-        if counts is None or last is None:
-            return self.spark.createDataFrame([], "entity string, dt date, events bigint")
         return counts.filter(F.col("batch_id") == last).select("entity", "dt", F.col("events").cast("bigint"))
 
     def orphan_retries(self, entity: str = "comment") -> DataFrame:

@@ -23,18 +23,21 @@ RECORD_SCHEMA = T.StructType(
 RAW_COLUMNS = ("entity", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "event_json", "loaded_at")
 
 
-def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None):
+def record_stream(spark: SparkSession, folder: str, file_glob: str | None = None, max_files: int | None = None, max_bytes: int = 1 << 30):
     """Stream records from Parquet files in ``folder`` (Kafka's columns, already renamed).
 
     With a real broker use ``spark.readStream.format("kafka")`` and
     :func:`agora.sources.stream.from_kafka` instead; the jobs below only see
-    record columns.
+    record columns. A micro-batch takes at most ``max_files`` files, or if that is
+    not given, files of about ``max_bytes`` together.
     """
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(folder)
 
 
@@ -42,13 +45,12 @@ def kafka_records(
     spark: SparkSession,
     servers: str,
     topics: list[str],
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int = 5_000_000,
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Stream records from Kafka topics, from the earliest offset by default.
 
-    ``max_offsets_per_trigger`` caps a micro-batch, which also bounds what a
-    batch broadcasts when it looks up stored tables. Needs Spark's Kafka
+    ``max_offsets_per_trigger`` caps a micro-batch. Needs Spark's Kafka
     connector on the classpath.
     """
     from agora.sources.stream import from_kafka
@@ -59,9 +61,7 @@ def kafka_records(
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
     )
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return from_kafka(reader.load())
+    return from_kafka(reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load())
 
 
 def classify(records: DataFrame) -> DataFrame:

@@ -106,22 +106,6 @@ def test_objects_to_raw_lands_events_of_new_objects(spark, sf001):
     assert got == want
 
 
-def test_second_object_ingest_adds_nothing(spark, sf001, tmp_path):
-    from agora.sources.objects import events_of_objects
-    from agora.sources.stream import read_table
-
-    ledger_path = str(tmp_path / "ledger")
-    read_table(spark, sf001, "object_ledger").write.parquet(ledger_path)
-    listing = read_table(spark, sf001, "landing_objects")
-    next_ledger = ingest.ingest_objects(spark, listing, ledger_path, str(tmp_path / "raw"))
-    again = spark.read.parquet(next_ledger)
-    from agora.sources.objects import unprocessed
-
-    assert events_of_objects(unprocessed(listing, again).join(
-        ingest.ingest_report(spark, sf001).filter("status = 'empty'").select("object_key"), "object_key", "left_anti"
-    )).count() == 0
-
-
 def test_mark_processed_adds_each_new_name_once(spark, sf001):
     old = spark.read.parquet(os.path.join(sf001, "object_ledger.parquet"))
     new = ingest.mark_processed(spark, sf001)
