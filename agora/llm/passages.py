@@ -6,11 +6,15 @@ form the reference, indexed by anchor and content. A text is parsed greedily: a
 block that occurs earlier in the reference continues the current factor as a whole.
 Where a factor ends inside a block, the block is compared with all others of the
 same anchor window by window. Windows inside factors are duplicates.
+
+Every task first compares its own blocks, and sends at most one of each anchor on
+to be compared with those of other tasks. So a passage that stands in a third of all
+texts is spread over all tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,23 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.tables import settled
-from agora.llm.words import VISIBLE, longs, span_hashes, word_blocks, word_hashes
+from agora.llm.words import VISIBLE, longs, mix, span_hashes, word_blocks, word_hashes
 
 WINDOW = 20
 ANCHOR = 5
 # A block's place packs its first window and its number of windows, at most WINDOW.
 PACK = 32
+# What is known of a block: nothing yet, that it stands earlier too, that a factor ends
+# in it, or that its anchor stands in several surroundings.
+OPEN, REPEATED, END, MIXED = range(4)
 
 
 def _blocks(block, window: int) -> tuple[np.ndarray, ...]:
-    """Word hashes, and per reference block: anchor hash, content hash, text, first word, number of windows."""
+    """Per reference block: anchor hash, content hash, text, first word, number of windows."""
     words = word_hashes(block)
     n = len(words)
     anchor = min(ANCHOR, window)
     owner = block.owner()
     if n < window:
         none = np.zeros(0, np.int64)
-        return words, none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
     grams = span_hashes(words, np.arange(n - anchor + 1), np.arange(anchor, n + 1))
     count = n - window + 1
     least, chosen = grams[:count].copy(), np.arange(count)
@@ -51,7 +58,7 @@ def _blocks(block, window: int) -> tuple[np.ndarray, ...]:
     first = whole[at]
     windows = np.diff(np.append(at, len(whole)))
     content = span_hashes(words, first, first + windows + window - 1)
-    return words, least[first], content, owner[first], first, windows
+    return least[first], content, owner[first], first, windows
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -64,8 +71,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts lose nothing. Rows that repeat an id count as one text in one place.
     """
     texts = docs.select("doc_id", "text")
-    ranges = _repeated(texts.where("text IS NOT NULL"), window)
-    lists = ranges.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    blocks = settled(_parsed(texts, window))
+    ends = _repeated_windows(texts.join(blocks.where("size(ends) > 0"), "doc_id"), window)
+    lists = blocks.select("doc_id", "repeated").union(ends).groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("places"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,50 +102,97 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return texts.join(lists, "doc_id", "left").mapInArrow(clean, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
-def _repeated(texts: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, place)``: stretches of windows that also start earlier."""
+def _compare(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Order blocks by anchor, content and position, and say what each of them turns out to be.
+
+    Returns the order, the findings, and which blocks are the first of their anchor.
+    """
+    order = np.lexsort((place, doc, content, anchor))
+    a, c = anchor[order], content[order]
+    leads = np.ones(len(order), bool)
+    leads[1:] = a[1:] != a[:-1]
+    new = leads.copy()
+    new[1:] |= c[1:] != c[:-1]
+    group = np.cumsum(leads) - 1
+    mixed = (np.bincount(group, new) > 1) | (np.bincount(group, known[order] == MIXED) > 0)
+    return order, np.where(~new, REPEATED, np.where(mixed[group], END, OPEN)), leads
+
+
+def _sent(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """One task's blocks, compared with each other; those that other tasks must see keep their anchor."""
+    order, found, leads = _compare(anchor, content, doc, place, np.zeros(len(anchor), np.int64))
+    anchor, content, doc, place = anchor[order], content[order], doc[order], place[order]
+    found = np.where(leads & (found == END), MIXED, found)
+    # The others are done; they travel by their position, evenly spread.
+    route = np.where(leads, anchor, mix(doc.astype(np.uint64) * np.uint64(PACK) + place.astype(np.uint64)))
+    content = np.where(leads, content, np.uint64(0))
+    return pa.record_batch([longs(route), longs(content), pa.array(doc), pa.array(place * 4 + found)], ["anchor", "content", "doc_id", "place"])
+
+
+def _received(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the blocks of several tasks, sorted by anchor; yields repeated blocks and those with a factor's end."""
+    held: list[np.ndarray] = []
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            held.append(np.stack([c.to_numpy() for c in batch.columns]))
+        if not held:
+            return
+        rows = np.concatenate(held, axis=1)
+        # The last anchor may go on in the next batch.
+        whole = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
+        held = [rows[:, whole:]]
+        anchor, content, doc, place = rows[:, :whole]
+        known, place = place % 4, place // 4
+        found = known.copy()
+        ask = np.flatnonzero((known == OPEN) | (known == MIXED))
+        order, findings, _ = _compare(anchor[ask], content[ask], doc[ask], place[ask], known[ask])
+        found[ask[order]] = findings
+        kept = found != OPEN
+        yield pa.record_batch([pa.array(doc[kept]), pa.array(place[kept].astype(np.int32)), pa.array(found[kept] == REPEATED)], ["doc_id", "place", "again"])
+        if batch is None:
+            return
+
+
+def _merged(sent: DataFrame) -> DataFrame:
+    """``(doc_id, place, again)`` of blocks that :func:`_sent` has sent."""
+    return sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_received, "doc_id long, place int, again boolean")
+
+
+def _parsed(texts: DataFrame, window: int) -> DataFrame:
+    """Per text with any: places of the ``repeated`` blocks, and of those in which factors end."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy()
+            ids, parts = batch.column("doc_id").to_numpy(), []
             for block in word_blocks(batch.column("text"), VISIBLE):
-                _, anchor, content, text, first, windows = _blocks(block, window)
-                place = (first - block.bounds[text]) * PACK + windows
-                yield pa.record_batch([longs(anchor), longs(content), pa.array(ids[block.first + text]), pa.array(place)], ["anchor", "content", "doc_id", "place"])
-
-    blocks = texts.mapInArrow(cut, "anchor long, content long, doc_id long, place long")
-    # An anchor that stands in one place only begins no repeated passage.
-    shared = settled(blocks.groupBy("anchor").count().where("count > 1").select("anchor"))
-    blocks = settled(blocks.join(shared, "anchor"))
-    firsts = blocks.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("*").alias("n"))
-    firsts = settled(firsts)
-    repeated = settled(firsts.where("n > 1").select("anchor", "content", "at"))
-    whole = blocks.join(repeated, ["anchor", "content"]).where(F.struct("doc_id", "place") > F.col("at")).select("doc_id", "place")
-    # Factors end inside blocks whose anchor also stands in other surroundings.
-    mixed = settled(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
-    ends = firsts.join(mixed, "anchor").select(F.col("at.doc_id").alias("doc_id"), F.col("at.place").alias("place"))
-    ends = ends.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+                anchor, content, text, first, windows = _blocks(block, window)
+                parts.append((anchor, content, ids[block.first + text], (first - block.bounds[text]) * PACK + windows))
+            if parts:
+                yield _sent(*(np.concatenate(c) for c in zip(*parts, strict=True)))
+
+    found = _merged(texts.mapInArrow(cut, "anchor long, content long, doc_id long, place long"))
+    return found.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("again"), F.col("place"))).alias("repeated"), F.collect_list(F.when(~F.col("again"), F.col("place"))).alias("ends")
+    )
+
+
+def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Per text, places of the single windows inside ``ends`` that also stand earlier in such a block."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places = batch.column("doc_id").to_numpy(), batch.column("places").to_pylist()
+            ids, ends, parts = batch.column("doc_id").to_numpy(), batch.column("ends"), []
             for block in word_blocks(batch.column("text"), VISIBLE):
-                words = word_hashes(block)
-                place = [np.array(places[block.first + i]) for i in range(block.texts)]
-                text = np.repeat(np.arange(block.texts), [len(p) for p in place])
-                place = np.concatenate(place)
+                place = [np.array(ends[block.first + i].as_py(), np.int64) for i in range(block.texts)]
+                text, place = np.repeat(np.arange(block.texts), [len(p) for p in place]), np.concatenate(place)
                 windows = place % PACK
                 step = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-                start = np.repeat(place // PACK, windows) + step
-                text = np.repeat(text, windows)
+                start, text = np.repeat(place // PACK, windows) + step, np.repeat(text, windows)
                 first = block.bounds[text] + start
-                yield pa.record_batch(
-                    [longs(span_hashes(words, first, first + window)), pa.array(ids[block.first + text]), pa.array(start * PACK + 1)],
-                    ["content", "doc_id", "place"],
-                )
-
-    single = settled(texts.join(ends, "doc_id").mapInArrow(compare, "content long, doc_id long, place long"))
-    first = single.groupBy("content").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("*").alias("n"))
-    first = settled(first.where("n > 1").select("content", "at"))
-    parts = single.join(first, "content").where(F.struct("doc_id", "place") > F.col("at")).select("doc_id", "place")
-    return whole.union(parts)
+                parts.append((span_hashes(word_hashes(block), first, first + window), ids[block.first + text], start * PACK + 1))
+            if parts:
+                content, doc, place = (np.concatenate(c) for c in zip(*parts, strict=True))
+                yield _sent(content, np.zeros_like(content), doc, place)
+
+    found = _merged(texts.mapInArrow(compare, "anchor long, content long, doc_id long, place long")).where("again")
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("repeated"))

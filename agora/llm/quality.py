@@ -113,7 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[View]:
     n_labels, n_docs = labels.count(), docs.count()
     chosen = labels.where(draw < sample / max(1, n_labels))
     rows = docs.select("doc_id", "text", "lang", "source")
-    known = rows.join(chosen, "doc_id")
+    known = rows.join(F.broadcast(chosen), "doc_id")
     other = rows.where(draw < sample / max(1, n_docs)).join(labels, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int"))
 
     def measure(batch: pa.RecordBatch) -> pa.Array:

@@ -25,9 +25,14 @@ def test_simhash_compares_shares_of_large_groups(odd_docs, pairs, monkeypatch):
     assert got == {i: g for i, (_, g) in brute.simhash_groups(pairs).items()}
 
 
-@pytest.mark.parametrize("window", [20, 6])
-def test_passages_that_stand_earlier_go(odd_docs, pairs, window):
-    got = {r[0]: tuple(r)[1:] for r in passages.remove_repeats(odd_docs, window).collect()}
+@pytest.mark.parametrize("window,rows", [(20, 10_000), (20, 40), (6, 40)])
+def test_passages_that_stand_earlier_go(spark, odd_docs, pairs, window, rows):
+    # Blocks are compared batch by batch first, so small batches leave more for the second comparison.
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+    found = passages.remove_repeats(odd_docs.repartition(6, "n_chars"), window).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    got = {r[0]: tuple(r)[1:] for r in found}
     want = brute.unrepeated(pairs, window)
     assert {i for i in want if got[i] != want[i]} == set()
 
