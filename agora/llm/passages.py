@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     texts = docs.select("doc_id", "text")
     blocks = settled(_parsed(texts, window))
-    ends = _repeated_windows(texts.join(blocks.where("size(ends) > 0"), "doc_id"), window)
+    ends = _repeated_windows(texts.join(blocks.select("doc_id", "ends").where("size(ends) > 0"), "doc_id"), window)
     lists = blocks.select("doc_id", "repeated").union(ends).groupBy("doc_id").agg(F.flatten(F.collect_list("repeated")).alias("places"))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
