@@ -31,13 +31,11 @@ def test_written_objects_are_json_arrays(spark, tmp_path):
     assert all(re.fullmatch(r"batch_2024-03-05_101112(_\d+)?\.json", k) for k in keys)
     folder = str(tmp_path / "out")
     K.write_objects(objects, folder)
+    assert {name for name in os.listdir(folder) if not name.startswith(".")} == keys
     seen = []
-    for dirpath, _, files in os.walk(folder):
-        for name in files:
-            if name.startswith("part-"):
-                with open(os.path.join(dirpath, name)) as fh:
-                    for line in fh:
-                        seen += json.loads(line)
+    for key in keys:
+        with open(os.path.join(folder, key)) as file:
+            seen += json.load(file)
     assert sorted(e["community_id"] for e in seen) == sorted(f"c{i}" for i in range(25))
 
 
