@@ -240,10 +240,26 @@ class DetailLoad:
 
         return self._cached("table", table, build)
 
+    def judged(self, entity: str) -> DataFrame:
+        """Every event with its final ``reason``, as the load saw it.
+
+        As :meth:`checked`, but an orphan counts as ``ok`` when an earlier event
+        already holds its key: no insert would happen. Other failures never do.
+        """
+        spec = BY_TYPE[entity]
+        checked = self.checked(entity)
+        if not spec.parents:
+            return checked
+        taken = self.winners(entity).select(*spec.key, F.col("seq").alias("_won_seq"))
+        orphans = checked.filter(F.col("reason") == "parent").join(taken, on=list(spec.key), how="left")
+        late = F.coalesce(F.col("_won_seq") < F.col("seq"), F.lit(False))
+        orphans = orphans.withColumn("reason", F.when(late, F.lit("ok")).otherwise(F.lit("parent")))
+        return checked.filter(F.col("reason") != "parent").unionByName(orphans.drop("_won_seq"))
+
     def rejected(self) -> DataFrame:
-        """Every event that failed a check, with its entity, position and reason."""
+        """Every event that the load rejects, with its entity, position and reason."""
         parts = [
-            self.checked(s.type)
+            self.judged(s.type)
             .filter(F.col("reason") != "ok")
             .select("entity", *POSITION_COLS, "reason", "missing_table", "missing_id")
             for s in SPECS
@@ -255,27 +271,9 @@ class DetailLoad:
         return _Tables(self)
 
     def report(self, entity: str) -> DataFrame:
-        """Counts per reason for one entity, as the load saw them.
-
-        A parent failure counts as ``ok`` when an earlier event already holds
-        the key: no insert would happen. Other failures never do.
-        """
-        spec = BY_TYPE[entity]
-        checked = self.checked(entity)
-        settled = checked.filter(F.col("reason") != "parent").select("reason")
-        taken = self.winners(entity).select(*spec.key, F.col("seq").alias("_won_seq"))
-        orphans = (
-            checked.filter(F.col("reason") == "parent")
-            .select(*spec.key, "seq")
-            .join(taken, on=list(spec.key), how="left")
-            .select(
-                F.when(F.col("_won_seq") < F.col("seq"), F.lit("ok"))
-                .otherwise(F.lit("parent"))
-                .alias("reason")
-            )
-        )
+        """Counts per reason for one entity."""
         return (
-            settled.unionByName(orphans)
+            self.judged(entity)
             .groupBy("reason")
             .agg(F.count(F.lit(1)).alias("events"))
             .select(F.lit(entity).alias("entity"), "reason", "events")
@@ -319,17 +317,9 @@ def parse_report(typed: DataFrame) -> DataFrame:
 
 
 def fk_orphans(load: DetailLoad) -> DataFrame:
-    """Events that pass every row check but name a parent the detail tables lack."""
-    parts = [
-        load.checked(s.type)
+    """Events rejected only because the detail tables lack a parent they name."""
+    return (
+        load.rejected()
         .filter(F.col("reason") == "parent")
-        .select(
-            "entity",
-            *POSITION_COLS,
-            F.col("missing_table").alias("parent_table"),
-            F.col("missing_id").alias("parent_id"),
-        )
-        for s in SPECS
-        if s.parents
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        .select("entity", *POSITION_COLS, F.col("missing_table").alias("parent_table"), F.col("missing_id").alias("parent_id"))
+    )

@@ -120,6 +120,7 @@ DDS_REACTIONS_SQL = dds_sql("reactions")
 
 
 def _all_reasons() -> str:
+    """Every event with its final reason: an orphan whose key an earlier event holds is ok."""
     parts = []
     for s in SPECS:
         key_eq = " AND ".join(f"w.{k} = r.{k}" for k in s.key)
@@ -128,7 +129,7 @@ def _all_reasons() -> str:
             "(r.kafka_ts, r.topic, r.kafka_partition, r.kafka_offset)"
         )
         parts.append(
-            f"""SELECT '{s.type}' AS entity,
+            f"""SELECT '{s.type}' AS entity, topic, kafka_partition, kafka_offset, missing_table, missing_id,
        CASE WHEN r.reason = 'parent'
              AND EXISTS (SELECT 1 FROM w_{s.table} w WHERE {key_eq} AND {earlier})
             THEN 'ok' ELSE r.reason END AS reason
@@ -169,15 +170,21 @@ PARSE_ENTITY_SQL = (
     )
 )
 
+DDS_REJECTS_SQL = (
+    detail_ctes()
+    + ",\nreasons AS (\n"
+    + _all_reasons()
+    + "\n)\nSELECT entity, topic, kafka_partition, kafka_offset, reason, missing_table, missing_id FROM reasons WHERE reason <> 'ok'"
+)
+
 FK_ORPHANS_SQL = (
     detail_ctes()
-    + "\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT '{s.type}' AS entity, topic, kafka_partition, kafka_offset, "
-        f"missing_table AS parent_table, missing_id AS parent_id FROM r_{s.table} WHERE reason = 'parent'"
-        for s in SPECS
-        if s.parents
-    )
+    + ",\nreasons AS (\n"
+    + _all_reasons()
+    + """
+)
+SELECT entity, topic, kafka_partition, kafka_offset, missing_table AS parent_table, missing_id AS parent_id
+FROM reasons WHERE reason = 'parent'"""
 )
 
 ROUTE_EVENTS_SQL = "WITH " + _EVENTS + "\nSELECT topic, entity, count(*) AS records FROM ev GROUP BY topic, entity"
@@ -198,13 +205,3 @@ WHERE j IS NULL OR json_type(j) <> 'OBJECT' OR json_type(j, '$.type') IS DISTINC
    OR j->>'$.type' NOT IN ('user','friend','post','comment','like','reaction',
                            'community','group_member','media','pinned_post')
 """
-
-DDS_REJECTS_SQL = (
-    detail_ctes()
-    + "\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT '{s.type}' AS entity, topic, kafka_partition, kafka_offset, reason, "
-        f"missing_table, missing_id FROM r_{s.table} WHERE reason <> 'ok'"
-        for s in SPECS
-    )
-)
