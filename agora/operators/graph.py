@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.functions.times import format_ts
+from agora.operators.history import row_map
 from agora.specs import BY_TABLE
 
 
@@ -80,22 +80,15 @@ def vertices(tables: dict[str, DataFrame]) -> DataFrame:
     ``props`` holds every column including the key property, times written as
     ``YYYY-MM-DD HH:MM:SS[.ffffff]`` in UTC.
     """
-    parts = []
-    for spec in NODES:
-        df = drop_incomplete(tables[spec.table])
-        fields = BY_TABLE[spec.table].fields
-        entries = []
-        for f in fields:
-            value = format_ts(F.col(f)) if f == BY_TABLE[spec.table].time_field else F.col(f)
-            entries += [F.lit(f), value]
-        parts.append(
-            df.select(
-                F.lit(spec.label).alias("label"),
-                F.col(spec.key).alias("node_id"),
-                F.create_map(*entries).alias("props"),
-                F.col("created_at"),
-            )
+    parts = [
+        drop_incomplete(tables[spec.table]).select(
+            F.lit(spec.label).alias("label"),
+            F.col(spec.key).alias("node_id"),
+            row_map(BY_TABLE[spec.table]).alias("props"),
+            F.col("created_at"),
         )
+        for spec in NODES
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -224,3 +217,49 @@ def merge_vertices(old: DataFrame, new: DataFrame) -> DataFrame:
         props.alias("props"),
         F.coalesce("n.created_at", "o.created_at").alias("created_at"),
     )
+
+
+def node_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Nodes that are missing from the stored graph, extra in it, or stale: ``change, label, node_id``.
+
+    A stored node is stale if an expected property is absent or different;
+    further properties don't matter. Repeated stored nodes give one row.
+    """
+    s = stored.select("label", "node_id", F.col("props").alias("old"), F.lit(True).alias("is_stored"))
+    e = expected.select("label", "node_id", F.col("props").alias("new"), F.lit(True).alias("is_expected"))
+    differs = F.exists(
+        F.map_entries("new"), lambda p: ~F.try_element_at(F.col("old"), p["key"]).eqNullSafe(p["value"])
+    )
+    change = (
+        F.when(F.col("is_stored").isNull(), F.lit("missing"))
+        .when(F.col("is_expected").isNull(), F.lit("extra"))
+        .when(F.col("old").isNull() | differs, F.lit("stale"))
+    )
+    found = s.join(e, ["label", "node_id"], "full_outer").select(change.alias("change"), "label", "node_id")
+    return found.filter(F.col("change").isNotNull()).distinct()
+
+
+def edge_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Edges on one side only, with ``change`` (missing or extra); NULLs equal each other, repeats count once.
+
+    One aggregation over both sides takes the place of two anti joins.
+    """
+    sides = stored.select(*EDGE_COLUMNS, F.lit(True).alias("is_stored")).unionByName(
+        expected.select(*EDGE_COLUMNS, F.lit(False).alias("is_stored"))
+    )
+    found = sides.groupBy(*EDGE_COLUMNS).agg(F.bool_or("is_stored").alias("old"), F.bool_and("is_stored").alias("only_old"))
+    change = F.when(~F.col("old"), F.lit("missing")).when(F.col("only_old"), F.lit("extra"))
+    return found.select(change.alias("change"), *EDGE_COLUMNS).filter(F.col("change").isNotNull())
+
+
+def drift(old_nodes: DataFrame, old_edges: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Every difference between the stored graph and the one the detail tables give.
+
+    PinnedPost nodes are left out on both sides. For a node, ``src_label`` and
+    ``src`` hold its label and id and the other edge columns are NULL.
+    """
+    nodes_ = node_drift(old_nodes.filter(F.col("label") != "PinnedPost"), vertices(tables)).select(
+        F.lit("node").alias("kind"), "change", F.col("label").alias("src_label"), F.col("node_id").alias("src")
+    )
+    edges_ = edge_drift(old_edges, edge_rows(tables)).select(F.lit("edge").alias("kind"), "change", *EDGE_COLUMNS)
+    return edges_.unionByName(nodes_, allowMissingColumns=True)

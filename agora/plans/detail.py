@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import detail as D
+from agora.operators import history as H
 from agora.session import job, read_stored, scratch_path
 from agora.specs import SPECS
-from agora.sources.stream import decode_records, quarantined, read_records, route_counts, spread
+from agora.sources.objects import element_records
+from agora.sources.stream import decode_records, quarantined, read_records, read_table, route_counts, spread
 
 
 def decoded_records(spark: SparkSession, root: str) -> DataFrame:
@@ -152,7 +154,9 @@ def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFram
     seen = read_stored(spark, f"{target}/_rejected")
     if seen is not None:
         position = ["entity", *D.POSITION_COLS]
-        rejects = rejects.join(seen.select(*position), position, "left_anti")
+        # Events from objects have no stream partition; nulls must match too.
+        same = [rejects[c].eqNullSafe(seen[c]) for c in position]
+        rejects = rejects.join(seen, same, "left_anti")
     rejects.write.mode("append").parquet(f"{target}/_rejected")
     D.load_summary(D.load_report(load)).write.mode("overwrite").parquet(f"{target}/_report")
     return spark.read.parquet(f"{target}/_report")
@@ -202,3 +206,42 @@ def fk_orphans(spark, root):
 def dds_rejects(spark, root):
     """Every event the detail load rejects: entity, position, reason and first missing parent."""
     return detail_load(spark, root).rejected()
+
+
+def all_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the stream and of all bucket objects, decoded once and stored under the checkpoint folder.
+
+    A stream event arrived with its record, an object's events when the object was
+    last modified; at equal times the stream comes first.
+    """
+    order = {"ts": "seq.ts", "source": F.lit(0), "origin": "seq.origin", "name": F.lit(""), "part": "seq.part", "pos": "seq.pos"}
+    order = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in order.items()]
+    stream = decoded_records(spark, root).withColumn("seq", F.struct(*order))
+    listed = ("bucket", "object_key", "last_modified", "content")
+    objects = read_table(spark, root, "landing_objects").select(*listed)
+    objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
+    events = stream.unionByName(element_records(spread(objects))).filter(F.col("entity").isNotNull())
+    path = scratch_path(spark, "all-events")
+    events.drop("reason").write.partitionBy("entity").parquet(path)
+    return spark.read.parquet(path)
+
+
+@job
+def objects_to_dds(spark, root, target=None):
+    """Load the ten detail tables from stream and bucket events together and return all their rows.
+
+    Tables, rejected events and the report are written under ``target``; what is stored there stays.
+    """
+    target = target or scratch_path(spark, "dds")
+    load_detail(spark, all_events(spark, root), target)
+    return H.all_rows(read_detail(spark, target))
+
+
+@job
+def entity_history(spark, root, target=None):
+    """Write every version of every detail row with the time it held to a new table, and return them."""
+    path = f"{target or scratch_path(spark, 'history')}/entity_history"
+    load = detail_load(spark, root)
+    for spec in SPECS:
+        H.versions(load, spec.type).drop("entity").write.parquet(f"{path}/entity={spec.type}")
+    return spark.read.parquet(path).select("entity", "key_1", "key_2", "version", "fields", "valid_from", "valid_to")

@@ -126,6 +126,12 @@ def merge_vertices(spark, root):
     return G.merge_vertices(read_table(spark, root, "graph_nodes"), G.vertices(_tables(spark, root)))
 
 
+@job
+def graph_drift(spark, root):
+    """Nodes and edges that the stored graph lacks, has too many, or holds out of date."""
+    return G.drift(read_table(spark, root, "graph_nodes"), read_table(spark, root, "graph_edges"), _tables(spark, root))
+
+
 @job
 def dds_to_graph(spark, root, target=None):
     """Project the detail tables into the graph, merge into the stored graph and write it.

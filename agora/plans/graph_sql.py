@@ -7,6 +7,7 @@ rather than relying on the detail tables' foreign keys.
 from __future__ import annotations
 
 from agora.plans.detail_sql import detail_ctes
+from agora.specs import SPECS, EntitySpec
 
 _NODES = """
 n_user AS (SELECT 'User' AS label, user_id AS node_id, name, created_at FROM dds_users),
@@ -115,7 +116,7 @@ def _new_vertex(label: str, table: str, key: str, fields: list[str]) -> str:
     return f"SELECT '{label}' AS label, {key} AS node_id, {_props(pairs)} AS props, created_at FROM dds_{table}"
 
 
-MERGE_VERTICES_SQL = _with(
+_NEW_NODES = (
     ", new_nodes AS (\n"
     + "\nUNION ALL\n".join(
         [
@@ -134,8 +135,12 @@ MERGE_VERTICES_SQL = _with(
             ),
         ]
     )
-    + """
-),
+    + "\n)"
+)
+
+MERGE_VERTICES_SQL = _with(
+    _NEW_NODES
+    + """,
 entries AS (
   SELECT o.label, o.node_id, e.key AS k, e.value AS v
   FROM graph_nodes o, unnest(map_entries(o.props)) t(e)
@@ -153,3 +158,39 @@ SELECT i.label, i.node_id,
          AS created_at
 FROM ids i"""
 )
+
+GRAPH_DRIFT_SQL = _with(
+    _NEW_NODES
+    + """,
+old_nodes AS (SELECT * FROM graph_nodes WHERE label <> 'PinnedPost'),
+old_edges AS (SELECT rel, src_label, src, dst_label, dst, reaction, ts FROM graph_edges),
+node_changes AS (
+  SELECT 'missing' AS change, label, node_id FROM new_nodes n
+  WHERE NOT EXISTS (SELECT 1 FROM old_nodes o WHERE o.label = n.label AND o.node_id = n.node_id)
+  UNION
+  SELECT 'extra', label, node_id FROM old_nodes o
+  WHERE NOT EXISTS (SELECT 1 FROM new_nodes n WHERE o.label = n.label AND o.node_id = n.node_id)
+  UNION
+  SELECT 'stale', n.label, n.node_id FROM new_nodes n JOIN old_nodes o ON o.label = n.label AND o.node_id = n.node_id,
+       unnest(map_entries(n.props)) t(e)
+  WHERE o.props[e.key] IS DISTINCT FROM e.value
+)
+SELECT 'edge' AS kind, 'missing' AS change, * FROM (SELECT * FROM new_edges EXCEPT SELECT * FROM old_edges)
+UNION ALL SELECT 'edge', 'extra', * FROM (SELECT * FROM old_edges EXCEPT SELECT * FROM new_edges)
+UNION ALL SELECT 'node', change, NULL, label, node_id, NULL, NULL, NULL, NULL FROM node_changes"""
+)
+
+
+def _versions(spec: EntitySpec) -> str:
+    key, order = ", ".join(spec.key), "kafka_ts, topic, kafka_partition, kafka_offset"
+    pairs = [(f, _TS.format(c=f) if f == spec.time_field else f) for f in spec.fields]
+    return f"""SELECT '{spec.type}' AS entity, {spec.key[0]} AS key_1, {spec.key[1] if len(spec.key) > 1 else "''"} AS key_2,
+       CAST(row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS INTEGER) AS version, fields, kafka_ts AS valid_from,
+       lead(kafka_ts) OVER (PARTITION BY {key} ORDER BY {order}) AS valid_to
+FROM (SELECT *, {_props(pairs)} AS fields,
+             lag({_props(pairs)}) OVER (PARTITION BY {key} ORDER BY {order}) AS before
+      FROM r_{spec.table} WHERE reason = 'ok')
+WHERE before IS DISTINCT FROM fields"""
+
+
+ENTITY_HISTORY_SQL = detail_ctes() + "\n" + "\nUNION ALL\n".join(_versions(s) for s in SPECS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date
+from agora.operators import engagement as E
 from agora.operators import marts as M
 from agora.operators import tables as W
 from agora.plans.detail import detail_load
@@ -131,3 +132,30 @@ def social_user_centrality(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LA
 def community_members_daily(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY):
     """Per community and report day: new members that day and members so far."""
     return M.community_members_daily(_tables(spark, root), spark, first, last)
+
+
+@job
+def posts_engagement_daily(spark, root, target=None):
+    """Write comments and reactions received per post and day, every day of the input, and return them.
+
+    The table is written under ``target``; each day with responses is replaced whole.
+    Events are only ever added, so no day loses its last response.
+    """
+    path = f"{target or scratch_path(spark, 'marts')}/posts_engagement_daily"
+    rows = E.post_engagement(_tables(spark, root)).hint("rebalance", "dt")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path)
+    stored = spark.read.schema("post_id string, comments bigint, reactions bigint, dt date").parquet(path)
+    return stored.select("dt", "post_id", "comments", "reactions")
+
+
+@job
+def retention_cohorts(spark, root):
+    """Of the users first active in a week, how many are active in each later week."""
+    return E.retention(_tables(spark, root))
+
+
+@job
+def user_influence(spark, root):
+    """Every user's influence: responses count more from users who draw responses themselves."""
+    tables = _tables(spark, root)
+    return E.influence(spark, tables["users"], E.responses(tables))

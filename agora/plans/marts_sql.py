@@ -127,3 +127,28 @@ SELECT d.dt, c.community_id,
 FROM days d JOIN (SELECT community_id, min(day) AS first_day FROM member_days GROUP BY 1) c
   ON c.first_day <= d.dt"""
 )
+
+POSTS_ENGAGEMENT_DAILY_SQL = (
+    detail_ctes()
+    + """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS dt, post_id,
+       CAST(sum(comment) AS BIGINT) AS comments, CAST(sum(1 - comment) AS BIGINT) AS reactions
+FROM (
+  SELECT created_at, post_id, 1 AS comment FROM dds_comments
+  UNION ALL
+  SELECT r.created_at, p.post_id, 0 FROM dds_reactions r JOIN dds_posts p ON p.post_id = r.target_id
+  WHERE r.target_type = 'post'
+)
+GROUP BY 1, 2"""
+)
+
+RETENTION_COHORTS_SQL = _with(
+    """,
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', created_at)) AS DATE) AS week FROM act),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS week_number, s.cohort_size,
+       count(*) AS active_users, count(*) / s.cohort_size AS retention
+FROM weeks w JOIN cohorts c ON c.user_id = w.user_id JOIN sizes s ON s.cohort_week = c.cohort_week
+GROUP BY 1, 2, 3"""
+)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions.json import json_text, is_event, parse_strict, string_value, variant_type
+from agora.sources.stream import decode_records
 
 LEDGER_STORAGE = "minio"
 LEDGER_COLUMNS = ("id", "storage", "object_key", "etag", "processed_at")
@@ -96,6 +97,34 @@ def payload_elements(objects: DataFrame) -> DataFrame:
     )
 
 
+def element_records(objects: DataFrame) -> DataFrame:
+    """Every element of every object, decoded like a stream record.
+
+    ``topic`` is the bucket and object name joined by ``/``, ``kafka_offset`` the
+    element's position, ``kafka_ts`` the time the object was last modified. ``seq``
+    orders elements among those of a stream, which has ``source`` 0.
+    """
+    elements = explode_payloads(objects)
+    records = elements.select(
+        F.concat_ws("/", "bucket", "object_key").alias("topic"),
+        F.lit(None).cast("int").alias("kafka_partition"),
+        F.col("position").cast("bigint").alias("kafka_offset"),
+        F.col("last_modified").alias("kafka_ts"),
+        F.col("element_json").alias("value"),
+        "bucket",
+        "object_key",
+    )
+    seq = F.struct(
+        F.col("kafka_ts").alias("ts"),
+        F.lit(1).alias("source"),
+        F.col("bucket").alias("origin"),
+        F.col("object_key").alias("name"),
+        F.lit(0).cast("bigint").alias("part"),
+        F.col("kafka_offset").alias("pos"),
+    )
+    return decode_records(records, "bucket", "object_key").withColumn("seq", seq).drop("bucket", "object_key")
+
+
 def unprocessed(objects: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed objects whose name the ledger does not hold (etag not compared)."""
     seen = ledger.filter(F.col("storage") == LEDGER_STORAGE).select("object_key")

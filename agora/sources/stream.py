@@ -76,14 +76,14 @@ def _reason(obj: Column, value: Column, etype: Column) -> Column:
     )
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, *keep: str) -> DataFrame:
     """Decode every record once into typed columns.
 
     Adds ``entity`` (the payload's type for events, else NULL), ``reason``
     (NULL for events, else why the record cannot be landed), ``seq`` (arrival
     order) and one column per model field name: the JSON string when present
     as a string, times parsed to UTC, NULL for anything else. ``value`` is
-    dropped. Which fields an entity needs is decided later, per entity.
+    dropped, and of further columns all but those in ``keep``. Which fields an entity needs is decided later, per entity.
     """
     decoded = records.withColumn("_obj", parse_object(F.col("value")))
     etype = string_value(F.col("_obj.type"))
@@ -99,6 +99,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNull(), etype).alias("entity"),
         *fields,
+        *keep,
     )
     return out
 
