@@ -16,7 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agora.specs import TABLES
+from agora.operators.graph import NODE_BY_LABEL
+from agora.operators.history import row_key
+from agora.specs import BY_TABLE, SPECS, TABLES
 
 
 def users_to_delete(requests: DataFrame, users: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def users_to_delete(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _without(df: DataFrame, keys: DataFrame, column: str, key: str) -> DataFrame:
-    return df.join(keys.select(F.col(key).alias(column)), column, "left_anti")
+    return df.join(keys.select(F.col(key).alias(column)), column, "left_anti").select(*df.columns)
 
 
 def cascade(tables: dict[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
@@ -105,3 +107,49 @@ def impact(tables: dict[str, DataFrame], deleted: DataFrame) -> DataFrame:
     for name in IMPACT_COLUMNS:
         out = out.join(counts[name], "user_id", "left")
     return out.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in IMPACT_COLUMNS])
+
+
+def removed_keys(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """``entity, key_1, key_2`` of the detail rows in ``before`` that ``after`` lacks."""
+    parts = []
+    for spec in SPECS:
+        gone = before[spec.table].join(after[spec.table].select(*spec.key), list(spec.key), "left_anti")
+        parts.append(gone.select(F.lit(spec.type).alias("entity"), *row_key(spec)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def events_to_erase(events: DataFrame, deleted: DataFrame, removed: DataFrame) -> DataFrame:
+    """Events, valid or not, that would bring a removed row back or still name a deleted user.
+
+    An event goes if its ``user_id`` or ``friend_id`` is a deleted user, or if it has
+    the type and key of a removed detail row, whatever its other content.
+    """
+    key_1 = F.coalesce(*[F.when(F.col("entity") == s.type, row_key(s)[0]) for s in SPECS])
+    key_2 = F.coalesce(*[F.when(F.col("entity") == s.type, row_key(s)[1]) for s in SPECS])
+    marked = events.withColumns({"key_1": key_1, "key_2": key_2})
+    for column in ("user_id", "friend_id"):
+        named = deleted.select(F.col("user_id").alias(column), F.lit(True).alias(f"_{column}"))
+        marked = marked.join(named, column, "left")
+    marked = marked.join(removed.withColumn("_key", F.lit(True)), ["entity", "key_1", "key_2"], "left")
+    return marked.filter(F.coalesce("_user_id", "_friend_id", "_key")).select(*events.columns)
+
+
+def graph_without(nodes: DataFrame, edges: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored graph without the nodes of removed detail rows and without all edges at these nodes.
+
+    A PinnedPost node is known by its two properties, since its id is only a label for them.
+    """
+    labels = {BY_TABLE[n.table].type: label for label, n in NODE_BY_LABEL.items()}
+    label = F.coalesce(*[F.when(F.col("entity") == entity, F.lit(name)) for entity, name in labels.items()])
+    gone = removed.select(label.alias("label"), F.col("key_1").alias("node_id")).filter("label IS NOT NULL")
+    pins = removed.filter(F.col("entity") == "pinned_post").select("key_1", "key_2")
+    same_pin = (
+        (F.col("label") == "PinnedPost")
+        & (F.col("props")["community_id"] == F.col("key_1"))
+        & (F.col("props")["post_id"] == F.col("key_2"))
+    )
+    left = nodes.join(gone, ["label", "node_id"], "left_anti").join(pins, same_pin, "left_anti").select(*nodes.columns)
+    for end in ("src", "dst"):
+        edges_of = gone.select(F.col("label").alias(f"{end}_label"), F.col("node_id").alias(end))
+        edges = edges.join(edges_of, [f"{end}_label", end], "left_anti").select(*edges.columns)
+    return left, edges

@@ -20,10 +20,15 @@ def row_map(spec: EntitySpec) -> Column:
     return F.create_map(*entries)
 
 
-def keyed(spec: EntitySpec) -> list[Column]:
-    """``entity, key_1, key_2, fields`` of a detail row; ``key_2`` is empty where the key has one column."""
+def row_key(spec: EntitySpec) -> list[Column]:
+    """``key_1, key_2`` of a detail row; ``key_2`` is empty where the key has one column."""
     second = F.col(spec.key[1]) if len(spec.key) > 1 else F.lit("")
-    return [F.lit(spec.type).alias("entity"), F.col(spec.key[0]).alias("key_1"), second.alias("key_2"), row_map(spec).alias("fields")]
+    return [F.col(spec.key[0]).alias("key_1"), second.alias("key_2")]
+
+
+def keyed(spec: EntitySpec) -> list[Column]:
+    """``entity, key_1, key_2, fields`` of a detail row."""
+    return [F.lit(spec.type).alias("entity"), *row_key(spec), row_map(spec).alias("fields")]
 
 
 def all_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -13,9 +13,9 @@ from agora.sources.objects import element_records
 from agora.sources.stream import decode_records, quarantined, read_records, read_table, route_counts, spread
 
 
-def decoded_records(spark: SparkSession, root: str) -> DataFrame:
+def decoded_records(spark: SparkSession, root: str, *keep: str) -> DataFrame:
     """Every stream record decoded, for jobs that pass over them once."""
-    return decode_records(spread(read_records(spark, root)))
+    return decode_records(spread(read_records(spark, root)), *keep)
 
 
 def staged_records(spark: SparkSession, root: str) -> DataFrame:
@@ -208,20 +208,20 @@ def dds_rejects(spark, root):
     return detail_load(spark, root).rejected()
 
 
-def all_events(spark: SparkSession, root: str) -> DataFrame:
-    """Events of the stream and of all bucket objects, decoded once and stored under the checkpoint folder.
+def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFrame:
+    """Events of the stream and of all bucket objects, decoded once and stored at ``path``.
 
     A stream event arrived with its record, an object's events when the object was
-    last modified; at equal times the stream comes first.
+    last modified; at equal times the stream comes first. ``keep`` may name ``value``,
+    the event's own text.
     """
     order = {"ts": "seq.ts", "source": F.lit(0), "origin": "seq.origin", "name": F.lit(""), "part": "seq.part", "pos": "seq.pos"}
     order = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in order.items()]
-    stream = decoded_records(spark, root).withColumn("seq", F.struct(*order))
+    stream = decoded_records(spark, root, *keep).withColumn("seq", F.struct(*order))
     listed = ("bucket", "object_key", "last_modified", "content")
     objects = read_table(spark, root, "landing_objects").select(*listed)
     objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
-    events = stream.unionByName(element_records(spread(objects))).filter(F.col("entity").isNotNull())
-    path = scratch_path(spark, "all-events")
+    events = stream.unionByName(element_records(spread(objects), *keep)).filter(F.col("entity").isNotNull())
     events.drop("reason").write.partitionBy("entity").parquet(path)
     return spark.read.parquet(path)
 
@@ -233,7 +233,7 @@ def objects_to_dds(spark, root, target=None):
     Tables, rejected events and the report are written under ``target``; what is stored there stays.
     """
     target = target or scratch_path(spark, "dds")
-    load_detail(spark, all_events(spark, root), target)
+    load_detail(spark, all_events(spark, root, scratch_path(spark, "all-events")), target)
     return H.all_rows(read_detail(spark, target))
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 from agora.operators import deletion as X
 from agora.operators import marts as M
 from agora.operators import tables as W
-from agora.plans.detail import detail_load
-from agora.session import job, scratch_path
+from agora.plans.detail import all_events, detail_load, load_detail, read_detail
+from agora.session import discard, job, scratch_path
 from agora.sources.stream import read_table
 
 REPLACE_FIRST = dt.date(2024, 4, 1)
@@ -85,6 +85,42 @@ def deletion_impact(spark, root):
     return X.impact(tables, _deleted(spark, root, tables))
 
 
+@job
+def erase_users(spark, root, target=None):
+    """Erase requested users from raw, detail and graph layers, and list the erased events.
+
+    The layers without them are written as new tables under ``target``, a new folder:
+    ``raw``, ``dds``, ``graph_nodes`` and ``graph_edges``. Loading what is left in
+    ``raw`` gives the tables in ``dds``. The list of erased events holds only their
+    positions, and the copies that this job works on are deleted at its end.
+    """
+    target, work = target or scratch_path(spark, "erased"), scratch_path(spark, "erasure")
+    events = all_events(spark, root, f"{work}/events", "value")
+    load_detail(spark, events.drop("value"), f"{work}/dds")
+    tables = read_detail(spark, f"{work}/dds")
+    deleted = _deleted(spark, root, tables)
+    for name, df in X.cascade(tables, deleted).items():
+        df.write.parquet(f"{target}/dds/{name}")
+    X.removed_keys(tables, read_detail(spark, f"{target}/dds")).write.parquet(f"{work}/removed")
+    removed = spark.read.parquet(f"{work}/removed")
+
+    position = ["entity", "topic", "kafka_partition", "kafka_offset"]
+    source = F.when(F.col("seq.source") == 0, "stream").otherwise("bucket").alias("source")
+    X.events_to_erase(events, deleted, removed).select(*position, source).write.parquet(f"{target}/erased")
+    erased = spark.read.parquet(f"{target}/erased")
+    raw = events.select(*position, source, "kafka_ts", F.col("value").alias("event_json"))
+    same = [raw[c].eqNullSafe(erased[c]) for c in (*position, "source")]
+    raw.join(erased, same, "left_anti").write.partitionBy("entity").parquet(f"{target}/raw")
+
+    nodes, edges = X.graph_without(read_table(spark, root, "graph_nodes"), read_table(spark, root, "graph_edges"), removed)
+    nodes.write.parquet(f"{target}/graph_nodes")
+    edges.write.parquet(f"{target}/graph_edges")
+    discard(spark, work)
+    return erased.select(
+        "entity", "source", F.col("topic").alias("container"), "kafka_partition", F.col("kafka_offset").alias("position")
+    )
+
+
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),

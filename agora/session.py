@@ -98,3 +98,9 @@ def read_stored(spark: SparkSession, path: str, schema=None):
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/agora-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`scratch_path` has named for the current run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

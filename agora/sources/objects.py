@@ -97,7 +97,7 @@ def payload_elements(objects: DataFrame) -> DataFrame:
     )
 
 
-def element_records(objects: DataFrame) -> DataFrame:
+def element_records(objects: DataFrame, *keep: str) -> DataFrame:
     """Every element of every object, decoded like a stream record.
 
     ``topic`` is the bucket and object name joined by ``/``, ``kafka_offset`` the
@@ -122,7 +122,7 @@ def element_records(objects: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("part"),
         F.col("kafka_offset").alias("pos"),
     )
-    return decode_records(records, "bucket", "object_key").withColumn("seq", seq).drop("bucket", "object_key")
+    return decode_records(records, "bucket", "object_key", *keep).withColumn("seq", seq).drop("bucket", "object_key")
 
 
 def unprocessed(objects: DataFrame, ledger: DataFrame) -> DataFrame:
