@@ -60,34 +60,44 @@ def day_list(first, last) -> list[dt.date]:
 def replace_days(spark: SparkSession, path: str, rows: DataFrame, days, partition: str = "dt") -> None:
     """Make each day in ``days`` of the table at ``path`` hold exactly its ``rows``.
 
-    Days with new rows are replaced partition by partition; chosen days
-    without rows are cleared; other days are untouched, so a rerun gives the
-    same table. ``days`` is a list of dates (see :func:`day_list`).
+    Days with new rows are replaced partition by partition; chosen days that
+    had rows and get none are cleared; other days are untouched, so a rerun
+    gives the same table. ``days`` is a list of dates (see :func:`day_list`).
     """
     days = sorted({as_date(d) for d in days})
     if not days:
         return
     schema = rows.schema
-    name = register_table(spark, path, schema, partition)
-    chosen = rows.filter(F.col(partition).isin(*days)).persist()
+    chosen = F.col(partition).isin(*days)
+    rows = rows.filter(chosen).hint("rebalance", partition)  # few files per day, however many tasks made the rows
+    stored = read_stored(spark, path, schema)
+    held = set() if stored is None else _days_of(stored.filter(chosen), partition)
+    if held:
+        rows = rows.persist()  # also asked for its days below
     (
-        chosen.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )
-    written = {r[0] for r in chosen.select(partition).distinct().collect()}  # at most one row per day
-    chosen.unpersist()
-    empty_days = [d for d in days if d not in written]
-    if empty_days:
+    if not held:
+        return
+    emptied = sorted(held - _days_of(rows, partition))
+    rows.unpersist()
+    if emptied:
+        name = register_table(spark, path, schema, partition)
         cols = [f for f in schema.fields if f.name != partition]
         spark.createDataFrame([], T.StructType(cols)).createOrReplaceTempView("_agora_no_rows")
-        for d in empty_days:
+        for d in emptied:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition}` = DATE'{d.isoformat()}') "
                 f"SELECT {', '.join(f'`{c.name}`' for c in cols)} FROM _agora_no_rows"
             )
-    spark.sql(f"REFRESH TABLE {name}")
+        spark.sql(f"REFRESH TABLE {name}")
+
+
+def _days_of(rows: DataFrame, partition: str) -> set[dt.date]:
+    return {r[0] for r in rows.select(partition).distinct().collect()}  # at most one row per day
 
 
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,8 @@ WAREHOUSE_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # An aggregation right after a join gets a shuffle of its own, so that the join can split a hot key.
     "spark.sql.requireAllClusterKeysForDistribution": "true",
+    # Tables partitioned by entity are written without sorting their rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
