@@ -208,6 +208,16 @@ def dds_rejects(spark, root):
     return detail_load(spark, root).rejected()
 
 
+def stream_order(decoded: DataFrame) -> DataFrame:
+    """Decoded stream records whose ``seq`` also orders them among events from objects.
+
+    At equal times the stream comes first.
+    """
+    order = {"ts": "seq.ts", "source": F.lit(0), "origin": "seq.origin", "name": F.lit(""), "part": "seq.part", "pos": "seq.pos"}
+    order = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in order.items()]
+    return decoded.withColumn("seq", F.struct(*order))
+
+
 def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFrame:
     """Events of the stream and of all bucket objects, decoded once and stored at ``path``.
 
@@ -215,9 +225,7 @@ def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFra
     last modified; at equal times the stream comes first. ``keep`` may name ``value``,
     the event's own text.
     """
-    order = {"ts": "seq.ts", "source": F.lit(0), "origin": "seq.origin", "name": F.lit(""), "part": "seq.part", "pos": "seq.pos"}
-    order = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in order.items()]
-    stream = decoded_records(spark, root, *keep).withColumn("seq", F.struct(*order))
+    stream = stream_order(decoded_records(spark, root, *keep))
     listed = ("bucket", "object_key", "last_modified", "content")
     objects = read_table(spark, root, "landing_objects").select(*listed)
     objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))

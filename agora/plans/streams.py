@@ -10,7 +10,8 @@ from agora.streaming.incremental import IncrementalDetail
 from agora.streaming.landing import read_raw, record_stream, start_landing
 
 
-def _records(spark, root):
+def record_table(spark, root):
+    """The stream table of a warehouse folder, read as a stream."""
     # As a pattern, the path may name one file as well as a folder of files.
     return record_stream(spark, f"{root.rstrip('/')}/event_stream.parque[t]")
 
@@ -19,7 +20,7 @@ def _records(spark, root):
 def stream_to_raw(spark, root, work=None):
     """Land every event record of the stream in the raw layer (checkpointed), and read it back."""
     work = work or scratch_path(spark, "landing")
-    query = start_landing(_records(spark, root), f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint")
+    query = start_landing(record_table(spark, root), f"{work}/raw", f"{work}/quarantine", f"{work}/checkpoint")
     query.awaitTermination()
     return read_raw(spark, f"{work}/raw")
 
@@ -33,14 +34,14 @@ def run_incremental(spark, records, work: str) -> IncrementalDetail:
 @job
 def incremental_dds_stream(spark, root, work=None):
     """Keep the detail tables current from the stream; returns the posts table as kept."""
-    job = run_incremental(spark, _records(spark, root), work or scratch_path(spark, "incremental"))
+    job = run_incremental(spark, record_table(spark, root), work or scratch_path(spark, "incremental"))
     return job.table("posts")
 
 
 @job
 def streaming_activity_counts(spark, root, work=None):
     """Accepted posts, comments and reactions per creation day, kept current from the stream."""
-    job = run_incremental(spark, _records(spark, root), work or scratch_path(spark, "incremental"))
+    job = run_incremental(spark, record_table(spark, root), work or scratch_path(spark, "incremental"))
     return job.activity_counts()
 
 

@@ -50,6 +50,29 @@ def read_bucket(spark: SparkSession, path: str, bucket: str, recursive: bool = T
     )
 
 
+def read_store(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
+    """Object rows of all buckets in ``folder``, one subfolder each, whose key starts with ``prefix``."""
+    pattern = f"{folder.rstrip('/')}/*/{prefix}*"
+    found = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .text(pattern)
+        .select("value", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    )
+    # Spark gives the whole path, with special characters escaped but for the plus sign.
+    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    above = spark._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    name = F.split(F.substring_index(path, above, -1), "/", 2)
+    return found.select(
+        name[0].alias("bucket"),
+        name[1].alias("object_key"),
+        F.md5("value").alias("etag"),
+        F.col("file_size").alias("size"),
+        F.col("file_modification_time").alias("last_modified"),
+        F.col("value").alias("content"),
+    )
+
+
 def _element(value: Column, text: Column) -> Column:
     return F.struct(value.alias("element"), json_text(value, text).alias("element_json"))
 
