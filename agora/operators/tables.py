@@ -100,8 +100,9 @@ def _days_of(rows: DataFrame, partition: str) -> set[dt.date]:
     return {r[0] for r in rows.select(partition).distinct().collect()}  # at most one row per day
 
 
-def read_partitioned(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path)
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, also when none of its days has rows."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def latest_by_key(df: DataFrame, keys, version: str) -> DataFrame:

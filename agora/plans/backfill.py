@@ -61,10 +61,8 @@ def daily_marts_backfill(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST
     target = target or scratch_path(spark, "marts")
     _, tables = _stored_detail(spark, root, target)
     paths = backfill(spark, tables, target, first, last)
-    written = W.read_partitioned(spark, paths["daily_platform_stats"])
-    return written.filter(F.col("dt").between(F.lit(as_date(first)), F.lit(as_date(last)))).select(
-        *[f.name for f in WAREHOUSE_SCHEMAS["daily_platform_stats"][0].fields]
-    )
+    written = W.read_partitioned(spark, paths["daily_platform_stats"], WAREHOUSE_SCHEMAS["daily_platform_stats"][0])
+    return written.filter(F.col("dt").between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 
 def _last_stale_day(arrival: F.Column) -> F.Column:

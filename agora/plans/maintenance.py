@@ -55,7 +55,7 @@ def replace_days(spark, root, first=REPLACE_FIRST, last=REPLACE_LAST):
     pairs = M.friendships_as_of(detail_load(spark, root).table("friends"))
     fresh = M.social_user_centrality(M.degree_by_user(pairs, first, last))
     W.replace_days(spark, path, W.conform(fresh, W.CENTRALITY_SCHEMA), W.day_list(first, last))
-    return W.read_partitioned(spark, path).select("dt", "user_id", "degree", "degree_centrality")
+    return W.read_partitioned(spark, path, W.CENTRALITY_SCHEMA)
 
 
 def _deleted(spark, root, tables):

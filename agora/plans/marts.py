@@ -18,7 +18,7 @@ def _stored(spark, name, rows, first, last, target):
     path = f"{target or scratch_path(spark, 'marts')}/{name}"
     schema = WAREHOUSE_SCHEMAS[name][0]
     W.replace_days(spark, path, W.conform(rows, schema), W.day_list(first, last))
-    written = W.read_partitioned(spark, path).select(*schema.names)
+    written = W.read_partitioned(spark, path, schema)
     return written.filter(F.col("dt").between(F.lit(as_date(first)), F.lit(as_date(last))))
 
 

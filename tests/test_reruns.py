@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from agora.functions.json import parse_object
 from agora.functions.times import parse_event_time
 from agora.operators import detail as D
+from agora.operators import tables
 from agora.plans import detail, graph, ingest, maintenance, marts, publish, streams
 from agora.sources.objects import payload_elements, read_bucket
 from agora.specs import SPECS
@@ -82,6 +83,20 @@ def test_mart_days_are_replaced_whole(spark, sf0001, tmp_path, job):
     assert stored.where("dt > DATE'2024-03-08'").select("dt").distinct().count() == 2
 
 
+def test_days_without_new_rows_are_cleared(spark, tmp_path):
+    path, days = str(tmp_path / "mart"), tables.day_list("2024-03-01", "2024-03-03")
+    rows = spark.createDataFrame([(d, f"user_{i}", i, 0.5) for i, d in enumerate(days)], tables.CENTRALITY_SCHEMA)
+
+    def stored():
+        return sorted((str(r.dt), r.user_id) for r in tables.read_partitioned(spark, path, tables.CENTRALITY_SCHEMA).collect())
+
+    tables.replace_days(spark, path, rows.where("degree < 0"), days)
+    assert stored() == []
+    tables.replace_days(spark, path, rows, days)
+    tables.replace_days(spark, path, rows.where("degree = 0").withColumn("user_id", F.lit("new")), days[:2])
+    assert stored() == [("2024-03-01", "new"), ("2024-03-03", "user_2")]
+
+
 def test_compacted_files_keep_the_order(spark, sf001, tmp_path, monkeypatch):
     monkeypatch.setattr(maintenance, "scratch_path", lambda *_: str(tmp_path / "compacted"))
     maintenance.compact_table(spark, sf001)
