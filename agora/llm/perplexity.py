@@ -100,16 +100,16 @@ def _score_batch(counts: np.ndarray, batch: pa.RecordBatch) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["n_tokens", "target_loss", "background_loss", "score"])
 
 
-def score_difference(docs: DataFrame, targets: DataFrame, column: str, sample: int = 50_000, drop: tuple[str, ...] = ()) -> DataFrame:
+def score_difference(docs: DataFrame, targets: DataFrame, column: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with a new ``column`` of losses per token and their difference; high scores resemble the target.
 
-    ``targets`` holds the ``doc_id`` of texts the target model learns from, at most
-    ``sample`` of them, drawn by a hash of the id; that bounds what every task is
-    sent. The background model learns from all texts. Null and empty texts have no tokens and
+    ``targets`` holds the ``doc_id`` of every text the target model learns from; the
+    background model learns from all texts. Null and empty texts have no tokens and
     null losses. Without any target text the target model knows only that all
     tokens are equally likely.
     """
-    ids = targets.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumn("target", F.lit(True))
-    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id", "left")
+    ids = targets.select("doc_id").distinct().withColumn("target", F.lit(True))
+    # Any number of ids fits: each task holds those of its own share, and texts are not sorted.
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(ids.hint("shuffle_hash"), "doc_id", "left")
     counts = count_grams(texts.select("text", F.coalesce("target", F.lit(False)).alias("target")))
     return appended(docs, f"`{column}` struct<{LOSSES}>", functools.partial(_score_batch, counts), drop)

@@ -154,6 +154,12 @@ def test_texts_like_the_target_score_higher(odd_docs):
     assert sorted(german)[len(german) // 10] > sorted(other)[-len(other) // 10]
 
 
+def test_target_model_learns_from_every_target(spark):
+    docs = spark.range(60_000).selectExpr("id doc_id", "concat('text ', id) text")
+    found = perplexity.score_difference(docs, docs, "lm")
+    assert found.where("lm.target_loss <> lm.background_loss").count() == 0
+
+
 def test_empty_tables(spark, odd_docs, table):
     none = odd_docs.limit(0)
     items, labels = table("benchmark"), table("labels")
