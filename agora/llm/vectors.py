@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-A pass hashes every vector by the sides of random planes it lies on and sorts the
-vectors by the concatenated bits, so that close vectors mostly become neighbours.
-Each vector is compared with a bounded window of those before it. Pairs found in
-any pass join components, inside which all pairs are then compared exactly.
+A pass hashes every vector by the sides of random planes through its label's mean it
+lies on and sorts the vectors by the concatenated bits, so that close vectors mostly
+become neighbours. Each vector is compared with a bounded window of those before it.
+Passes go on until more of them join no further components, inside which all pairs
+are then compared exactly.
 """
 
 from __future__ import annotations
@@ -19,21 +20,25 @@ from pyspark.sql import functions as F
 from agora.llm.components import connected_components, local_roots
 from agora.llm.tables import settled
 
-WINDOW = 48
+WINDOW = 512
 BITS = 62
 # Rows of one component that a task compares with each other or with as many others.
 TILE = 2048
 
 
-def passes_needed(rows: int, cosine: float, recall: float = 0.999) -> int:
+def passes_needed(rows: int, cosine: float, spread: float = 1.0, recall: float = 0.999) -> int:
     """Passes after which a pair at the threshold has been neighbours with the given probability.
 
-    Two vectors at an angle agree on a plane's side with probability ``1 - angle / pi``
-    and must agree on enough leading bits for a window to span the rest.
+    Seen from their mean, two vectors at an angle agree on a plane's side with
+    probability ``1 - angle / pi`` and must agree on enough leading bits for a window
+    to span the rest. ``spread`` is the mean squared distance of unit vectors from
+    their mean. The angle counts as 60 degrees at most: beyond that, most vectors lie
+    within the threshold of each other and join through many pairs.
     """
-    agree = 1 - math.acos(min(1.0, cosine)) / math.pi
+    half = min(0.5, math.sqrt(max(0.0, 1 - cosine) / 2 / max(spread, 1e-9)))
+    agree = 1 - 2 * math.asin(half) / math.pi
     met = agree ** max(1.0, math.log2(max(2, rows) / WINDOW))
-    return max(4, math.ceil(math.log(1 - recall) / math.log(1 - met)))
+    return max(4, math.ceil(math.log(1 - recall) / math.log(1 - met))) if met < 1 else 4
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 5) -> DataFrame:
@@ -53,10 +58,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, seed: int = 5) -> Dat
     )
     rows = vectors.select("vec_id", "embedding", "label").withColumn("usable", F.coalesce(usable, F.lit(False)))
     classes = settled(rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
-    longest, most = classes.agg(F.max(F.size("embedding")), F.count("*")).first()
-    passes = passes_needed(most or 1, cosine)
-    pairs = _window_pairs(classes, longest or 1, cosine, passes, seed)
-    groups = settled(connected_components(pairs))
+    longest = classes.agg(F.max(F.size("embedding"))).first()[0]
+    groups = _components(classes, longest or 1, cosine, seed)
     members = classes.join(groups, F.col("first") == F.col("node"), "left").withColumn("component", F.coalesce("component", "first"))
     linked = settled(_link_counts(settled(members.drop("node")), longest or 1, cosine))
     found = rows.join(linked, ["label", "embedding"], "left").select(
@@ -78,6 +81,47 @@ def _unit(column: pa.Array, size: int) -> np.ndarray:
     return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
 
 
+def _means(classes: DataFrame, size: int) -> DataFrame:
+    """``(label, rows, mean)``: how many vectors each label has, and the mean of them as unit vectors."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = batch.column("label").dictionary_encode()
+            sums = np.zeros((len(labels.dictionary), size))
+            codes = labels.indices.to_numpy()
+            np.add.at(sums, codes, _unit(batch.column("embedding"), size))
+            counts = np.bincount(codes, minlength=len(sums))
+            yield pa.record_batch([labels.dictionary, pa.array(counts), pa.array(list(sums), pa.list_(pa.float64()))], ["label", "rows", "sums"])
+
+    label = classes.schema["label"].dataType.simpleString()
+    parts = classes.select("label", "embedding").mapInArrow(add, f"label {label}, rows long, sums array<double>")
+    places = parts.select("label", "rows", F.posexplode("sums").alias("place", "part")).groupBy("label", "place")
+    mean = places.agg(F.sum("rows").alias("rows"), (F.sum("part") / F.sum("rows")).alias("value"))
+    listed = F.array_sort(F.collect_list(F.struct("place", "value")))["value"]
+    return mean.groupBy("label").agg(F.max("rows").alias("rows"), listed.alias("mean"))
+
+
+def _components(classes: DataFrame, size: int, cosine: float, seed: int) -> DataFrame:
+    """``(node, component)`` of first ids, from passes that go on until further ones join nothing."""
+    means = settled(_means(classes, size))
+    spread = 1 - F.aggregate("mean", F.lit(0.0), lambda total, x: total + x * x)
+    crowded = means.where(F.col("rows") > WINDOW).select("rows", spread).collect()
+    passes = max((passes_needed(rows, cosine, wide) for rows, wide in crowded), default=4)
+    centred = settled(classes.select("label", "first", "embedding").join(means.select("label", "mean"), "label"))
+    links = settled(_window_pairs(centred, size, cosine, passes, seed))
+    while True:
+        groups = settled(connected_components(links))
+        seed += 1
+        more = _window_pairs(centred, size, cosine, math.ceil(passes / 2), seed)
+        for end in ("a", "b"):
+            found = groups.select(F.col("node").alias(end), F.col("component").alias("top"))
+            more = more.join(found, end, "left").withColumn(end, F.coalesce("top", end)).drop("top")
+        more = settled(more.where("a <> b").distinct())
+        if more.isEmpty():
+            return groups
+        links = links.union(more.select("a", "b"))
+
+
 def _window_pairs(classes: DataFrame, size: int, cosine: float, passes: int, seed: int) -> DataFrame:
     """Links ``(a, b)`` between first ids that windows of any pass have confirmed."""
 
@@ -87,14 +131,15 @@ def _window_pairs(classes: DataFrame, size: int, cosine: float, passes: int, see
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                sides = (_unit(part.column("embedding"), size).astype(np.float32) @ planes > 0).reshape(part.num_rows, passes, BITS)
+                away = _unit(part.column("embedding"), size) - part.column("mean").flatten().to_numpy().reshape(-1, size)
+                sides = (away.astype(np.float32) @ planes > 0).reshape(part.num_rows, passes, BITS)
                 keys = pa.array(list(sides @ places), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([part.column("label"), part.column("first"), part.column("embedding"), keys], names=["label", "first", "embedding", "keys"])
 
     label = classes.schema["label"].dataType.simpleString()
     vector = classes.schema["embedding"].dataType.simpleString()
     first = classes.schema["first"].dataType.simpleString()
-    keyed = classes.select("label", "first", "embedding").mapInArrow(project, f"label {label}, first {first}, embedding {vector}, keys array<long>")
+    keyed = classes.mapInArrow(project, f"label {label}, first {first}, embedding {vector}, keys array<long>")
     order = ["pass", "label", "key", "first"]
     ranked = keyed.select("first", "embedding", "label", F.posexplode("keys").alias("pass", "key"))
     ranked = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -109,16 +154,15 @@ def _window_pairs(classes: DataFrame, size: int, cosine: float, passes: int, see
                 ids = np.concatenate([ids[-WINDOW:], part.column("first").to_numpy()])
                 groups = np.concatenate([groups[-WINDOW:], part.column("group").to_numpy()])
                 units = np.concatenate([units[-WINDOW:], _unit(part.column("embedding"), size)])
-                left, right = [], []
-                for back in range(1, min(WINDOW + 1, len(ids))):
-                    close = np.einsum("ij,ij->i", units[:-back], units[back:]) >= cosine
-                    at = np.flatnonzero(close & (groups[:-back] == groups[back:]))
-                    left.append(at)
-                    right.append(at + back)
-                if left and sum(map(len, left)):
-                    root = local_roots(len(ids), np.concatenate(left), np.concatenate(right))
-                    at = np.flatnonzero(root != np.arange(len(root)))
-                    yield pa.record_batch([pa.array(ids[at]), pa.array(ids[root[at]])], ["a", "b"])
+                for row in range(len(ids) - part.num_rows, len(ids), 256):
+                    low, high = max(0, row - WINDOW), min(row + 256, len(ids))
+                    close = units[row:high] @ units[low:high].T >= cosine
+                    close &= groups[row:high, None] == groups[None, low:high]
+                    right, left = np.nonzero(np.tril(close, row - low - 1))
+                    if len(left):
+                        root = local_roots(high - low, left, right + row - low)
+                        at = np.flatnonzero(root != np.arange(len(root)))
+                        yield pa.record_batch([pa.array(ids[low + at]), pa.array(ids[low + root[at]])], ["a", "b"])
 
     return numbered.mapInArrow(compare, "a long, b long").distinct()
 

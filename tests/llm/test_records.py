@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,26 @@ def test_near_vectors(spark, table, monkeypatch):
     assert vectors.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_near_vectors_that_share_a_direction(spark):
+    # Made-up vectors with a mean cosine of 0.8, in pairs that only just pass the threshold.
+    random_rows = np.random.default_rng(3)
+    middle = np.eye(64)[0]
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    base = unit(np.sqrt(0.8) * middle + np.sqrt(0.2) * unit(random_rows.standard_normal((20_000, 64))))
+    step = random_rows.standard_normal((1000, 64))
+    step -= (step * base[:1000]).sum(axis=1, keepdims=True) * base[:1000]
+    near = 0.935 * base[:1000] + np.sqrt(1 - 0.935**2) * unit(step)
+    every = np.concatenate([base, near])
+    close = np.concatenate([every[i : i + 1000] @ every.T >= 0.93 for i in range(0, len(every), 1000)])
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(every)), "embedding": list(every), "label": np.ones(len(every), np.int64)}))
+    got = dict(vectors.near_vectors(rows).select("vec_id", "n_links").collect())
+    want = close.sum(axis=1) - 1
+    assert sum(got.values()) >= 0.999 * want.sum() >= 1990
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 300)]
