@@ -145,6 +145,14 @@ def test_quality_of_labelled_texts(odd_docs, table):
     assert quality.score(odd_docs, quality.train(odd_docs, labels.limit(0)), "q").count() == odd_docs.count()
 
 
+def test_rare_classes_are_found(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    models = quality.train(docs, labels.where("doc_id % 4 <> 0"))
+    rows = quality.score(docs, models, "q", drop=("text",)).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    bad = [r["q"]["quality"] < 0.5 for r in rows if r["quality"] == 0]
+    assert sum(bad) >= 0.9 * len(bad)
+
+
 def test_texts_like_the_target_score_higher(odd_docs):
     rows = perplexity.score_difference(odd_docs, odd_docs.where("lang = 'de' AND doc_id % 2 = 0"), "lm", drop=("text",)).collect()
     score = {r["doc_id"]: r["lm"] for r in rows}
