@@ -1,4 +1,4 @@
-"""Text quality by co-training a text classifier and a page classifier.
+"""Text quality and toxicity by co-training a text classifier and a page classifier.
 
 One classifier sees the text's character trigrams, the other what is known about
 the page: language, source, length and layout. Starting from labelled documents,
@@ -26,14 +26,14 @@ TEXT_BITS = 14
 TEXT_SIZE = (1 << TEXT_BITS) + 1
 NAME_SIZE = 32
 PAGE_SIZE = 9 + 2 * NAME_SIZE + 1
-TARGETS = ("quality",)
+TARGETS = ("quality", "toxic")
 # Kinds of bytes whose shares describe a page's layout.
 LAYOUT = np.full(256, 6)
 for kind, characters in enumerate((b"\n", b" \t\r", bytes(range(65, 91)), bytes(range(97, 123)), b"0123456789", b".,;:!?'\"()-")):
     LAYOUT[list(characters)] = kind
 LAYOUT[128:] = 7
 LAYOUT_WEIGHTS = np.array([20, 5, 5, 2, 10, 10, 20, 2])
-SCORES = "text_score: double, page_score: double, quality: double"
+SCORES = "text_score: double, page_score: double, quality: double, toxicity: double"
 
 
 @dataclass
@@ -225,14 +225,14 @@ def co_train(x: tuple[Sparse, np.ndarray], labels: np.ndarray, teach: Callable,
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[Model]:
-    """Learn quality from ``labels`` of ``(doc_id, quality)``.
+    """Learn quality and toxicity from ``labels`` of ``(doc_id, quality, toxic)``.
 
     At most about ``sample`` labelled documents are learned from, drawn by a hash of
     their id, and all others as unlabelled ones. Null labels are ignored, and of
     repeated ones the largest counts.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
+    labels = labels.where("doc_id IS NOT NULL AND (quality IS NOT NULL OR toxic IS NOT NULL)").groupBy("doc_id")
     labels = labels.agg(*(F.max(t).cast("double").alias(f"{t}_label") for t in TARGETS))
     chosen = labels.where(draw < sample / max(1, labels.count()))
     drawn = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
@@ -263,12 +263,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[Model]
 
 def _score_batch(models: list[Model], batch: pa.RecordBatch) -> pa.Array:
     x = features(batch)
-    chances = models[0].chances(x)
-    return pa.StructArray.from_arrays([pa.array(c) for c in chances], ["text_score", "page_score", "quality"])
+    chances = [*models[0].chances(x), models[1].chances(x)[2]]
+    return pa.StructArray.from_arrays([pa.array(c) for c in chances], ["text_score", "page_score", "quality", "toxicity"])
 
 
 def score(docs: DataFrame, models: list[Model], column: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    """``docs`` with a new ``column`` of both views' calibrated scores, and the combined ``quality``, each 0 to 1.
+    """``docs`` with a new ``column`` of both views' calibrated scores, the combined ``quality`` and ``toxicity``, each 0 to 1.
 
     Needs ``text``, ``lang`` and ``source``; nulls are scored like any other value.
     """

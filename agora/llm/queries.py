@@ -98,10 +98,10 @@ def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality of every document as two co-trained classifiers see it, and whether to keep it."""
+    """Quality and toxicity of every document as two co-trained classifiers see them, whether it is good enough to keep, and whether it is toxic."""
     docs = read(spark, root, "documents").select("doc_id", "text", "lang", "source")
     rows = score(docs, train_quality(docs, read(spark, root, "labels")), "found", drop=("text", "lang", "source"))
-    return rows.select("doc_id", "found.*", (F.col("found.quality") >= 0.5).alias("kept"))
+    return rows.select("doc_id", "found.*", (F.col("found.quality") >= 0.5).alias("kept"), (F.col("found.toxicity") >= 0.5).alias("toxic"))
 
 
 def target_likeness(spark: SparkSession, root: str) -> DataFrame:

@@ -150,7 +150,10 @@ def test_rare_classes_are_found(spark, data_dir):
     models = quality.train(docs, labels.where("doc_id % 4 <> 0"))
     rows = quality.score(docs, models, "q", drop=("text",)).join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
     bad = [r["q"]["quality"] < 0.5 for r in rows if r["quality"] == 0]
+    toxic = [r["q"]["toxicity"] >= 0.5 for r in rows if r["toxic"] == 1]
+    wrong = [r["q"]["toxicity"] >= 0.5 for r in rows if r["toxic"] == 0]
     assert sum(bad) >= 0.9 * len(bad)
+    assert sum(toxic) >= 0.5 * len(toxic) and sum(wrong) <= 0.05 * len(wrong)
 
 
 def test_texts_like_the_target_score_higher(odd_docs):
