@@ -1,11 +1,10 @@
-"""Remove repeated passages by relative Lempel-Ziv parsing over content-defined reference blocks.
+"""Remove repeated passages by comparing content-defined blocks, and windows where blocks differ.
 
 Texts are cut into overlapping blocks at anchors, short word sequences chosen by
-their hash, so that a repeated passage is cut alike wherever it stands. All blocks
-form the reference, indexed by anchor and content. A text is parsed greedily: a
-block that occurs earlier in the reference continues the current factor as a whole.
-Where a factor ends inside a block, the block is compared with all others of the
-same anchor window by window. Windows inside factors are duplicates.
+their hash, so that a repeated passage is cut alike wherever it stands. Blocks are
+grouped by anchor and content: one that also stands earlier is repeated as a whole.
+A run of such blocks is called a factor. Where it ends inside a block, the block is
+compared with all others of the same anchor window by window.
 
 Every task first compares its own blocks, and sends at most one of each anchor on
 to be compared with those of other tasks. So a passage that stands in a third of all
