@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from agora.llm.quality import score
 from agora.llm.quality import train as train_quality
 from agora.llm.simhash import near_duplicates
 from agora.llm.tables import read
+from agora.llm.tokens import read_tokens, write_tokens
 from agora.llm.vectors import near_vectors
 from agora.session import scratch_path
 
@@ -109,3 +112,11 @@ def target_likeness(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     good = read(spark, root, "labels").where("quality = 1")
     return score_difference(docs, good, "found", drop=("text",)).select("doc_id", "found.*")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, read these back, and list where each document lies in them and a checksum of its ids."""
+    folder = scratch_path(spark, "tokens")
+    write_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), folder)
+    ids = F.col("ids")
+    return read_tokens(spark, folder).select("doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from agora.session import checkpoint_root
@@ -54,3 +55,17 @@ def unused(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+# Rows of a side that is sent to every task, a few dozen bytes each.
+SMALL_ROWS = 200_000
+
+
+def joined(rows: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join a table of few short rows to ``rows``, which then stay where they are.
+
+    If ``small`` turns out to have more than ``SMALL_ROWS`` rows, both sides are shuffled.
+    """
+    if small.count() <= SMALL_ROWS:
+        small = F.broadcast(small)
+    return rows.join(small, on, how)
