@@ -9,9 +9,11 @@ lengths and expands only what it needs.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,15 +28,16 @@ from agora.llm.words import byte_set
 
 # Bytes of text in one task's range of documents, and in a shard. A longer text has a shard to itself.
 RANGE_BYTES = 1 << 26
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 23
 # Distinct words whose ids a task remembers from shard to shard.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 1_500_000
 # A pair becomes a rule if it stands at least this often in a shard. Passes end when one
-# shortens the shard by less than a hundredth.
+# shortens the shard by less than a fiftieth.
 LEAST = 64
-GAIN = 100
+GAIN = 50
+SLOT_BITS = 18
 # Bytes of ids that a reader hands on at once.
-OUT_BYTES = 1 << 24
+OUT_BYTES = 1 << 22
 # A space before one of these bytes starts a new token wherever it stands. Left out are
 # white space and the first bytes of characters that may be white space.
 STARTS_WORD = byte_set((0x21, 0x7E), (0xC3, 0xDF), (0xE4, 0xF4))
@@ -62,10 +65,12 @@ class Encoder:
             self._forget()
 
     def _forget(self) -> None:
-        self.words, self.ids, self.starts = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.words, self.ids, self.starts = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(1, np.int32)
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's own result takes some hundred bytes for each id, so few texts are encoded at a time.
+        some = (texts[i : i + 16] for i in range(0, len(texts), 16))
+        return [np.array(e.ids, np.int32) for part in some for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and the position after each text's last id."""
@@ -75,7 +80,8 @@ class Encoder:
             return np.insert(np.concatenate(ids), ends - np.arange(1, len(ids) + 1), end), ends
         bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: bounds[-1]]
-        spaces = np.flatnonzero((data[:-1] == 0x20) & STARTS_WORD[data[1:]])
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        spaces = spaces[STARTS_WORD[data[spaces + 1]]]
         cuts = np.sort(np.concatenate([bounds, spaces[spaces > bounds[0]]]).astype(np.int32))
         # A text that starts with a space is cut there twice; the empty piece does no harm.
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]]).dictionary_encode()
@@ -83,10 +89,10 @@ class Encoder:
         # The end id is one more piece after the last one of each text.
         last = np.searchsorted(cuts, bounds[1:], side="left")
         order = np.insert(known[pieces.indices.to_numpy()], last, len(self.words))
-        ids, starts = np.append(self.ids, np.int32(end)), np.append(self.starts, len(self.ids) + 1)
+        ids, starts = np.append(self.ids, np.int32(end)), np.append(self.starts, np.int32(len(self.ids) + 1))
         counts = np.diff(starts)[order]
         after = np.cumsum(counts)
-        return ids[np.repeat(starts[order] - after + counts, counts) + np.arange(after[-1])], after[last + np.arange(len(last))]
+        return _runs(ids, starts[order], counts), after[last + np.arange(len(last))]
 
     def _learn(self, pieces: pa.Array) -> np.ndarray:
         """Encode the pieces that are new, and return where each one is remembered."""
@@ -95,32 +101,52 @@ class Encoder:
         place = pc.fill_null(pc.index_in(pieces, value_set=self.words), -1).to_numpy().copy()
         new = np.flatnonzero(place < 0)
         place[new] = len(self.words) + np.arange(len(new))
-        ids, starts = self._distinct(pieces.take(pa.array(new)))
-        self.words = pa.concat_arrays([self.words, pieces.take(pa.array(new))])
-        self.starts = np.append(self.starts, len(self.ids) + starts[1:])
+        pieces = pieces.take(pa.array(new))
+        ids, starts = self._distinct(pieces)
+        self.words = pa.concat_arrays([self.words, pieces])
+        self.starts = np.append(self.starts, (len(self.ids) + starts[1:]).astype(np.int32))
         self.ids = np.append(self.ids, ids)
         return place
 
     def _distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct pieces one after another, and where each one's begin."""
-        words = pieces.to_pylist()
-        inner = [i for i, w in enumerate(words) if w[:1] == b" "]
-        outer = [i for i, w in enumerate(words) if w[:1] != b" "]
+        spaced = pc.starts_with(pieces, b" ").to_numpy(zero_copy_only=False)
+        inner, outer = np.flatnonzero(spaced), np.flatnonzero(~spaced)
         # Pieces that start with a space are encoded together; the ids' bytes tell where each one ends.
-        together = [inner[i : i + 1000] for i in range(0, len(inner), 1000)]
-        found = self._ids([b"".join([words[i] for i in some]).decode() for some in together])
+        joined = pieces.take(pa.array(inner))
+        bounds = np.frombuffer(joined.buffers()[1], np.int32)[: len(joined) + 1]
+        text = joined.buffers()[2]
+        cuts = [*bounds[:-1:1000].tolist(), int(bounds[-1])]
+        found = self._ids([text[a:b].to_pybytes().decode() for a, b in pairwise(cuts)])
         ids = np.concatenate([np.zeros(0, np.int32), *found])
-        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(words[i]) for i in inner]), side="left") + 1
-        alone = self._ids([words[i].decode() for i in outer])
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), bounds[1:], side="left") + 1
+        alone = self._ids(pieces.take(pa.array(outer)).cast(pa.string()).to_pylist())
         ids = np.concatenate([ids, *alone])
-        counts = np.zeros(len(words), np.int64)
-        counts[inner] = np.diff(ends, prepend=0)
-        counts[outer] = [len(a) for a in alone]
-        order = np.array(inner + outer, np.int64)
-        first = np.zeros(len(words), np.int64)
+        counts = np.zeros(len(pieces), np.int64)
+        counts[inner], counts[outer] = np.diff(ends, prepend=0), [len(a) for a in alone]
+        order = np.concatenate([inner, outer])
+        first = np.zeros(len(pieces), np.int64)
         first[order] = np.cumsum(counts[order]) - counts[order]
         starts = np.append(0, np.cumsum(counts))
-        return ids[np.repeat(first - starts[:-1], counts) + np.arange(len(ids))], starts
+        return _runs(ids, first, counts), starts
+
+
+def _runs(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` values from each of ``starts``, one run after another, copied a few at a time to save memory."""
+    parts = []
+    for i in range(0, len(starts), 1 << 17):
+        count = counts[i : i + (1 << 17)]
+        ends = np.cumsum(count)
+        parts.append(values[np.repeat(starts[i : i + (1 << 17)] - ends + count, count) + np.arange(ends[-1])])
+    return np.concatenate(parts) if parts else values[:0]
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, so that idle Python workers don't hold it beside a busy one."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def shorten(ids: np.ndarray, terminals: int, least: int = LEAST) -> tuple[np.ndarray, np.ndarray]:
@@ -145,11 +171,12 @@ def shorten(ids: np.ndarray, terminals: int, least: int = LEAST) -> tuple[np.nda
         chosen = ordered[heads[np.sort(often[np.argsort(-counts[often], kind="stable")[:room]])]]
         if not len(chosen):
             break
-        # A small table of hashes leaves few pairs to look up.
-        seen = np.zeros(1 << 20, bool)
-        seen[_slot(chosen)] = True
-        at = np.flatnonzero(seen[_slot(pairs)])
-        rule = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        # A table by hash finds each pair's rule; of two pairs with one hash, the other waits for the next pass.
+        table = np.full(1 << SLOT_BITS, -1, np.int32)
+        table[_slot(chosen)] = np.arange(len(chosen))
+        rule = table[_slot(pairs)]
+        at = np.flatnonzero(rule >= 0)
+        rule = rule[at]
         hit = chosen[rule] == pairs[at]
         at, rule = at[hit], rule[hit]
         place = np.arange(len(at))
@@ -166,7 +193,7 @@ def shorten(ids: np.ndarray, terminals: int, least: int = LEAST) -> tuple[np.nda
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * pairs.dtype.type(2654435761)) >> pairs.dtype.type(8 * pairs.itemsize - 20)
+    return (pairs * pairs.dtype.type(2654435761)) >> pairs.dtype.type(8 * pairs.itemsize - SLOT_BITS)
 
 
 def rule_lengths(rules: np.ndarray, terminals: int) -> np.ndarray:
@@ -223,6 +250,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end: int = 0) ->
             values = [part, number, len(ids), doc_ids, ends, symbols.itemsize, encoder.terminals, *packed]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(doc_ids.type), pa.list_(pa.int64()), pa.int32(), pa.int32(), *[pa.binary()] * 3]
             yield pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds, strict=True)], names)
+            give_back_memory()
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     schema = SHARD.format(kind=rows.schema["doc_id"].dataType.simpleString())
