@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     single spaces. A word goes if it lies in a window of ``window`` words whose
     sequence also starts earlier: in a text with a smaller id, or before it in the
     same text. Windows are judged on the texts as given. Null, empty and short
-    texts lose nothing. Rows that repeat an id count as one text in one place.
+    texts lose nothing. Repeated rows count as one text in one place, so none of them
+    repeats another; an id must not stand for different texts.
     """
     texts = docs.select("doc_id", "text")
     blocks = settled(_parsed(texts, window))
@@ -114,7 +115,11 @@ def _compare(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np
     new[1:] |= c[1:] != c[:-1]
     group = np.cumsum(leads) - 1
     mixed = (np.bincount(group, new) > 1) | (np.bincount(group, known[order] == MIXED) > 0)
-    return order, np.where(~new, REPEATED, np.where(mixed[group], END, OPEN)), leads
+    # The first place of a content; copies of a document share its places.
+    head = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    d, p = doc[order], place[order]
+    again = (d != d[head]) | (p != p[head])
+    return order, np.where(again, REPEATED, np.where(mixed[group], END, OPEN)), leads
 
 
 def _sent(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:

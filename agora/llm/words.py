@@ -13,8 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 BLOCK_BYTES = 1 << 20
+# Bytes from which a word is hashed by itself.
+LONG_WORD = 256
 
 
 def byte_set(*ranges: tuple[int, int], inverted: bool = False) -> np.ndarray:
@@ -111,7 +114,12 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(block: Block) -> np.ndarray:
-    return span_hashes(BYTE_VALUES[block.data], block.starts, block.ends)
+    """One hash for each word of a block."""
+    hashes = span_hashes(BYTE_VALUES[block.data], block.starts, block.ends)
+    # Modulo 2**64, regular strings of a thousand and more characters can have equal sums.
+    for i in np.flatnonzero(block.ends - block.starts >= LONG_WORD).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(block.data[block.starts[i] : block.ends[i]].tobytes())
+    return hashes
 
 
 def longs(values: np.ndarray) -> pa.Array:

@@ -37,6 +37,26 @@ def test_passages_that_stand_earlier_go(spark, odd_docs, pairs, window, rows):
     assert {i for i in want if got[i] != want[i]} == set()
 
 
+@pytest.mark.parametrize("parts", [1, 5])
+def test_repeated_rows_do_not_repeat_each_other(spark, parts):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words)] * 4 + [(2, f"{words} and more")] * 3 + [(3, "x " * 30)] * 2
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(1, 60, 0)] * 4 + [(2, 62, 60)] * 3 + [(3, 30, 29)] * 2
+
+
+def test_long_regular_words_are_told_apart(spark):
+    # The Thue-Morse word and its mirror image have equal polynomial hashes modulo any power of two.
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    before = " ".join(f"w{i}" for i in range(15))
+    rows = [(1, f"{before} {word} one two three four"), (2, f"{before} {other} one two three four")]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["n_removed"] for r in found] == [0, 0]
+
+
 def test_benchmark_passages(spark, odd_docs, pairs, table, monkeypatch):
     # Items of every odd kind: short, without words, null, repeated, and with a null id.
     words = pairs[5][1].split()
