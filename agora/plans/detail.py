@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import detail as D
 from agora.operators import history as H
-from agora.session import job, read_stored, scratch_path
+from agora.session import job, read_stored, scratch_path, written
 from agora.specs import SPECS
 from agora.sources.objects import element_records
 from agora.sources.stream import decode_records, quarantined, read_records, read_table, route_counts, spread
@@ -28,9 +28,7 @@ def staged_records(spark: SparkSession, root: str) -> DataFrame:
     spread of the scan, in parallel.
     """
     decoded = decoded_records(spark, root)
-    path = scratch_path(spark, "decoded-records")
-    decoded.write.partitionBy("entity").parquet(path)
-    return spark.read.parquet(path)
+    return written(decoded, scratch_path(spark, "decoded-records"), "entity")
 
 
 def staged_events(spark: SparkSession, root: str) -> DataFrame:
@@ -47,8 +45,7 @@ def detail_load(spark: SparkSession, root: str) -> D.DetailLoad:
     folder = scratch_path(spark, "parents")
 
     def keep(table: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{table}")
-        return spark.read.parquet(f"{folder}/{table}")
+        return written(df, f"{folder}/{table}")
 
     return D.DetailLoad(staged_events(spark, root), keep_parent=keep)
 
@@ -144,20 +141,15 @@ def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFram
 
     Keys already stored under ``target`` are kept, so a load may stop anywhere and
     be run again: what is stored stays, what is missing is added. Rejects and report
-    follow from the stored tables. Rejected events are appended to ``_rejected`` with
-    their entity and reason; the per-entity report is written to ``_report``.
+    follow from the stored tables, and each load replaces them: ``_rejected`` holds the
+    events that are rejected by now, with entity and reason, ``_report`` the counts per
+    entity. An event whose parent came with a later load is no longer among them, so
+    ``events`` must hold those of earlier loads too.
     """
     target = target.rstrip("/")
     load = D.DetailLoad(events, read_detail(spark, target))
     write_detail(spark, load, target)
-    rejects = load.rejected()
-    seen = read_stored(spark, f"{target}/_rejected")
-    if seen is not None:
-        position = ["entity", *D.POSITION_COLS]
-        # Events from objects have no stream partition; nulls must match too.
-        same = [rejects[c].eqNullSafe(seen[c]) for c in position]
-        rejects = rejects.join(seen, same, "left_anti")
-    rejects.write.mode("append").parquet(f"{target}/_rejected")
+    load.rejected().write.mode("overwrite").parquet(f"{target}/_rejected")
     D.load_summary(D.load_report(load)).write.mode("overwrite").parquet(f"{target}/_report")
     return spark.read.parquet(f"{target}/_report")
 
@@ -230,8 +222,7 @@ def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFra
     objects = read_table(spark, root, "landing_objects").select(*listed)
     objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
     events = stream.unionByName(element_records(spread(objects), *keep)).filter(F.col("entity").isNotNull())
-    events.drop("reason").write.partitionBy("entity").parquet(path)
-    return spark.read.parquet(path)
+    return written(events.drop("reason"), path, "entity")
 
 
 @job

@@ -11,7 +11,7 @@ from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from agora.operators import graph as G
 from agora.plans.backfill import MARTS, backfill
 from agora.plans.detail import load_detail, read_detail, stream_order
-from agora.session import discard, job, read_stored, scratch_path
+from agora.session import discard, job, read_stored, scratch_path, written
 from agora.sources import objects as O
 from agora.sources.stream import decode_records
 from agora.specs import SPECS
@@ -97,8 +97,7 @@ def refresh(spark, records, store, target, prefix="", first=DEFAULT_FIRST_DAY, l
     land_objects(spark, O.read_store(spark, store, prefix), raw)
 
     decoded = scratch_path(spark, "decoded-records")
-    _raw_events(spark, raw).write.partitionBy("entity").parquet(decoded)
-    load_detail(spark, spark.read.parquet(decoded), f"{target}/dds")
+    load_detail(spark, written(_raw_events(spark, raw), decoded, "entity"), f"{target}/dds")
     discard(spark, decoded)
 
     tables = read_detail(spark, f"{target}/dds")

@@ -97,6 +97,16 @@ def read_stored(spark: SparkSession, path: str, schema=None):
         raise
 
 
+def written(df, path: str, *partitions: str):
+    """Write ``df`` as a new Parquet table and return it as stored.
+
+    It is read by the schema of ``df``: a partitioned table without rows has no
+    file that could name its columns.
+    """
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/agora-{name}-{uuid.uuid4().hex[:12]}"

@@ -149,7 +149,7 @@ class IncrementalDetail:
 
     def activity_counts(self) -> DataFrame:
         last = self._last_commit()
-        counts = self._read("counts")
+        counts = read_stored(self.spark, self.path("counts"), "entity string, dt date, events long, batch_id long")
         return counts.filter(F.col("batch_id") == last).select("entity", "dt", F.col("events").cast("bigint"))
 
     def orphan_retries(self, entity: str = "comment") -> DataFrame:

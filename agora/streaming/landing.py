@@ -20,6 +20,7 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+RAW_SCHEMA = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, event_json string, loaded_at timestamp, entity string, batch_id long"
 RAW_COLUMNS = ("entity", "topic", "kafka_partition", "kafka_offset", "kafka_ts", "event_json", "loaded_at")
 
 
@@ -106,4 +107,4 @@ def start_landing(records: DataFrame, raw_path: str, quarantine_path: str, check
 
 
 def read_raw(spark: SparkSession, raw_path: str) -> DataFrame:
-    return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
+    return spark.read.schema(RAW_SCHEMA).parquet(raw_path).select(*RAW_COLUMNS)
