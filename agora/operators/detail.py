@@ -29,6 +29,20 @@ from agora.specs import ALL_FIELDS, BY_TABLE, BY_TYPE, PARENT_KEY, SPECS, Entity
 POSITION_COLS = ("topic", "kafka_partition", "kafka_offset")
 
 
+# Tables that micro-batches look keys up in are partitioned by a hash of the first key column.
+BUCKET = "bucket"
+BUCKETS = 16
+
+
+def bucket_of(key: Column) -> Column:
+    """The partition in which a stored table holds rows with this (first) key."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+
+
+def _with_bucket(df: DataFrame, *columns: str) -> list[str]:
+    return [*columns, BUCKET] if BUCKET in df.columns else list(columns)
+
+
 def first_error_of(spec: EntitySpec) -> Column:
     """First model field, in model order, whose typed value is NULL."""
     return F.coalesce(*[F.when(F.col(f).isNull(), F.lit(f)) for f in spec.fields])
@@ -106,12 +120,16 @@ class DetailLoad:
 
         With a bounded input (one micro-batch, capped by its trigger) the
         history is cut down to those rows first; Spark broadcasts the values if
-        they measure small and shuffles otherwise. Without one the stored table
-        is used as it is.
+        they measure small and shuffles otherwise. Where the table is partitioned
+        by key hash, broadcast values also prune it to their partitions. Without a
+        bounded input the stored table is used as it is.
         """
         if not self.bounded_input:
             return stored
-        return stored.join(values.select(*cols).distinct(), cols, "left_semi")
+        wanted = values.select(*cols)
+        if BUCKET in stored.columns:
+            wanted = wanted.withColumn(BUCKET, bucket_of(F.col(cols[0])))
+        return stored.join(wanted.distinct(), wanted.columns, "left_semi").drop(BUCKET)
 
     def use_table(self, table: str, df: DataFrame) -> None:
         """Replace a table by ``df`` (e.g. the same table as written), for every later step."""
@@ -123,6 +141,10 @@ class DetailLoad:
             self._memo[key] = build()
         return self._memo[key]
 
+    def use_events(self, entity: str, df: DataFrame) -> None:
+        """Load ``df`` as the events of one entity instead of those given at the start."""
+        self._memo[("parsed", entity)] = parse_entity(df, BY_TYPE[entity])
+
     def parsed(self, entity: str) -> DataFrame:
         spec = BY_TYPE[entity]
         return self._cached("parsed", entity, lambda: parse_entity(self.typed, spec))
@@ -132,7 +154,8 @@ class DetailLoad:
         if self.keep_parent is not None and table not in self._kept:
             self._kept.add(table)
             self.use_table(table, self.keep_parent(table, self.table(table)))
-        return self.table(table).select(PARENT_KEY[table])
+        stored = self.table(table)
+        return stored.select(_with_bucket(stored, PARENT_KEY[table]))
 
     def checked(self, entity: str) -> DataFrame:
         """Every event of the entity with ``reason`` (ok, field, domain, self, parent).
@@ -148,7 +171,7 @@ class DetailLoad:
             for i, parent in enumerate(spec.parents):
                 flag = f"_found_{i}"
                 keys = self._touching(
-                    self.parent_keys(parent.table).select(F.col(PARENT_KEY[parent.table]).alias(parent.column)),
+                    self.parent_keys(parent.table).withColumnRenamed(PARENT_KEY[parent.table], parent.column),
                     df.filter(F.col(parent.column).isNotNull()),
                     [parent.column],
                 ).select(parent.column, F.lit(True).alias(flag))
@@ -196,7 +219,8 @@ class DetailLoad:
         def build() -> DataFrame:
             won = self.winners(spec.type)
             if table in self.existing:
-                stored = self._touching(self.existing[table].select(*spec.key), won, list(spec.key))
+                stored = self.existing[table]
+                stored = self._touching(stored.select(_with_bucket(stored, *spec.key)), won, list(spec.key))
                 won = won.join(stored, list(spec.key), "left_anti")
             return won
 
@@ -207,27 +231,25 @@ class DetailLoad:
         loading the same events again adds nothing."""
         return self.added_events(table).select(*BY_TABLE[table].fields)
 
-    def waiting(self) -> DataFrame:
+    def waiting(self, entity: str) -> DataFrame:
         """Events valid in form whose only fault is a missing parent and whose key is still free.
 
-        They may be accepted by a later load once the parent arrives.
+        They may be accepted by a later load once the parent arrives, which
+        ``missing_table`` and ``missing_id`` name.
         """
-        parts = []
-        for spec in SPECS:
-            if not spec.parents:
-                continue
-            orphans = self.checked(spec.type).filter(F.col("reason") == "parent")
-            taken = self._touching(self.table(spec.table).select(*spec.key), orphans, list(spec.key))
-            kept = orphans.join(taken, list(spec.key), "left_anti")
-            parts.append(
-                kept.select(
-                    *[
-                        F.col(f.name) if f.name in kept.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                        for f in self.typed.schema.fields
-                    ]
-                )
-            )
-        return reduce(DataFrame.unionByName, parts)
+        spec = BY_TYPE[entity]
+        orphans = self.checked(entity).filter(F.col("reason") == "parent")
+        stored = self.table(spec.table)
+        taken = self._touching(stored.select(_with_bucket(stored, *spec.key)), orphans, list(spec.key))
+        kept = orphans.join(taken, list(spec.key), "left_anti")
+        return kept.select(
+            *[
+                F.col(f.name) if f.name in kept.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.typed.schema.fields
+            ],
+            "missing_table",
+            "missing_id",
+        )
 
     def table(self, table: str) -> DataFrame:
         """The detail table after this load, columns in model order."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from agora.operators.batches import orphan_retries
 from agora.plans.detail import staged_events
-from agora.session import job, scratch_path
+from agora.session import job, scratch_path, written
 from agora.sources.stream import POSITION, read_records
 from agora.streaming.incremental import IncrementalDetail
 from agora.streaming.landing import read_raw, record_stream, start_landing
@@ -73,5 +73,4 @@ def retry_orphans(spark, root, work=None):
     it was accepted, and read back from there.
     """
     waiting = f"{work or scratch_path(spark, 'waiting')}/comments"
-    orphan_retries(staged_events(spark, root), "comment").write.mode("overwrite").partitionBy("arrival_dt").parquet(waiting)
-    return spark.read.parquet(waiting).select("comment_id", *POSITION, "arrival_dt", "accepted_dt")
+    return written(orphan_retries(staged_events(spark, root), "comment"), waiting, "arrival_dt").select("comment_id", *POSITION, "arrival_dt", "accepted_dt")

@@ -1,15 +1,20 @@
 """Keeping the detail tables current from the stream, micro-batch by micro-batch.
 
-Each batch is validated against the tables as committed by earlier batches,
-together with the orphans still waiting from the previous batch. Accepted
-rows are appended (a key taken once is never replaced), orphans whose parent
-is still missing wait for a later batch, and running per-day activity counts
-are advanced. Layout under ``root``::
-
-    tables/<table>/batch_id=N   rows accepted in batch N, with the winning position
-    pending/batch_id=N          events still waiting after batch N
-    counts/batch_id=N           running (entity, dt, events) after batch N
-    commits/batch_id=N          one row once batch N is complete
+Each batch is validated against the tables as committed by earlier batches.
+Accepted rows are appended (a key taken once is never replaced), and running
+per-day activity counts are advanced. An event whose parent is missing waits under
+that parent's key. A parent that is accepted wakes the events that wait for it, and
+no others are looked at; one that misses a second parent then waits for that. As a key
+is accepted once, an event wakes once for each parent, and its old entry can stay.
+Layout under ``root``::
+
+    tables/<table>/bucket=B/batch_id=N   rows accepted in batch N, with the winning position
+    waiting/bucket=B/batch_id=N          events that began to wait for a parent in batch N
+    counts/batch_id=N                    running (entity, dt, events) after batch N
+    commits/batch_id=N                   one row once batch N is complete
+
+``bucket`` is a hash of the key that rows are looked up by, so a batch with few keys
+reads few partitions of the history.
 
 A batch reads only batches below its own id, so an interrupted batch replays
 with identical inputs and overwrites its own partitions.
@@ -17,6 +22,7 @@ with identical inputs and overwrites its own partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from agora.operators.detail import DetailLoad
+from agora.operators.detail import BUCKET, DetailLoad, bucket_of
 from agora.session import read_stored
 from agora.sources.stream import POSITION, decode_records
-from agora.specs import BY_TABLE, SPECS
+from agora.specs import BY_TABLE, PARENT_KEY, SPECS, EntitySpec
 
 ACTIVITY_TABLES = {"posts": "post", "comments": "comment", "reactions": "reaction"}
 
 
 class IncrementalDetail:
-    def __init__(self, spark: SparkSession, root: str):
+    """The detail tables under ``root``, or those of ``tables`` only, which must include their parents."""
+
+    def __init__(self, spark: SparkSession, root: str, tables: Sequence[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.specs = [s for s in SPECS if tables is None or s.table in tables]
 
     def path(self, *parts: str) -> str:
         return "/".join((self.root,) + parts)
@@ -43,7 +52,7 @@ class IncrementalDetail:
     def _read(self, *parts: str) -> DataFrame | None:
         return read_stored(self.spark, self.path(*parts))
 
-    def stored(self, table: str) -> DataFrame | None:
+    def stored(self, table: str) -> DataFrame:
         """Rows kept for ``table`` by every batch written so far, with provenance columns."""
         spec = BY_TABLE[table]
         extra = [
@@ -51,15 +60,18 @@ class IncrementalDetail:
             T.StructField("kafka_partition", T.IntegerType()),
             T.StructField("kafka_offset", T.LongType()),
             T.StructField("kafka_ts", T.TimestampType()),
+            T.StructField(BUCKET, T.IntegerType()),
             T.StructField("batch_id", T.LongType()),
         ]
-        return read_stored(self.spark, self.path("tables", table), T.StructType(spec.schema.fields + extra))
+        schema = T.StructType(spec.schema.fields + extra)
+        rows = read_stored(self.spark, self.path("tables", table), schema)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
 
-    def _write(self, df: DataFrame, *parts: str) -> None:
+    def _write(self, df: DataFrame, *parts: str, by: tuple[str, ...] = ("batch_id",)) -> None:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(*by)
             .parquet(self.path(*parts))
         )
 
@@ -69,56 +81,76 @@ class IncrementalDetail:
             return None
         return commits.filter(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
 
-    def _before(self, df: DataFrame | None, batch_id: int) -> DataFrame | None:
-        return None if df is None else df.filter(F.col("batch_id") < batch_id)
+    def woken(self, spec: EntitySpec, batch_id: int) -> DataFrame | None:
+        """Events of earlier batches that waited for a row which this batch has added."""
+        waiting = self._read("waiting")
+        if waiting is None or not spec.parents:
+            return None
+        arrived = [
+            self.stored(table)
+            .filter(F.col("batch_id") == batch_id)
+            .select(F.lit(table).alias("missing_table"), F.col(PARENT_KEY[table]).alias("missing_id"), BUCKET)
+            for table in dict.fromkeys(p.table for p in spec.parents)
+        ]
+        waiting = waiting.filter((F.col("entity") == spec.type) & (F.col("batch_id") < batch_id))
+        return waiting.join(reduce(DataFrame.unionByName, arrived), ["missing_table", "missing_id", BUCKET], "left_semi")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of stream records."""
         previous = self.committed_before(batch_id)
         events = (
             decode_records(batch)
-            .filter(F.col("entity").isNotNull())
+            .filter(F.col("entity").isin([s.type for s in self.specs]))
             .drop("reason")
             .withColumn("arrival_batch", F.lit(batch_id))
+            .persist()
         )
-        pending = self._read("pending")
-        if pending is not None and previous is not None:
-            waiting = pending.filter(F.col("batch_id") == previous).drop("batch_id")
-            events = events.unionByName(waiting)
-        events = events.persist()
-        existing = {}
-        for spec in SPECS:
-            stored = self._before(self.stored(spec.table), batch_id)
-            if stored is not None:
-                existing[spec.table] = stored.select(*spec.fields)
+        # Once counted, the batch has a known size, and Spark can tell whether to broadcast its keys.
+        found = {r["entity"] for r in events.groupBy("entity").count().collect()}
+        held, waiting = [events], []
+        existing = {s.table: self.stored(s.table).filter(F.col("batch_id") < batch_id) for s in self.specs}
         load = DetailLoad(events, existing, bounded_input=True)
-        for spec in SPECS:
-            added = load.added_events(spec.table).select(
-                *spec.fields, *POSITION, "kafka_ts", F.lit(batch_id).cast("bigint").alias("batch_id")
-            )
-            self._write(added, "tables", spec.table)
-            now = self.stored(spec.table).filter(F.col("batch_id") <= batch_id).select(*spec.fields)
-            load.use_table(spec.table, now)
-        self._write(load.waiting().withColumn("batch_id", F.lit(batch_id)), "pending")
-        self._advance_counts(load, previous, batch_id)
+        for spec in self.specs:
+            woken = self.woken(spec, batch_id)
+            own = events.filter(F.col("entity") == spec.type)
+            if woken is not None:
+                woken = woken.select(events.columns).persist()
+                held.append(woken)
+                if not woken.isEmpty():
+                    own, found = own.unionByName(woken), found | {spec.type}
+            if spec.type in found:
+                load.use_events(spec.type, own)
+                added = load.added_events(spec.table).select(
+                    *spec.fields, *POSITION, "kafka_ts", bucket_of(F.col(spec.key[0])).alias(BUCKET), F.lit(batch_id).cast("bigint").alias("batch_id")
+                )
+                self._write(added, "tables", spec.table, by=(BUCKET, "batch_id"))
+            load.use_table(spec.table, self.stored(spec.table).filter(F.col("batch_id") <= batch_id))
+            if spec.parents and spec.type in found:
+                waiting.append(load.waiting(spec.type))
+        if waiting:
+            rows = reduce(DataFrame.unionByName, waiting).withColumn(BUCKET, bucket_of(F.col("missing_id")))
+            self._write(rows.withColumn("batch_id", F.lit(batch_id)), "waiting", by=(BUCKET, "batch_id"))
+        if set(ACTIVITY_TABLES) <= set(existing):
+            self._advance_counts(previous, batch_id)
         marker = batch.agg(
             F.min(F.to_date("kafka_ts")).alias("first_day"),
             F.max(F.to_date("kafka_ts")).alias("last_day"),
             F.count(F.lit(1)).alias("records"),
         ).withColumn("batch_id", F.lit(batch_id))
         self._write(marker, "commits")
-        events.unpersist()
+        for df in held:
+            df.unpersist()
 
-    def _advance_counts(self, load: DetailLoad, previous: int | None, batch_id: int) -> None:
+    def _advance_counts(self, previous: int | None, batch_id: int) -> None:
         """Running accepted posts, comments and reactions per creation day.
 
         A late event adds to the day it was created on, however late; nothing
         is dropped by a watermark. The state is one row per entity and day.
         """
         deltas = [
-            load.added(table).select(
-                F.lit(entity).alias("entity"), F.to_date("created_at").alias("dt")
-            )
+            self.stored(table)
+            .filter(F.col("batch_id") == batch_id)
+            .select(F.lit(entity).alias("entity"), F.to_date("created_at").alias("dt"))
             for table, entity in ACTIVITY_TABLES.items()
         ]
         delta = reduce(DataFrame.unionAll, deltas).groupBy("entity", "dt").agg(F.count(F.lit(1)).alias("events"))
@@ -159,15 +191,15 @@ class IncrementalDetail:
         one batch per day they are the UTC days of arrival and acceptance.
         """
         spec = next(s for s in SPECS if s.type == entity)
-        commits = self._read("commits").select("batch_id", F.col("first_day").alias("day"))
-        pending = self._read("pending")
-        if pending is None:  # no batch has had to hold anything back
+        waiting = self._read("waiting")
+        if waiting is None:  # no batch has had to hold anything back
             return self.spark.createDataFrame(
                 [], f"{spec.key[0]} string, topic string, kafka_partition int, kafka_offset bigint, "
                 "arrival_dt date, accepted_dt date"
             )
+        commits = self._read("commits").select("batch_id", F.col("first_day").alias("day"))
         waited = (
-            pending.filter((F.col("entity") == entity) & (F.col("batch_id") == F.col("arrival_batch")))
+            waiting.filter((F.col("entity") == entity) & (F.col("batch_id") == F.col("arrival_batch")))
             .select(spec.key[0], *POSITION, "arrival_batch")
             .distinct()
         )
