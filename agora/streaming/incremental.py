@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from agora.operators.detail import BUCKET, DetailLoad, bucket_of
-from agora.session import read_stored
+from agora.session import discard, read_stored, scratch_path, written
 from agora.sources.stream import POSITION, decode_records
 from agora.specs import BY_TABLE, PARENT_KEY, SPECS, EntitySpec
 
@@ -98,16 +98,12 @@ class IncrementalDetail:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch of stream records."""
         previous = self.committed_before(batch_id)
-        events = (
-            decode_records(batch)
-            .filter(F.col("entity").isin([s.type for s in self.specs]))
-            .drop("reason")
-            .withColumn("arrival_batch", F.lit(batch_id))
-            .persist()
-        )
-        # Once counted, the batch has a known size, and Spark can tell whether to broadcast its keys.
-        found = {r["entity"] for r in events.groupBy("entity").count().collect()}
-        held, waiting = [events], []
+        # Stored, the batch is decoded once, has a known size, and keeps the plans below short.
+        folder = scratch_path(self.spark, "batch")
+        decoded = decode_records(batch).drop("reason").withColumn("arrival_batch", F.lit(batch_id))
+        events = written(decoded, folder, "entity").filter(F.col("entity").isin([s.type for s in self.specs]))
+        found = {r["entity"] for r in events.select("entity").distinct().collect()}
+        held, waiting = [], []
         existing = {s.table: self.stored(s.table).filter(F.col("batch_id") < batch_id) for s in self.specs}
         load = DetailLoad(events, existing, bounded_input=True)
         for spec in self.specs:
@@ -120,6 +116,7 @@ class IncrementalDetail:
                     own, found = own.unionByName(woken), found | {spec.type}
             if spec.type in found:
                 load.use_events(spec.type, own)
+                held.append(load.checked(spec.type).persist())  # for the winners and for those that wait
                 added = load.added_events(spec.table).select(
                     *spec.fields, *POSITION, "kafka_ts", bucket_of(F.col(spec.key[0])).alias(BUCKET), F.lit(batch_id).cast("bigint").alias("batch_id")
                 )
@@ -140,6 +137,7 @@ class IncrementalDetail:
         self._write(marker, "commits")
         for df in held:
             df.unpersist()
+        discard(self.spark, folder)
 
     def _advance_counts(self, previous: int | None, batch_id: int) -> None:
         """Running accepted posts, comments and reactions per creation day.
