@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,48 @@ def retention(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def activation(tables: dict[str, DataFrame], days: int = 7) -> DataFrame:
+    """Per week of registration, how many new users take which first steps within ``days`` times 24 hours.
+
+    A friendship counts for both sides. Steps from before the registration, or later
+    ones, don't count. The join with the users is free to split a hot user's steps; what
+    is left of them is combined before the next shuffle.
+    """
+    friends = tables["friends"]
+    made = {
+        "posted": [tables["posts"].select("user_id", F.col("created_at").alias("at"))],
+        "responded": [tables[t].select("user_id", F.col("created_at").alias("at")) for t in ("comments", "reactions")],
+        "befriended": [friends.select(F.col(side).alias("user_id"), F.col("created_at").alias("at")) for side in ("user_id", "friend_id")],
+        "joined": [tables["group_members"].select("user_id", F.col("joined_at").alias("at"))],
+    }
+    steps = reduce(DataFrame.unionByName, [df.withColumn("step", F.lit(step)) for step, parts in made.items() for df in parts])
+    users = tables["users"].select("user_id", "created_at")
+    early = (F.col("at") >= F.col("created_at")) & (F.col("at") < F.col("created_at") + F.make_dt_interval(hours=F.lit(24 * days)))
+    taken = [F.max(F.col("step") == step).alias(step) for step in made]
+    taken = steps.join(users, "user_id").filter(early).groupBy("user_id").agg(*taken)
+    week = F.to_date(F.date_trunc("week", "created_at")).alias("cohort_week")
+    everyone = users.select("user_id", week).join(taken, "user_id", "left")
+    counts = [F.count_if(F.col(step)).alias(step) for step in made]
+    return everyone.groupBy("cohort_week").agg(F.count("*").alias("users"), *counts, F.count("posted").alias("activated"))
+
+
+def recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` users who share most friends with them without being one.
+
+    ``pairs`` holds each friendship once, ``user_a`` before ``user_b``. Two friends of
+    one user are counted as one pair and mirrored at the end. Someone with many
+    friends gives a row for every two of these; rows are summed before they are shuffled.
+    """
+    ends = pairs.select(F.col("user_a").alias("via"), F.col("user_b").alias("user_a")).unionByName(pairs.select(F.col("user_b").alias("via"), "user_a"))
+    others = ends.withColumnRenamed("user_a", "user_b")
+    shared = ends.join(others, "via").filter(F.col("user_a") < F.col("user_b")).groupBy("user_a", "user_b").agg(F.count("*").alias("common_friends"))
+    shared = shared.join(pairs, ["user_a", "user_b"], "left_anti")
+    both = F.explode(F.array(F.struct(F.col("user_a").alias("u"), F.col("user_b").alias("c")), F.struct(F.col("user_b").alias("u"), F.col("user_a").alias("c"))))
+    rows = shared.select("common_friends", both.alias("e")).select(F.col("e.u").alias("user_id"), F.col("e.c").alias("candidate_id"), "common_friends")
+    order = Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "candidate_id")
+    return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def responses(tables: dict[str, DataFrame]) -> DataFrame:
     """``(src, dst, links)``: how often ``src`` commented on or reacted to something by ``dst``, themselves left out."""
     posts = tables["posts"].select(F.lit("post").alias("target_type"), F.col("post_id").alias("target_id"), F.col("user_id").alias("dst"))

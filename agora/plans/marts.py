@@ -159,3 +159,15 @@ def user_influence(spark, root):
     """Every user's influence: responses count more from users who draw responses themselves."""
     tables = _tables(spark, root)
     return E.influence(spark, tables["users"], E.responses(tables))
+
+
+@job
+def user_activation(spark, root, days=7):
+    """Per registration week, how many new users post, respond, make friends or join a community in their first ``days`` days."""
+    return E.activation(_tables(spark, root), days)
+
+
+@job
+def friend_recommendations(spark, root, k=10):
+    """People you may know: for each user, the ``k`` who share most friends with them and aren't friends yet."""
+    return E.recommendations(_pairs(spark, root), k)

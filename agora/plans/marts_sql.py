@@ -152,3 +152,40 @@ SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS week_num
 FROM weeks w JOIN cohorts c ON c.user_id = w.user_id JOIN sizes s ON s.cohort_week = c.cohort_week
 GROUP BY 1, 2, 3"""
 )
+
+USER_ACTIVATION_SQL = _with(
+    """, steps AS (
+  SELECT user_id, created_at AS at, 'posted' AS step FROM dds_posts
+  UNION ALL SELECT user_id, created_at, 'responded' FROM dds_comments
+  UNION ALL SELECT user_id, created_at, 'responded' FROM dds_reactions
+  UNION ALL SELECT user_id, created_at, 'befriended' FROM dds_friends
+  UNION ALL SELECT friend_id, created_at, 'befriended' FROM dds_friends
+  UNION ALL SELECT user_id, joined_at, 'joined' FROM dds_group_members
+)
+SELECT CAST(date_trunc('week', timezone('UTC', u.created_at)) AS DATE) AS cohort_week,
+       count(DISTINCT u.user_id) AS users,
+       count(DISTINCT s.user_id) FILTER (WHERE s.step = 'posted') AS posted,
+       count(DISTINCT s.user_id) FILTER (WHERE s.step = 'responded') AS responded,
+       count(DISTINCT s.user_id) FILTER (WHERE s.step = 'befriended') AS befriended,
+       count(DISTINCT s.user_id) FILTER (WHERE s.step = 'joined') AS joined,
+       count(DISTINCT s.user_id) AS activated
+FROM dds_users u LEFT JOIN steps s
+  ON s.user_id = u.user_id AND s.at >= u.created_at AND s.at < u.created_at + INTERVAL 168 HOUR
+GROUP BY 1"""
+)
+
+FRIEND_RECOMMENDATIONS_SQL = _with(
+    """, friend_of AS (
+  SELECT user_a AS u, user_b AS f FROM pairs UNION ALL SELECT user_b, user_a FROM pairs
+),
+shared AS (
+  SELECT a.u AS user_id, b.f AS candidate_id, count(*) AS common_friends
+  FROM friend_of a JOIN friend_of b ON b.u = a.f
+  WHERE a.u <> b.f AND NOT EXISTS (SELECT 1 FROM friend_of x WHERE x.u = a.u AND x.f = b.f)
+  GROUP BY 1, 2
+)
+SELECT user_id, candidate_id, common_friends,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, candidate_id) AS INTEGER) AS rank
+FROM shared
+QUALIFY rank <= 10"""
+)

@@ -21,6 +21,8 @@ EXACT = [
     "degree_by_user",
     "social_graph_stats",
     "social_user_centrality",
+    "user_activation",
+    "friend_recommendations",
 ]
 
 
