@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from agora.operators import detail as D
 from agora.operators import history as H
+from agora.operators.reconcile import lost_events
 from agora.session import job, read_stored, scratch_path, written
 from agora.specs import SPECS
 from agora.sources.objects import element_records
@@ -236,6 +237,12 @@ def objects_to_dds(spark, root, target=None):
     return H.all_rows(read_detail(spark, target))
 
 
+@job
+def reconcile_sources(spark, root):
+    """Events of bucket objects that the stream lost or contradicts, to be checked and sent again."""
+    return lost_events(all_events(spark, root, scratch_path(spark, "all-events")))
+
+
 @job
 def entity_history(spark, root, target=None):
     """Write every version of every detail row with the time it held to a new table, and return them."""
