@@ -141,9 +141,9 @@ def merge_index(runs: DataFrame) -> DataFrame:
     """All index entries in the order of URL key, time and record id, across and within partitions.
 
     Ranges are cut by the full order, so the captures of one busy URL spread over
-    several tasks.
+    several tasks. Further columns of ``runs``, such as those of :func:`with_revisits`,
+    are carried along.
     """
-    names = _schema.names
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -159,12 +159,13 @@ def merge_index(runs: DataFrame) -> DataFrame:
         merged = [cuts[r] + i for r, i in merge_runs(shares)]
         yield from table.take(pa.array(merged, pa.int64())).combine_chunks().to_batches(10_000)
 
-    return runs.select(*names).repartitionByRange("url_key", "captured_at", "record_id").mapInArrow(merge, INDEX)
+    return runs.repartitionByRange("url_key", "captured_at", "record_id").mapInArrow(merge, runs.schema)
 
 
 def with_revisits(index: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Mark which captures repeat an earlier payload.
 
+    Works on merged and unmerged entries, but the merge must come last to keep its order.
     Adds ``record_type`` and ``refers_to``. Of the entries with one payload of at
     least ``least_bytes`` the smallest record id is the response and the others
     revisit it; shorter payloads are always responses. Repeated record ids count as

@@ -90,7 +90,7 @@ def capture_history(spark: SparkSession, root: str) -> DataFrame:
     captures = pages.select(F.col("page_id").alias("record_id"), "url", F.lit(CAPTURED_AT).alias("captured_at"), F.col("html").alias("payload"))
     folder = scratch_path(spark, "archives")
     write_archives(captures, folder)
-    index = with_revisits(merge_index(capture_runs(spark, folder)))
+    index = merge_index(with_revisits(capture_runs(spark, folder)))
     return index.select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
 
 

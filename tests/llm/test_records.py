@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.llm import archives, vectors
+from agora.llm import archives, queries, vectors
 from agora.llm.components import connected_components
 from agora.session import scratch_path
 from tests.llm import brute
@@ -97,3 +97,15 @@ def test_components_of_chains_and_stars(spark):
     real = [(a, b) for a, b in links if a is not None and a != b]
     want = brute.components({x for link in real for x in link}, real)
     assert got == {i: c for i, c in want.items() if i != c}
+
+
+def test_capture_history_is_in_global_order(spark, table, tmp_path):
+    pages = table("pages")
+    pages.union(pages.where("page_id % 5 = 0").selectExpr("page_id + 100000", "url", "html")).write.parquet(f"{tmp_path}/pages.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = queries.capture_history(spark, str(tmp_path)).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    keys = [(r["url_key"], r["page_id"]) for r in rows]
+    assert keys == sorted(keys)
+    assert {r["record_type"] for r in rows} == {"response", "revisit"}
