@@ -13,6 +13,7 @@ from agora.operators import detail as D
 from agora.operators import tables
 from agora.plans import detail, graph, ingest, maintenance, marts, publish, streams
 from agora.sources.objects import payload_elements, read_bucket
+from agora.sources.stream import stream_events
 from agora.specs import SPECS
 
 
@@ -54,6 +55,19 @@ def test_interrupted_detail_load_is_finished_by_the_next(spark, sf0001, tmp_path
         assert same(spark.read.parquet(f"{target}/{name}"), spark.read.parquet(f"{tmp_path}/whole/{name}")), name
 
 
+def test_events_accepted_later_leave_the_quarantine(spark, tmp_path):
+    at = "2024-03-05 10:11:12"
+    post = json.dumps({"type": "post", "post_id": "p1", "user_id": "u1", "text": "made up", "created_at": at})
+    user = json.dumps({"type": "user", "user_id": "u1", "name": "made up", "created_at": at})
+    rows = [("posts", 0, 0, post), ("users", 0, 0, user), ("posts", 0, 1, '{"type": "post"}')]
+    records = spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, value string").withColumn("kafka_ts", F.lit(at).cast("timestamp"))
+    target, held = str(tmp_path), []
+    for part in (records.where("topic = 'posts'"), records):
+        detail.load_detail(spark, stream_events(part), target)
+        held.append(sorted((r.kafka_offset, r.reason) for r in spark.read.parquet(f"{target}/_rejected").collect()))
+    assert held == [[(0, "parent"), (1, "field")], [(1, "field")]]
+
+
 def test_object_load_repeats_nothing(spark, sf0001, tmp_path, monkeypatch):
     once = ingest.objects_to_raw(spark, sf0001).drop("loaded_at")
     work, entries = str(tmp_path), ingest.O.new_entries
