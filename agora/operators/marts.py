@@ -28,7 +28,7 @@ def _d(value) -> Column:
     return F.lit(as_date(value))
 
 
-def _in_days(ts: Column, first, last) -> Column:
+def in_days(ts: Column, first, last) -> Column:
     """``ts`` within ``[first 00:00, last+1 00:00)`` UTC, as a pushable range filter."""
     return (ts >= _midnight(first)) & (ts < _midnight(as_date(last) + dt.timedelta(days=1)))
 
@@ -47,7 +47,7 @@ def activity(tables: dict[str, DataFrame]) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _fill_days(days: DataFrame, per_day: DataFrame, zeros: dict) -> DataFrame:
+def fill_days(days: DataFrame, per_day: DataFrame, zeros: dict) -> DataFrame:
     """Left join per-day results onto the report days and fill the gaps.
 
     ``per_day`` has at most one row per report day, so its broadcast is bounded.
@@ -72,7 +72,7 @@ def daily_counts(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY,
             F.sum("reactions").cast("bigint").alias("reactions"),
         )
     )
-    return _fill_days(report_days(spark, first, last), per_day, {"posts": 0, "comments": 0, "reactions": 0})
+    return fill_days(report_days(spark, first, last), per_day, {"posts": 0, "comments": 0, "reactions": 0})
 
 
 def user_daily_activity(tables) -> DataFrame:
@@ -92,7 +92,7 @@ def user_days(tables, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY) -> DataFra
     """Per-user activity counts for the days the report range reads (29 days of look-back included)."""
     first, last = as_date(first), as_date(last)
     lookback = first - dt.timedelta(days=29)
-    act = activity(tables).filter(_in_days(F.col("created_at"), lookback, last))
+    act = activity(tables).filter(in_days(F.col("created_at"), lookback, last))
     return act.groupBy(F.to_date("created_at").alias("dt"), "user_id").agg(
         F.count_if(F.col("kind") == "post").alias("posts"),
         F.count_if(F.col("kind") == "comment").alias("comments"),
@@ -131,7 +131,7 @@ def active_users(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY,
         F.count_if(gap <= 6).alias("wau"),
         F.count(F.lit(1)).alias("mau"),
     )
-    return _fill_days(report_days(spark, first, last), per_day, {"dau": 0, "wau": 0, "mau": 0})
+    return fill_days(report_days(spark, first, last), per_day, {"dau": 0, "wau": 0, "mau": 0})
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -168,14 +168,14 @@ def community_daily_stats(tables, spark, first=DEFAULT_FIRST_DAY, last=DEFAULT_L
     joins = tables["group_members"].select(
         "user_id", F.col("joined_at").alias("created_at"), F.lit("member").alias("kind")
     )
-    act = activity(tables).unionByName(joins).filter(_in_days(F.col("created_at"), first, last))
+    act = activity(tables).unionByName(joins).filter(in_days(F.col("created_at"), first, last))
     per_day = act.groupBy(F.to_date("created_at").alias("dt")).agg(
         F.count_if(F.col("kind") == "member").alias("new_members"),
         F.count_if(F.col("kind") == "post").alias("posts"),
         F.count_if(F.col("kind") == "comment").alias("comments"),
         F.count_if(F.col("kind") == "reaction").alias("reactions"),
     )
-    filled = _fill_days(
+    filled = fill_days(
         report_days(spark, first, last),
         per_day,
         {"new_members": 0, "posts": 0, "comments": 0, "reactions": 0},
@@ -201,7 +201,7 @@ def approx_active_users(
     lookback = first - dt.timedelta(days=29)
     sketches = (
         activity(tables)
-        .filter(_in_days(F.col("created_at"), lookback, last))
+        .filter(in_days(F.col("created_at"), lookback, last))
         .groupBy(F.to_date("created_at").alias("day"))
         .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
     )
@@ -219,7 +219,7 @@ def approx_active_users(
     per_day = spread.groupBy("dt").agg(
         estimate(gap == 0).alias("dau"), estimate(gap <= 6).alias("wau"), estimate(gap <= 29).alias("mau")
     )
-    return _fill_days(report_days(spark, first, last), per_day, {"dau": 0, "wau": 0, "mau": 0})
+    return fill_days(report_days(spark, first, last), per_day, {"dau": 0, "wau": 0, "mau": 0})
 
 
 # --- friendship graph -------------------------------------------------------

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from agora.functions.times import DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY, as_date
+from agora.operators import active_sets as A
 from agora.operators import engagement as E
 from agora.operators import marts as M
 from agora.operators import tables as W
@@ -98,6 +101,20 @@ def approx_active_users(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_
     return M.approx_active_users(_tables(spark, root), spark, first, last)
 
 
+@job
+def stored_active_users(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, days=None, target=None):
+    """Exact DAU, WAU and MAU from the daily user sets kept under ``target``, after storing those of ``days``.
+
+    By default these are all days that the report range reads. Once they are stored, a
+    new report day needs only its own facts: ``first=d, last=d, days=[d]``.
+    """
+    folder = f"{target or scratch_path(spark, 'marts')}/active_users"
+    if days is None:
+        days = W.day_list(as_date(first) - dt.timedelta(days=29), last)
+    A.store_days(spark, _tables(spark, root), folder, days)
+    return A.count_active(spark, folder, first, last)
+
+
 def _pairs(spark, root):
     return M.friendships_as_of(detail_load(spark, root).table("friends"))
 

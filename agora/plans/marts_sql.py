@@ -70,6 +70,7 @@ FROM act_day GROUP BY day, user_id"""
 DAU_SQL = _with("SELECT dt, dau FROM actives")
 WAU_SQL = _with("SELECT dt, wau FROM actives")
 MAU_SQL = _with("SELECT dt, mau FROM actives")
+STORED_ACTIVE_USERS_SQL = _with("SELECT dt, dau, wau, mau FROM actives")
 
 INTERACTIONS_PER_POST_SQL = _with(
     """SELECT dt, CASE WHEN posts = 0 THEN 0.0

@@ -12,6 +12,7 @@ EXACT = [
     "dau",
     "wau",
     "mau",
+    "stored_active_users",
     "interactions_per_post",
     "stickiness",
     "daily_platform_stats",
