@@ -1,8 +1,9 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Every document is taken as often in full as its source's rate says for certain;
-for the rest of the rate, documents are ranked by random odds over inclusion odds
-and taken in that order until the source's target is reached.
+Every document is taken as often in full as its source's rate says for certain. The
+rest of the target is drawn with unequal chances, by default higher for shorter
+documents, so that a few very long ones don't fill it: documents are ranked by random
+odds over inclusion odds and taken in that order until the target is reached.
 """
 
 from __future__ import annotations
@@ -21,60 +22,81 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _shared_out(rows: DataFrame, total: Column, *group: str) -> DataFrame:
+    """``rows`` with what each is ``allotted`` of its group's ``total``: by its ``weight``, but never above ``most``.
+
+    What full rows can't take is shared among the others by weight. Rows sorted by how
+    soon they fill up make that one pass of running sums.
+    """
+    names = [F.col(c).asc_nulls_last() for c in rows.columns if c not in ("most", "weight")]
+    rows = rows.withColumn("full_at", F.col("most") / F.col("weight"))
+    order, everything = Window.partitionBy(*group).orderBy("full_at", *names), Window.partitionBy(*group)
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
+    rows = rows.withColumn("level", (total - F.coalesce(F.sum("most").over(before), F.lit(0.0))) / F.sum("weight").over(after))
+    # The first row that the level doesn't fill sets the level for itself and all later ones.
+    level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
+    allotted = F.least("most", F.coalesce(level * F.col("weight"), F.col("most")))
+    return rows.withColumn("allotted", allotted).drop("full_at", "level", "most", "weight")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
     """Per source: its size, and its target share of ``share`` times all sizes.
 
     Sources take the weights in turn, in code point order with null last. No target
-    exceeds ``MOST_COPIES`` times the source's size; what a full source can't take is
-    shared among the others by weight. Sources sorted by how soon they fill up make
-    that one pass of running sums over one row per source.
+    exceeds ``MOST_COPIES`` times the source's size.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    place = F.row_number().over(by_name) - 1
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (place % len(weights) + 1).cast("int"))
-    most = (MOST_COPIES * F.col("source_size")).cast("double")
-    ranked = totals.withColumn("weight", weight).withColumn("most", most).withColumn("full_at", most / F.col("weight"))
-    order = Window.orderBy("full_at", F.col("source").asc_nulls_last())
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
-    full_before = F.coalesce(F.sum("most").over(before), F.lit(0.0))
-    level = (share * F.sum("source_size").over(everything) - full_before) / F.sum("weight").over(after)
-    ranked = ranked.withColumn("level", level)
-    # The first source that the level doesn't fill sets the level for itself and all later ones.
-    settled_level = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything)["level"]
-    target = F.least("most", F.coalesce(settled_level * F.col("weight"), F.col("most")))
-    return ranked.select("source", "source_size", target.alias("target"))
+    totals = totals.withColumn("weight", weight).withColumn("most", (MOST_COPIES * F.col("source_size")).cast("double"))
+    wanted = share * F.sum("source_size").over(Window.partitionBy())
+    return _shared_out(totals.withColumn("wanted", wanted), F.col("wanted")).select("source", "source_size", F.col("allotted").alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, seed: int = 1) -> DataFrame:
+def draw_chances(sizes: DataFrame, targets: DataFrame, favour: float) -> DataFrame:
+    """Per source and size band: the certain whole ``copies`` of each document, and the ``chance`` of one more.
+
+    ``rest`` is what the source's target leaves to draw. Chances fall with the size to
+    the power of ``favour``, are 1 at most, and make the expected draw equal to ``rest``.
+    """
+    copies = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("long")
+    plans = targets.withColumn("copies", copies).withColumn("rest", F.round("target").cast("long") - F.col("copies") * F.col("source_size"))
+    plans = plans.withColumnRenamed("source", "of")
+    bands = sizes.join(plans, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    words = F.greatest("size", F.lit(1)).cast("double")
+    bands = bands.withColumn("most", F.col("size").cast("double")).withColumn("weight", words * F.pow(F.lit(2.0), -favour * F.col("band")))
+    chance = F.least(F.lit(1.0), F.col("allotted") / words)
+    return _shared_out(bands, F.col("rest"), "source").withColumn("chance", chance).drop("size", "allotted")
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, favour: float = 0.25, seed: int = 1
+) -> DataFrame:
     """``(doc_id, source, size, source_size, target, taken)``: the words the mix takes from each document.
 
     ``taken`` counts repeats and never exceeds ``MOST_COPIES * size``; per source it
     adds up to the target, rounded. To meet it, the last document drawn from a source
-    is taken in part. Draws depend on ``doc_id`` and ``seed`` alone, so reruns agree.
-    Empty and null texts have size 0 and nothing is taken. Rows that repeat an id are
-    drawn together. A source's ranking is cut by a histogram first, so that only the
-    documents of the one bin where its target is reached are put in order.
+    is taken in part. With ``favour`` 0 all documents of a source have equal chances
+    to be drawn; the larger it is, the more shorter ones are preferred. Draws depend on
+    ``doc_id``, ``size`` and ``seed`` alone, so reruns agree. Empty and null texts have
+    size 0 and nothing is taken. Repeated rows are drawn together. A source's ranking is
+    cut by a histogram first, so that only the documents of the one bin where its target
+    is reached are put in order.
     """
     # A uniform draw in (0, 1) from the upper 52 bits of a hash.
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + F.lit(0.5)) / F.lit(2.0**52)
-    sized = settled(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw")))
-    targets = settled(source_targets(sized, weights, share))
-    rate = F.col("target") / F.greatest("source_size", F.lit(1))
-    copies = F.floor(rate).cast("long")
-    plans = targets.select(
-        F.col("source").alias("of"),
-        "source_size",
-        "target",
-        copies.alias("copies"),
-        (rate - copies).alias("chance"),
-        (F.round("target").cast("long") - copies * F.col("source_size")).alias("rest"),
-    )
-    # Random odds over inclusion odds: smaller ranks are drawn first.
-    rank = (F.col("draw") / (1 - F.col("draw"))) * ((1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12)))
+    # Documents whose sizes have equally many binary digits have equal chances.
+    band = F.length(F.bin("size"))
+    sized = settled(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw")).withColumn("band", band))
+    # At most 64 bands per source.
+    sizes = settled(sized.groupBy("source", "band").agg(F.sum("size").alias("size")))
+    chances = settled(draw_chances(sizes, source_targets(sizes, weights, share), favour))
+    chances = chances.withColumnsRenamed({"source": "of", "band": "of_band"})
     same_source = F.col("source").eqNullSafe(F.col("of"))
-    ranked = sized.join(plans, same_source).drop("of").withColumn("rank", rank).withColumn("bin", F.floor(F.col("draw") * BINS))
+    ranked = sized.join(chances, same_source & (F.col("band") == F.col("of_band"))).drop("of", "of_band")
+    # Random odds over inclusion odds, r, as r / (1 + r): the same order between 0 and 1. Smaller ranks are drawn first.
+    against, for_it = F.col("draw") * (1 - F.col("chance")), (1 - F.col("draw")) * F.col("chance")
+    ranked = ranked.withColumn("rank", against / (against + for_it)).withColumn("bin", F.floor(F.col("rank") * BINS))
     # The histogram has at most BINS rows per source; its running sum finds the bin that reaches the target.
     bins = ranked.where("size > 0").groupBy("source", "rest", "bin").agg(F.sum("size").alias("words"))
     running = Window.partitionBy("source").orderBy("bin")

@@ -156,6 +156,24 @@ def test_mix_meets_targets(odd_docs, pairs):
         assert abs(taken[r["source"]] - r["target"]) <= 1
 
 
+def test_drawn_shares_follow_the_chances(spark):
+    # Made-up texts of 2, 16 and 128 words; the first source has to give up half of its words, the second can't give enough.
+    size = F.element_at(F.array(F.lit(2), F.lit(16), F.lit(128)), (F.col("id") % 3 + 1).cast("int"))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 45_000, "a").otherwise("b").alias("source"), F.repeat(F.lit("w "), size).alias("text"))
+    rows = mixing.mix_sources(docs, weights=(1, 9), share=0.8, favour=0.25)
+    drawn = {(r["source"], r["size"]): r["share"] for r in rows.groupBy("source", "size").agg(F.avg(F.col("taken") / F.col("size")).alias("share")).collect()}
+    words = 15_000 * (2 + 16 + 128)
+    # 2 to the power of -0.25 for each further binary digit of the size: 2, 5 and 8 digits.
+    odds = {2: 2**-0.5, 16: 2**-1.25, 128: 2**-2}
+    level = (0.8 * 4 / 3 - 2 / 3) * words / sum(15_000 * n * w for n, w in odds.items())
+    for n, w in odds.items():
+        assert drawn["b", n] == 2
+        assert drawn["a", n] == pytest.approx(min(1, level * w), abs=0.02)
+    even = mixing.mix_sources(docs, weights=(1, 9), share=0.8, favour=0).where("source = 'a'")
+    shares = [r["share"] for r in even.groupBy("size").agg(F.avg(F.col("taken") / F.col("size")).alias("share")).collect()]
+    assert max(shares) - min(shares) < 0.03
+
+
 def test_quality_of_labelled_texts(odd_docs, table):
     labels = table("labels")
     learned = labels.where("doc_id % 4 <> 0")
