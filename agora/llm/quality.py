@@ -1,7 +1,7 @@
 """Text quality and toxicity by co-training a text classifier and a page classifier.
 
-One classifier sees the text's character trigrams, the other what is known about
-the page: language, source, length and layout. Starting from labelled documents,
+One classifier sees the text's character trigrams and whether it holds words that
+hardly stand outside toxic texts, the other what is known about the page: language, source, length and layout. Starting from labelled documents,
 each labels all those unlabelled ones it is sure of for the other to learn from. Both
 are then calibrated on labelled documents kept aside, and together score every text.
 """
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.tables import appended
-from agora.llm.words import raw_blocks
+from agora.llm.words import ALPHANUMERIC, longs, raw_blocks, word_blocks, word_hashes
 
 TEXT_BITS = 14
-# The last place of both views' features is a constant.
-TEXT_SIZE = (1 << TEXT_BITS) + 1
+# The last place of both views' features is a constant; the one before it in texts is for toxic words.
+TEXT_SIZE = (1 << TEXT_BITS) + 2
+TOXIC_WORDS = 256
 NAME_SIZE = 32
 PAGE_SIZE = 9 + 2 * NAME_SIZE + 1
 TARGETS = ("quality", "toxic")
@@ -76,6 +77,7 @@ class Model:
     weights: list[np.ndarray]
     lines: np.ndarray  # [2, 2], slope and shift of each view
     mix: np.ndarray  # factor of each view, and shift
+    words: np.ndarray  # sorted hashes of toxic words
 
     def chances(self, x: tuple[Sparse, np.ndarray]) -> list[np.ndarray]:
         odds = [np.clip(a * (v @ w) + b, -12, 12) for v, w, (a, b) in zip(x, self.weights, self.lines, strict=True)]
@@ -86,7 +88,45 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def features(batch: pa.RecordBatch) -> tuple[Sparse, np.ndarray]:
+def toxic_words(drawn: DataFrame) -> np.ndarray:
+    """Sorted hashes of words that stand in many texts with a ``toxic_label`` of 1 and in few others.
+
+    A word counts once per text. It must stand in a fiftieth of the toxic texts, and ten
+    times as often there as elsewhere; of more than ``TOXIC_WORDS`` the most telling stay.
+    """
+    drawn = drawn.where("toxic_label IS NOT NULL").select("text", (F.col("toxic_label") > 0).cast("long").alias("toxic"))
+    toxic, texts = drawn.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = batch.column("toxic").to_numpy()
+            for block in word_blocks(batch.column("text"), ALPHANUMERIC, lower=True):
+                owner, hashes = block.owner(), word_hashes(block)
+                order = np.lexsort((hashes, owner))
+                owner, hashes = owner[order], hashes[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
+                yield pa.record_batch([longs(hashes[new]), pa.array(marks[block.first + owner[new]])], ["word", "toxic"])
+
+    counts = drawn.mapInArrow(words, "word long, toxic long").groupBy("word").agg(F.sum("toxic").alias("ones"), F.count(F.lit(1)).alias("all"))
+    odds = (F.col("ones") + 0.5) / (F.col("all") - F.col("ones") + 0.5) * ((texts - toxic + 0.5) / (toxic + 0.5))
+    telling = counts.where(F.col("ones") >= max(3, toxic / 50)).withColumn("odds", odds).where("odds >= 10")
+    best = telling.orderBy((F.col("ones") * F.log("odds")).desc(), "word").limit(TOXIC_WORDS).toArrow()
+    return np.sort(best["word"].to_numpy().view(np.uint64))
+
+
+def _words_held(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows with any of ``words``, and how many different ones each has."""
+    found = [np.zeros((0, 2), np.int64)]
+    for block in word_blocks(column, ALPHANUMERIC, lower=True) if len(words) else ():
+        hashes = word_hashes(block)
+        place = np.minimum(np.searchsorted(words, hashes), len(words) - 1)
+        held = words[place] == hashes
+        found.append(np.column_stack([block.first + block.owner()[held], place[held]]))
+    return np.unique(np.unique(np.concatenate(found), axis=0)[:, 0], return_counts=True)
+
+
+def features(batch: pa.RecordBatch, words: np.ndarray) -> tuple[Sparse, np.ndarray]:
     """Text features and page features of each row; null texts count as empty, a null name as a name."""
     row, place, value, layout = [], [], [], []
     for first, texts in raw_blocks(batch.column("text")):
@@ -108,7 +148,13 @@ def features(batch: pa.RecordBatch) -> tuple[Sparse, np.ndarray]:
     for i, column in enumerate(("lang", "source")):
         slots = [zlib.crc32(str(v).encode()) % NAME_SIZE for v in batch.column(column).to_pylist()]
         names[np.arange(n), i * NAME_SIZE + np.array(slots)] = 0.3
-    text = Sparse(np.concatenate([*row, np.arange(n)]), np.concatenate([*place, np.full(n, TEXT_SIZE - 1)]), np.concatenate([*value, np.ones(n)]), n)
+    toxic, held = _words_held(batch.column("text"), words)
+    text = Sparse(
+        np.concatenate([*row, toxic, np.arange(n)]),
+        np.concatenate([*place, np.full(len(toxic), TEXT_SIZE - 2), np.full(n, TEXT_SIZE - 1)]),
+        np.concatenate([*value, 1 - 0.5**held, np.ones(n)]),
+        n,
+    )
     return text, np.concatenate([np.concatenate(layout), names, np.ones((n, 1))], axis=1)
 
 
@@ -140,8 +186,8 @@ def fit_sparse(x: Sparse, y: np.ndarray, pull: Pull | None = None, ridge: float
         out[places] += np.add.reduceat(down[1] * error.astype(np.float32)[down[0]], firsts)
         return out
 
-    # Rows have a squared length of 2, so the mean loss bends by half at most.
-    size = 1 / (0.5 + ridge + pull.bend)
+    # Rows have a squared length of 3 at most, so the mean loss bends by 0.75 at most.
+    size = 1 / (0.75 + ridge + pull.bend)
     w, ahead, pace = pull.at, pull.at, 1.0
     for _ in range(steps):
         new = ahead - size * slope(ahead)
@@ -163,7 +209,7 @@ def lessons(x: tuple[Sparse, np.ndarray], weights: list[list[np.ndarray]], sure:
     return np.concatenate(sums)
 
 
-def _all_lessons(docs: DataFrame, weights: list[list[np.ndarray]]) -> np.ndarray:
+def _all_lessons(docs: DataFrame, weights: list[list[np.ndarray]], words: np.ndarray) -> np.ndarray:
     """``lessons`` of all documents; tasks add up their own, and executors those of all tasks."""
     size = len(weights) * (TEXT_SIZE + PAGE_SIZE + 4)
 
@@ -171,7 +217,7 @@ def _all_lessons(docs: DataFrame, weights: list[list[np.ndarray]]) -> np.ndarray
         total = np.zeros(size)
         for batch in batches:
             if batch.num_rows:
-                total += lessons(features(batch), weights)
+                total += lessons(features(batch, words), weights)
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at.astype(np.int32)), pa.array(total[at])], ["place", "part"])
 
@@ -182,7 +228,7 @@ def _all_lessons(docs: DataFrame, weights: list[list[np.ndarray]]) -> np.ndarray
     return total
 
 
-def co_train(x: tuple[Sparse, np.ndarray], labels: np.ndarray, teach: Callable, rounds: int = 3) -> list[Model]:
+def co_train(x: tuple[Sparse, np.ndarray], labels: np.ndarray, words: np.ndarray, teach: Callable, rounds: int = 3) -> list[Model]:
     """Train both views on labelled rows, then also on what the other view is sure about elsewhere.
 
     ``labels`` has a column for each target, NaN where unknown; ``teach`` takes all
@@ -213,14 +259,14 @@ def co_train(x: tuple[Sparse, np.ndarray], labels: np.ndarray, teach: Callable,
     for y, k, ok, target in zip(labels.T, known, able, weights, strict=True):
         if not ok:
             odds = np.log((y[k].sum() + 1) / (k.sum() - y[k].sum() + 1))
-            models.append(Model(target, np.array([[1.0, odds]] * 2), np.array([0.5, 0.5, 0.0])))
+            models.append(Model(target, np.array([[1.0, odds]] * 2), np.array([0.5, 0.5, 0.0]), words))
             continue
         held, ones = k & aside, np.ones((k & aside).sum())
         odds = [(v @ w)[held] for v, w in zip(x, target, strict=True)]
         lines = np.array([fit_logistic(np.column_stack([o, ones]), y[held], ridge=1e-3) for o in odds])
         lines[:, 0] = np.maximum(lines[:, 0], 0)
         both = [np.clip(a * o + b, -12, 12) for o, (a, b) in zip(odds, lines, strict=True)]
-        models.append(Model(target, lines, fit_logistic(np.column_stack([*both, ones]), y[held], ridge=1e-3)))
+        models.append(Model(target, lines, fit_logistic(np.column_stack([*both, ones]), y[held], ridge=1e-3), words))
     return models
 
 
@@ -237,8 +283,10 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[Model]
     chosen = labels.where(draw < sample / max(1, labels.count()))
     drawn = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
 
+    words = toxic_words(drawn)
+
     def measure(batch: pa.RecordBatch) -> pa.Array:
-        text, page = features(batch)
+        text, page = features(batch, words)
         order = np.argsort(text.row, kind="stable")
         cuts = np.searchsorted(text.row[order], np.arange(1, text.rows))
         parts = [np.split(v[order], cuts) for v in (text.place.astype(np.float32), text.value.astype(np.float32))]
@@ -258,11 +306,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> list[Model]
     y = np.column_stack([table[f"{t}_label"].to_numpy() for t in TARGETS]).astype(float)
     y = np.where(np.isnan(y), np.nan, y > 0)
     # All documents are scored where they lie; the labelled ones among them are taken off again.
-    return co_train(x, y, lambda weights: _all_lessons(docs, weights) - lessons(x, weights))
+    return co_train(x, y, words, lambda weights: _all_lessons(docs, weights, words) - lessons(x, weights))
 
 
 def _score_batch(models: list[Model], batch: pa.RecordBatch) -> pa.Array:
-    x = features(batch)
+    x = features(batch, models[0].words)
     chances = [*models[0].chances(x), models[1].chances(x)[2]]
     return pa.StructArray.from_arrays([pa.array(c) for c in chances], ["text_score", "page_score", "quality", "toxicity"])
 

@@ -191,7 +191,7 @@ def test_rare_classes_are_found(spark, data_dir):
     toxic = [r["q"]["toxicity"] >= 0.5 for r in rows if r["toxic"] == 1]
     wrong = [r["q"]["toxicity"] >= 0.5 for r in rows if r["toxic"] == 0]
     assert sum(bad) >= 0.9 * len(bad)
-    assert sum(toxic) >= 0.5 * len(toxic) and sum(wrong) <= 0.05 * len(wrong)
+    assert sum(toxic) >= 0.8 * len(toxic) and sum(wrong) <= 0.01 * len(wrong), (sum(toxic) / len(toxic), sum(wrong) / len(wrong))
 
 
 def test_texts_like_the_target_score_higher(odd_docs):
