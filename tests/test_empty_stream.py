@@ -20,3 +20,8 @@ def test_no_records_give_no_rows(spark, root, job):
 def test_every_report_day_is_there(spark, root):
     rows = marts.daily_platform_stats(spark, root).collect()
     assert len(rows) == 45 and all(r.dau == r.mau == 0 for r in rows)
+
+
+def test_stored_user_sets_start_empty(spark, root):
+    rows = marts.stored_active_users(spark, root).collect()
+    assert len(rows) == 45 and all(r.dau == r.wau == r.mau == 0 for r in rows)
