@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agora.operators.marts import activity
-from agora.session import scratch_path
+from agora.session import scratch_path, written
 
 DAMPING = 0.85
+# Pairs of friends that one task counts, and friends of one user that are paired with others at a time.
+TASK_PAIRS = 1_000_000
+BLOCK_FRIENDS = 1_000
 
 
 def post_engagement(tables: dict[str, DataFrame]) -> DataFrame:
@@ -81,14 +84,27 @@ def recommendations(pairs: DataFrame, k: int = 10) -> DataFrame:
 
     ``pairs`` holds each friendship once, ``user_a`` before ``user_b``. Two friends of
     one user are counted as one pair and mirrored at the end. Someone with many
-    friends gives a row for every two of these; rows are summed before they are shuffled.
+    friends gives a row for every two of these, so their friends are dealt into blocks,
+    and every two blocks are paired by themselves. The number of tasks follows from the
+    number of pairs, so that no task has more to hold when there are more users.
     """
-    ends = pairs.select(F.col("user_a").alias("via"), F.col("user_b").alias("user_a")).unionByName(pairs.select(F.col("user_b").alias("via"), "user_a"))
-    others = ends.withColumnRenamed("user_a", "user_b")
-    shared = ends.join(others, "via").filter(F.col("user_a") < F.col("user_b")).groupBy("user_a", "user_b").agg(F.count("*").alias("common_friends"))
-    shared = shared.join(pairs, ["user_a", "user_b"], "left_anti")
+    pairs = written(pairs.select("user_a", "user_b"), scratch_path(pairs.sparkSession, "friendships"))
+    ends = pairs.select(F.col("user_a").alias("via"), F.col("user_b").alias("friend")).unionByName(
+        pairs.select(F.col("user_b").alias("via"), F.col("user_a").alias("friend"))
+    )
+    degrees = ends.groupBy("via").agg(F.count(F.lit(1)).alias("n"))
+    tasks = 1 + int(degrees.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0) // TASK_PAIRS
+    last = F.floor(F.col("n") / BLOCK_FRIENDS)
+    dealt = ends.join(degrees, "via").select("via", "friend", F.pmod(F.xxhash64("friend"), last + 1).alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    first = dealt.select("via", F.col("own").alias("i"), F.col("other").alias("j"), F.col("friend").alias("user_a"))
+    second = dealt.select("via", F.col("other").alias("i"), F.col("own").alias("j"), F.col("friend").alias("user_b"))
+    shared = first.repartition(tasks, "via", "i", "j").join(second, ["via", "i", "j"]).filter(F.col("user_a") < F.col("user_b"))
+    # Friends are told apart in the same aggregation.
+    shared = shared.select("user_a", "user_b", F.lit(False).alias("friends")).unionByName(pairs.withColumn("friends", F.lit(True)))
+    shared = shared.repartition(tasks, "user_a", "user_b").groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("common_friends"), F.max("friends").alias("friends"))
     both = F.explode(F.array(F.struct(F.col("user_a").alias("u"), F.col("user_b").alias("c")), F.struct(F.col("user_b").alias("u"), F.col("user_a").alias("c"))))
-    rows = shared.select("common_friends", both.alias("e")).select(F.col("e.u").alias("user_id"), F.col("e.c").alias("candidate_id"), "common_friends")
+    rows = shared.filter(~F.col("friends")).select("common_friends", both.alias("e"))
+    rows = rows.select(F.col("e.u").alias("user_id"), F.col("e.c").alias("candidate_id"), "common_friends")
     order = Window.partitionBy("user_id").orderBy(F.desc("common_friends"), "candidate_id")
     return rows.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from agora.operators import engagement
 from agora.plans import marts, marts_sql
 from tests.oracle import assert_same, duck
 
@@ -69,3 +70,20 @@ def test_degrees_sum_to_twice_friendships(spark, sf001):
     stats = marts.social_graph_stats(spark, sf001)
     bad = deg.join(stats, "dt").filter(F.col("s") != 2 * F.col("total_friendships"))
     assert bad.count() == 0
+
+
+def test_recommendations_over_blocks_of_friends(spark, monkeypatch):
+    monkeypatch.setattr(engagement, "BLOCK_FRIENDS", 3)
+    monkeypatch.setattr(engagement, "TASK_PAIRS", 20)
+    pairs = {("a", f"b{i}") for i in range(12)} | {("b1", "b2"), ("b3", "c"), ("b4", "c"), ("c", "d")}
+    friends = {}
+    for a, b in pairs:
+        friends.setdefault(a, set()).add(b)
+        friends.setdefault(b, set()).add(a)
+    expected = set()
+    for u in friends:
+        shared = {c: len(friends[u] & friends[c]) for c in friends if c != u and c not in friends[u] and friends[u] & friends[c]}
+        best = sorted(shared, key=lambda c: (-shared[c], c))[:4]
+        expected |= {(u, c, shared[c], i) for i, c in enumerate(best, 1)}
+    found = engagement.recommendations(spark.createDataFrame(sorted(pairs), "user_a string, user_b string"), k=4)
+    assert sorted(map(tuple, found.select("user_id", "candidate_id", "common_friends", "rank").collect())) == sorted(expected)
