@@ -6,9 +6,10 @@ decoding it with ``from_json`` makes any trailing text a syntax error while
 still decoding once, inside the JVM. Single quotes, NaN and leading zeros are
 refused, as a standard JSON decoder does.
 
-Events are decoded into a struct with one VARIANT per known field name: only
-those fields are materialised, a repeated key keeps its last value, and the
-VARIANT keeps the JSON type so that a number is never mistaken for a string.
+Events are decoded into a struct with one value per known field name: only those
+fields are materialised, and a repeated key keeps its last value. Nearly all events
+are flat objects of strings; they are decoded straight to text. The others go through
+VARIANTs, which keep the JSON type so that a number is never mistaken for a string.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ STRICT_JSON = {
 
 EVENT_KEYS = ("type",) + ALL_FIELDS
 
+# One whole JSON object whose values are all strings. Every repetition is possessive: no text is read twice.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_STRING}{_SPACE}"
+ONLY_STRINGS = rf"^{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}\z"
+
 
 def _wrapped(text: Column, schema: str) -> Column:
     """The values in ``text`` as an array; NULL where it closes the array early and more text follows."""
@@ -63,6 +70,21 @@ def string_value(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def string_fields(text: Column, keys: tuple[str, ...] = EVENT_KEYS) -> Column:
+    """``text`` as a struct of texts, one per name in ``keys``; a field that isn't a JSON string is NULL.
+
+    NULL unless the text is exactly one JSON object, as for :func:`parse_object`.
+    """
+    plain = F.from_json(text, "struct<" + ", ".join(f"`{k}`: string" for k in keys) + ">", STRICT_JSON)
+
+    def texts(obj: Column) -> Column:
+        return F.when(obj.isNotNull(), F.struct(*[string_value(obj[k]).alias(k) for k in keys]))
+
+    # As an array's element the object is decoded once for all its fields.
+    exact = F.get(F.transform(F.array(parse_object(text, keys)), texts), 0)
+    return F.when(text.rlike(ONLY_STRINGS), plain).otherwise(exact)
+
+
 def variant_type(v: Column) -> Column:
     """The top-level JSON type name: OBJECT, ARRAY, STRING, BIGINT, VOID, ..."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)

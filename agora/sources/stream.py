@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.json import parse_object, parse_strict, string_value
+from agora.functions.json import parse_strict, string_fields
 from agora.functions.times import parse_event_time
 from agora.specs import ALL_FIELDS, EVENT_TYPES, TIME_FIELDS
 
@@ -85,11 +85,11 @@ def decode_records(records: DataFrame, *keep: str) -> DataFrame:
     as a string, times parsed to UTC, NULL for anything else. ``value`` is
     dropped, and of further columns all but those in ``keep``. Which fields an entity needs is decided later, per entity.
     """
-    decoded = records.withColumn("_obj", parse_object(F.col("value")))
-    etype = string_value(F.col("_obj.type"))
+    decoded = records.withColumn("_obj", string_fields(F.col("value")))
+    etype = F.col("_obj.type")
     fields = []
     for f in ALL_FIELDS:
-        v = string_value(F.col("_obj")[f])
+        v = F.col("_obj")[f]
         fields.append((parse_event_time(v) if f in TIME_FIELDS else v).alias(f))
     reason = _reason(F.col("_obj"), F.col("value"), etype)
     out = decoded.select(

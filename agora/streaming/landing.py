@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from agora.functions.json import parse_object, string_value
+from agora.functions.json import string_fields
 from agora.sources.stream import POSITION, _reason
 
 RECORD_SCHEMA = T.StructType(
@@ -67,10 +67,9 @@ def kafka_records(
 
 def classify(records: DataFrame) -> DataFrame:
     """Records with ``entity`` (known type) or ``reason`` (why not an event); only ``type`` is decoded."""
-    obj = parse_object(F.col("value"), ("type",))
-    etype = string_value(obj["type"])
+    obj, etype = F.col("_obj"), F.col("_obj.type")
     reason = _reason(obj, F.col("value"), etype)
-    return records.select(*POSITION, "kafka_ts", "value", reason.alias("reason"), F.when(reason.isNull(), etype).alias("entity"))
+    return records.withColumn("_obj", string_fields(F.col("value"), ("type",))).select(*POSITION, "kafka_ts", "value", reason.alias("reason"), F.when(reason.isNull(), etype).alias("entity"))
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partitions: str) -> None:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from agora.functions.json import parse_object
+from agora.functions.json import ONLY_STRINGS, parse_object, string_fields
 from agora.functions.times import parse_event_time
 from agora.operators import detail as D
 from agora.operators import tables
@@ -165,3 +165,21 @@ def test_hot_keys_are_shuffled_anew_after_the_last_join(spark, sf0001, job):
     above = lines[:last_join]
     shuffle = next(i for i, line in enumerate(above) if "Exchange hashpartitioning" in line)
     assert any("Aggregate" in line for line in above[:shuffle])
+
+
+def test_only_strings_are_decoded_as_text(spark):
+    # Made-up events: the first three take the short way, the others hold something else than strings.
+    texts = {
+        '{"type": "post", "text": "a\\u0041\\n"}': ("post", "aA\n"),
+        '{"type": "x", "type": "post"}': ("post", None),
+        '{"text": "' + "\\n" * 100_000 + '"}': (None, "\n" * 100_000),
+        '{"type": "post", "text": 5}': ("post", None),
+        '{"type": "post", "text": null, "more": [{"text": "b"}]}': ("post", None),
+        '{"type": "post"} {"type": "post"}': None,
+        '{"type": "\\x"}': None,
+        '["type"]': None,
+    }
+    value = F.col("t")
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", value.rlike(ONLY_STRINGS), string_fields(value, ("type", "text"))).collect()
+    assert {r[0]: r[2] and tuple(r[2]) for r in rows} == texts
+    assert [r[1] for r in rows] == [True] * 3 + [False] * 5
