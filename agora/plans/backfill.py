@@ -118,11 +118,11 @@ def rebuild_stale(spark, tables: dict[str, DataFrame], target: str, stale: DataF
 def late_data_rebuild(spark, root, first=DEFAULT_FIRST_DAY, last=DEFAULT_LAST_DAY, target=None):
     """Find mart days made stale by late facts, rebuild them, and list them."""
     target = target or scratch_path(spark, "marts")
-    load = DetailLoad(staged_events(spark, root))
+    # The load has its parents as stored, so the facts' winning events are found without deriving these again.
+    load, tables = _stored_detail(spark, root, target)
     stale = stale_days(load, first, last)
     stale_path = f"{target}/_stale"
     stale.write.mode("overwrite").parquet(stale_path)
     stale = spark.read.parquet(stale_path)
-    _, tables = _stored_detail(spark, root, target)
     rebuild_stale(spark, tables, target, stale)
     return stale
