@@ -106,12 +106,12 @@ class DetailLoad:
         typed: DataFrame,
         existing: dict[str, DataFrame] | None = None,
         bounded_input: bool = False,
-        keep_parent=None,
+        keep=None,
     ):
         self.typed = typed
         self.existing = existing or {}
         self.bounded_input = bounded_input
-        self.keep_parent = keep_parent  # (table, df) -> df as stored; applied when first used as a parent
+        self.keep = keep  # (name, df) -> df as stored; for parent tables and failed events, which are read many times
         self._kept: set[str] = set()
         self._memo: dict[tuple[str, str], DataFrame] = {}
 
@@ -133,6 +133,7 @@ class DetailLoad:
 
     def use_table(self, table: str, df: DataFrame) -> None:
         """Replace a table by ``df`` (e.g. the same table as written), for every later step."""
+        self._kept.add(table)
         self._memo[("table", table)] = df
 
     def _cached(self, kind: str, name: str, build) -> DataFrame:
@@ -150,10 +151,9 @@ class DetailLoad:
         return self._cached("parsed", entity, lambda: parse_entity(self.typed, spec))
 
     def parent_keys(self, table: str) -> DataFrame:
-        """Keys of a parent table; the table is stored first when a ``keep_parent`` is set."""
-        if self.keep_parent is not None and table not in self._kept:
-            self._kept.add(table)
-            self.use_table(table, self.keep_parent(table, self.table(table)))
+        """Keys of a parent table; the table is stored first when a ``keep`` is set."""
+        if self.keep is not None and table not in self._kept:
+            self.use_table(table, self.keep(table, self.table(table)))
         stored = self.table(table)
         return stored.select(_with_bucket(stored, PARENT_KEY[table]))
 
@@ -163,40 +163,38 @@ class DetailLoad:
         ``missing_table`` and ``missing_id`` name the first absent parent of an
         event that passed the row checks.
         """
-        spec = BY_TYPE[entity]
-
-        def build() -> DataFrame:
-            df = self.parsed(entity).withColumn("_local", local_reason(spec))
-            found_cols = []
-            for i, parent in enumerate(spec.parents):
-                flag = f"_found_{i}"
-                keys = self._touching(
-                    self.parent_keys(parent.table).withColumnRenamed(PARENT_KEY[parent.table], parent.column),
-                    df.filter(F.col(parent.column).isNotNull()),
-                    [parent.column],
-                ).select(parent.column, F.lit(True).alias(flag))
-                df = df.join(keys, on=parent.column, how="left")
-                found_cols.append((parent, flag))
-            missing_table = F.lit(None).cast("string")
-            missing_id = F.lit(None).cast("string")
-            for parent, flag in reversed(found_cols):
-                gone = F.col(flag).isNull()
-                missing_table = F.when(gone, F.lit(parent.table)).otherwise(missing_table)
-                missing_id = F.when(gone, F.col(parent.column)).otherwise(missing_id)
-            passes = F.col("_local").isNull()
-            reason = F.coalesce(
-                F.col("_local"),
-                F.when(missing_table.isNotNull(), F.lit("parent")),
-                F.lit("ok"),
-            )
-            return df.select(
-                *[c for c in df.columns if not c.startswith("_found_") and c != "_local"],
-                reason.alias("reason"),
-                F.when(passes, missing_table).alias("missing_table"),
-                F.when(passes, missing_id).alias("missing_id"),
-            )
-
-        return self._cached("checked", entity, build)
+        return self._cached("checked", entity, lambda: self._check(self.parsed(entity), BY_TYPE[entity]))
+
+    def _check(self, df: DataFrame, spec: EntitySpec) -> DataFrame:
+        df = df.withColumn("_local", local_reason(spec))
+        found_cols = []
+        for i, parent in enumerate(spec.parents):
+            flag = f"_found_{i}"
+            keys = self._touching(
+                self.parent_keys(parent.table).withColumnRenamed(PARENT_KEY[parent.table], parent.column),
+                df.filter(F.col(parent.column).isNotNull()),
+                [parent.column],
+            ).select(parent.column, F.lit(True).alias(flag))
+            df = df.join(keys, on=parent.column, how="left")
+            found_cols.append((parent, flag))
+        missing_table = F.lit(None).cast("string")
+        missing_id = F.lit(None).cast("string")
+        for parent, flag in reversed(found_cols):
+            gone = F.col(flag).isNull()
+            missing_table = F.when(gone, F.lit(parent.table)).otherwise(missing_table)
+            missing_id = F.when(gone, F.col(parent.column)).otherwise(missing_id)
+        passes = F.col("_local").isNull()
+        reason = F.coalesce(
+            F.col("_local"),
+            F.when(missing_table.isNotNull(), F.lit("parent")),
+            F.lit("ok"),
+        )
+        return df.select(
+            *[c for c in df.columns if not c.startswith("_found_") and c != "_local"],
+            reason.alias("reason"),
+            F.when(passes, missing_table).alias("missing_table"),
+            F.when(passes, missing_id).alias("missing_id"),
+        )
 
     def winners(self, entity: str) -> DataFrame:
         """Per key, the first accepted event in arrival order, with its ``seq``."""
@@ -262,49 +260,57 @@ class DetailLoad:
 
         return self._cached("table", table, build)
 
-    def judged(self, entity: str) -> DataFrame:
-        """Every event with its final ``reason``, as the load saw it.
-
-        As :meth:`checked`, but an orphan counts as ``ok`` when an earlier event
-        already holds its key: no insert would happen. Other failures never do.
-        """
-        spec = BY_TYPE[entity]
-        checked = self.checked(entity)
+    def _failed(self, entity: str) -> DataFrame:
+        """Events that fail a check, orphans included whose key an earlier event holds."""
+        columns = ["entity", *BY_TYPE[entity].key, *POSITION_COLS, "seq", "reason", "missing_table", "missing_id"]
+        return self._cached("failed", entity, lambda: self.checked(entity).filter(F.col("reason") != "ok").select(*columns))
+
+    def _store_failed(self) -> None:
+        """Store the failed events of all entities together, the first time they are asked for."""
+        if self.keep is not None and "failed" not in self._kept:
+            self._kept.add("failed")
+            parts = [self._failed(s.type) for s in SPECS]
+            failed = self.keep("failed", reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
+            for s in SPECS:
+                self._memo[("failed", s.type)] = failed.filter(F.col("entity") == s.type)
+
+    def _rejected(self, entity: str) -> DataFrame:
+        """Failed events but for orphans whose key an earlier event already holds: no insert would happen."""
+        spec, failed = BY_TYPE[entity], self._failed(entity)
         if not spec.parents:
-            return checked
-        taken = self.winners(entity).select(*spec.key, F.col("seq").alias("_won_seq"))
-        orphans = checked.filter(F.col("reason") == "parent").join(taken, on=list(spec.key), how="left")
-        late = F.coalesce(F.col("_won_seq") < F.col("seq"), F.lit(False))
-        orphans = orphans.withColumn("reason", F.when(late, F.lit("ok")).otherwise(F.lit("parent")))
-        return checked.filter(F.col("reason") != "parent").unionByName(orphans.drop("_won_seq"))
+            return failed
+        key = list(spec.key)
+        orphans = failed.filter(F.col("reason") == "parent")
+        # Only an event with an orphan's key can have taken it, so no others are checked again.
+        rivals = self._check(self.parsed(entity).join(orphans.select(*key).distinct(), key, "left_semi"), spec)
+        taken = rivals.filter(F.col("reason") == "ok").groupBy(*key).agg(F.min("seq").alias("_won_seq"))
+        late = (F.col("reason") == "parent") & F.coalesce(F.col("_won_seq") < F.col("seq"), F.lit(False))
+        return failed.join(taken, key, "left").filter(~late).select(*failed.columns)
 
     def rejected(self) -> DataFrame:
         """Every event that the load rejects, with its entity, position and reason."""
-        parts = [
-            self.judged(s.type)
-            .filter(F.col("reason") != "ok")
-            .select("entity", *POSITION_COLS, "reason", "missing_table", "missing_id")
-            for s in SPECS
-        ]
+        self._store_failed()
+        parts = [self._rejected(s.type).select("entity", *POSITION_COLS, "reason", "missing_table", "missing_id") for s in SPECS]
         return reduce(DataFrame.unionByName, parts)
 
     def tables(self) -> Mapping[str, DataFrame]:
         """The ten tables by name; each is planned when it is asked for."""
         return _Tables(self)
 
-    def report(self, entity: str) -> DataFrame:
-        """Counts per reason for one entity."""
-        return (
-            self.judged(entity)
-            .groupBy("reason")
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.lit(entity).alias("entity"), "reason", "events")
-        )
 
+def load_report(load: DetailLoad, rejected: DataFrame | None = None) -> DataFrame:
+    """Events per (entity, reason) over all ten entities; zero counts omitted.
 
-def load_report(load: DetailLoad) -> DataFrame:
-    """Events per (entity, reason) over all ten entities; zero counts omitted."""
-    return reduce(DataFrame.unionByName, [load.report(s.type) for s in SPECS])
+    Events that are not rejected are ok, so they are only counted. ``rejected`` may
+    give the load's rejected events as stored.
+    """
+    rejected = load.rejected() if rejected is None else rejected
+    counts = rejected.groupBy("entity", "reason").agg(F.count(F.lit(1)).alias("events"))
+    # Each count is also taken off the entity's events, which leaves those that are ok.
+    moved = F.inline(F.array(F.struct("reason", "events"), F.struct(F.lit("ok").alias("reason"), (-F.col("events")).alias("events"))))
+    every = load.typed.groupBy("entity").agg(F.count(F.lit(1)).alias("events")).select("entity", F.lit("ok").alias("reason"), "events")
+    counts = every.unionByName(counts.select("entity", moved.alias("reason", "events")))
+    return counts.groupBy("entity", "reason").agg(F.sum("events").alias("events")).filter(F.col("events") > 0)
 
 
 def load_summary(report: DataFrame) -> DataFrame:

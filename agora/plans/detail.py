@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from agora.operators import detail as D
 from agora.operators import history as H
 from agora.operators.reconcile import lost_events
-from agora.session import job, read_stored, scratch_path, written
+from agora.session import discard, job, read_stored, scratch_path, written
 from agora.specs import SPECS
 from agora.sources.objects import element_records
 from agora.sources.stream import decode_records, quarantined, read_records, read_table, route_counts, spread
@@ -43,12 +43,12 @@ def detail_load(spark: SparkSession, root: str) -> D.DetailLoad:
     a child is checked against it, and every child uses it as written, so a
     plan that needs users for seven children computes users once.
     """
-    folder = scratch_path(spark, "parents")
+    return D.DetailLoad(staged_events(spark, root), keep=kept_in(scratch_path(spark, "parents")))
 
-    def keep(table: str, df: DataFrame) -> DataFrame:
-        return written(df, f"{folder}/{table}")
 
-    return D.DetailLoad(staged_events(spark, root), keep_parent=keep)
+def kept_in(folder: str):
+    """A function that stores a table under ``folder`` by its name and returns it as stored."""
+    return lambda name, df: written(df, f"{folder}/{name}")
 
 
 def dds_table(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -147,11 +147,13 @@ def load_detail(spark: SparkSession, events: DataFrame, target: str) -> DataFram
     entity. An event whose parent came with a later load is no longer among them, so
     ``events`` must hold those of earlier loads too.
     """
-    target = target.rstrip("/")
-    load = D.DetailLoad(events, read_detail(spark, target))
+    target, work = target.rstrip("/"), scratch_path(spark, "load")
+    load = D.DetailLoad(events, read_detail(spark, target), keep=kept_in(work))
     write_detail(spark, load, target)
     load.rejected().write.mode("overwrite").parquet(f"{target}/_rejected")
-    D.load_summary(D.load_report(load)).write.mode("overwrite").parquet(f"{target}/_report")
+    report = D.load_report(load, spark.read.parquet(f"{target}/_rejected"))
+    D.load_summary(report).write.mode("overwrite").parquet(f"{target}/_report")
+    discard(spark, work)
     return spark.read.parquet(f"{target}/_report")
 
 
@@ -222,8 +224,9 @@ def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFra
     listed = ("bucket", "object_key", "last_modified", "content")
     objects = read_table(spark, root, "landing_objects").select(*listed)
     objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
-    events = stream.unionByName(element_records(spread(objects), *keep)).filter(F.col("entity").isNotNull())
-    return written(events.drop("reason"), path, "entity")
+    # Filtered only as stored: a filter on decoded columns moves below the spread, where one task would decode everything again.
+    records = written(stream.unionByName(element_records(spread(objects), *keep)), path, "entity")
+    return records.filter(F.col("entity").isNotNull()).drop("reason")
 
 
 @job

@@ -3,6 +3,7 @@
 import json
 from datetime import datetime
 
+from agora.operators.detail import DetailLoad
 from agora.plans import detail
 
 
@@ -26,3 +27,23 @@ def test_events_the_stream_lost_or_contradicts(spark, tmp_path):
     table.filter("object_key = 'late'").write.parquet(f"{tmp_path}/outage_objects.parquet")
     found = {(r.entity, r.key_1, r.fields["name"], r.status, r.first_modified) for r in detail.reconcile_sources(spark, str(tmp_path)).collect()}
     assert found == {("user", "u2", "Eva", "different", at[3]), ("user", "u4", "Cy", "missing", at[1]), ("user", "u3", "Bo", "missing", at[1])}
+
+
+def test_records_are_stored_before_they_are_filtered(spark, sf0001, tmp_path):
+    events = detail.all_events(spark, sf0001, str(tmp_path / "events"))
+    stored = spark.read.parquet(str(tmp_path / "events"))
+    assert stored.filter("entity IS NULL").count() > 0
+    assert events.count() == stored.filter("entity IS NOT NULL").count() > 0
+
+
+def test_failed_events_are_stored_once(spark, sf0001):
+    kept = []
+
+    def keep(name, df):
+        kept.append(name)
+        return df
+
+    load = DetailLoad(detail.staged_events(spark, sf0001), keep=keep)
+    rejected = load.rejected()
+    assert load.rejected().count() == rejected.count() > 0
+    assert kept.count("failed") == 1 and len(kept) == len(set(kept))
