@@ -30,9 +30,12 @@ STRICT_JSON = {
 
 EVENT_KEYS = ("type",) + ALL_FIELDS
 
-# One whole JSON object whose values are all strings. Every repetition is possessive: no text is read twice.
+# One whole JSON object whose values are all strings. No repetition gives back what it has read, so no text is read
+# twice; plain characters are listed and not excluded, which matches them faster.
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_PLAIN = r"(?>[ !#-\[\]-\x{10ffff}]*)"
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = f'"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"'
 _MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SPACE}{_STRING}{_SPACE}"
 ONLY_STRINGS = rf"^{_SPACE}\{{{_MEMBER}(?:,{_MEMBER})*+\}}{_SPACE}\z"
 

@@ -27,6 +27,9 @@ def land_objects(spark: SparkSession, objects: DataFrame, raw: str) -> None:
     """
     # Buckets may share object names, so the ledger names both.
     named = objects.withColumn("object_key", F.concat_ws("/", "bucket", "object_key"))
+    # Each object is a small file of its own. They are read once, into a few large files for all steps below.
+    copies = scratch_path(spark, "objects")
+    named = written(named.hint("rebalance"), copies)
     path = f"{raw}/processed_objects"
     stored = read_stored(spark, path, LEDGER)
     ledger = spark.createDataFrame([], LEDGER) if stored is None else stored
@@ -35,7 +38,9 @@ def land_objects(spark: SparkSession, objects: DataFrame, raw: str) -> None:
     events = O.element_records(fresh, "value").filter(F.col("entity").isNotNull()).drop("reason")
     events.write.mode("overwrite").partitionBy("entity").parquet(f"{raw}/objects/run={run}")
     O.ingest_report(named, ledger).write.mode("overwrite").parquet(f"{raw}/report/run={run}")
-    O.new_entries(ledger, O.newly_ingested(named, ledger)).write.mode("append").parquet(path)
+    ingested = spark.read.parquet(f"{raw}/report/run={run}").filter("status = 'processed'")
+    O.new_entries(ledger, ingested).write.mode("append").parquet(path)
+    discard(spark, copies)
 
 
 def _raw_events(spark: SparkSession, raw: str) -> DataFrame:

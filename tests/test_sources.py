@@ -8,6 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from agora.functions.times import format_ts, parse_event_time
+from agora.plans.refresh import land_objects
 from agora.sources import objects as O
 from agora.sources import sinks as K
 
@@ -92,3 +93,20 @@ def test_time_text_has_fraction_only_when_needed(spark):
         "2024-03-05 10:11:12",
         "2024-03-05 10:11:12.000500",
     ]
+
+
+def test_objects_of_a_store_are_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(content):
+        reads.add(1)
+        return content
+
+    contents = ['[{"type": "user", "user_id": "u1"}, 7]', "[]", '{"type": "post"}']
+    rows = [("b", f"o{i}", "", 1, dt.datetime(2024, 3, 1), c) for i, c in enumerate(contents)]
+    table = spark.createDataFrame(rows, "bucket string, object_key string, etag string, size long, last_modified timestamp, content string")
+    raw = str(tmp_path / "raw")
+    land_objects(spark, table.withColumn("content", F.udf(read)("content")), raw)
+    assert reads.value == len(contents)
+    assert {r.object_key for r in spark.read.parquet(f"{raw}/processed_objects").collect()} == {"b/o0", "b/o2"}
+    assert spark.read.parquet(f"{raw}/objects").count() == 2
