@@ -2,34 +2,45 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.operators.detail import local_reason, parse_entity
-from agora.operators.history import keyed
-from agora.specs import SPECS, EntitySpec
+from agora.operators.detail import first_error_of, local_reason
+from agora.operators.history import row_key, row_map
+from agora.specs import ALL_FIELDS, SPECS
 
 
-def lost_events(events: DataFrame) -> DataFrame:
-    """Events of bucket objects that equal no stream event: ``entity, key_1, key_2, fields, status, first_modified``.
+def _by_entity(value) -> Column:
+    """``value(spec)`` for the spec of the row's own entity."""
+    return F.coalesce(*[F.when(F.col("entity") == s.type, value(s)) for s in SPECS])
 
-    ``events`` are decoded ones of both sources, told apart by ``seq.source``, which is
-    0 for the stream. Only those valid in form count. Copies are combined before any
-    shuffle. ``status`` is ``missing`` where the stream has no event with the key, else
-    ``different``; ``first_modified`` is when the bucket first had the event.
-    """
-    return reduce(DataFrame.unionByName, [_lost(events, spec) for spec in SPECS])
+
+def _contents(events: DataFrame) -> DataFrame:
+    """``key`` (entity, key_1, key_2), the entity's own fields and ``kafka_ts``; ``key`` is NULL for events not valid in form."""
+    checked = events.withColumn("first_error", _by_entity(first_error_of))
+    valid = F.col("entity").isNotNull() & _by_entity(local_reason).isNull()
+    key = F.struct("entity", _by_entity(lambda s: row_key(s)[0]).alias("key_1"), _by_entity(lambda s: row_key(s)[1]).alias("key_2"))
+    fields = [F.when(F.col("entity").isin([s.type for s in SPECS if f in s.fields]), F.col(f)).alias(f) for f in ALL_FIELDS]
+    return checked.select(F.when(valid, key).alias("key"), *fields, "kafka_ts")
 
 
-def _lost(events: DataFrame, spec: EntitySpec) -> DataFrame:
-    valid = parse_entity(events, spec).filter(local_reason(spec).isNull())
-    streamed = F.col("seq.source") == 0
-    contents = valid.groupBy(*spec.fields).agg(
-        F.bool_or(streamed).alias("streamed"), F.min(F.when(~streamed, F.col("kafka_ts"))).alias("first_modified")
+def lost_events(stream: DataFrame, bucket: DataFrame) -> DataFrame:
+    """Events of bucket objects that equal no stream event: ``entity, key_1, key_2, fields, status, first_modified``.
+
+    Both are decoded records. Only events valid in form count. ``status`` is ``missing``
+    where the stream has no event with the key, else ``different``; ``first_modified``
+    is when the bucket first had the event. The stream is passed over once, and only
+    its events with a key of the bucket go on; ``bucket`` is read twice and should be stored.
+    """
+    there = _contents(bucket).filter(F.col("key").isNotNull())
+    keys = there.select(F.col("key").alias("wanted")).distinct()
+    # Keys are unique, so this keeps events as a semi join does, which would decode the stream twice, as would a filter.
+    streamed = _contents(stream).join(keys, F.col("key").eqNullSafe(F.col("wanted"))).drop("wanted")
+    sides = streamed.withColumns({"streamed": F.lit(True), "kafka_ts": F.lit(None).cast("timestamp")}).unionByName(
+        there.withColumn("streamed", F.lit(False))
     )
-    known = contents.filter("streamed").select(*spec.key).distinct().withColumn("known", F.lit(True))
-    lost = contents.filter("NOT streamed").join(known, list(spec.key), "left")
+    contents = sides.groupBy("key", *ALL_FIELDS).agg(F.bool_or("streamed").alias("streamed"), F.min("kafka_ts").alias("first_modified"))
+    known = F.bool_or("streamed").over(Window.partitionBy("key"))
+    lost = contents.withColumn("known", known).filter("NOT streamed").withColumn("entity", F.col("key.entity"))
     status = F.when(F.col("known"), "different").otherwise("missing")
-    return lost.select(*keyed(spec), status.alias("status"), "first_modified")
+    return lost.select("key.*", _by_entity(row_map).alias("fields"), status.alias("status"), "first_modified")

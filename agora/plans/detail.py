@@ -213,6 +213,14 @@ def stream_order(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("seq", F.struct(*order))
 
 
+def object_records(spark: SparkSession, root: str, *keep: str) -> DataFrame:
+    """Every element of all bucket objects, decoded."""
+    listed = ("bucket", "object_key", "last_modified", "content")
+    objects = read_table(spark, root, "landing_objects").select(*listed)
+    objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
+    return element_records(spread(objects), *keep)
+
+
 def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFrame:
     """Events of the stream and of all bucket objects, decoded once and stored at ``path``.
 
@@ -221,11 +229,8 @@ def all_events(spark: SparkSession, root: str, path: str, *keep: str) -> DataFra
     the event's own text.
     """
     stream = stream_order(decoded_records(spark, root, *keep))
-    listed = ("bucket", "object_key", "last_modified", "content")
-    objects = read_table(spark, root, "landing_objects").select(*listed)
-    objects = objects.unionByName(read_table(spark, root, "outage_objects").select(*listed))
     # Filtered only as stored: a filter on decoded columns moves below the spread, where one task would decode everything again.
-    records = written(stream.unionByName(element_records(spread(objects), *keep)), path, "entity")
+    records = written(stream.unionByName(object_records(spark, root, *keep)), path, "entity")
     return records.filter(F.col("entity").isNotNull()).drop("reason")
 
 
@@ -243,7 +248,8 @@ def objects_to_dds(spark, root, target=None):
 @job
 def reconcile_sources(spark, root):
     """Events of bucket objects that the stream lost or contradicts, to be checked and sent again."""
-    return lost_events(all_events(spark, root, scratch_path(spark, "all-events")))
+    bucket = written(object_records(spark, root), scratch_path(spark, "object-events"))
+    return lost_events(decoded_records(spark, root), bucket)
 
 
 @job

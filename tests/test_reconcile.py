@@ -3,8 +3,13 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from agora.operators.detail import DetailLoad
+from agora.operators.reconcile import lost_events
 from agora.plans import detail
+from agora.session import written
+from agora.sources.stream import decode_records
 
 
 def user(name, at="2024-03-01 10:00:00", key="u1", **more):
@@ -29,6 +34,24 @@ def test_events_the_stream_lost_or_contradicts(spark, tmp_path):
     assert found == {("user", "u2", "Eva", "different", at[3]), ("user", "u4", "Cy", "missing", at[1]), ("user", "u3", "Bo", "missing", at[1])}
 
 
+def test_the_stream_is_passed_over_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    def records(*values):
+        rows = [("users", 0, i, datetime(2024, 3, 1), v) for i, v in enumerate(values)]
+        return spark.createDataFrame(rows, "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+
+    stream = records(user("Ada"), user("Eve", key="u2"), user("Bo", at="never", key="u3"))
+    bucket = written(decode_records(records(user("Ada"), user("Eva", key="u2"), user("Bo", key="u3"))), str(tmp_path / "bucket"))
+    found = lost_events(decode_records(stream.withColumn("value", F.udf(read)("value"))), bucket).collect()
+    assert {(r.key_1, r.status) for r in found} == {("u2", "different"), ("u3", "missing")}
+    assert reads.value == 3
+
+
 def test_records_are_stored_before_they_are_filtered(spark, sf0001, tmp_path):
     events = detail.all_events(spark, sf0001, str(tmp_path / "events"))
     stored = spark.read.parquet(str(tmp_path / "events"))
