@@ -21,6 +21,22 @@ from agora.operators.history import row_key
 from agora.specs import BY_TABLE, SPECS, TABLES
 
 
+# The columns by which a row of each table goes with a removed user or post.
+REMOVED_WITH = {
+    "users": ("user_id",),
+    "communities": (),
+    "posts": ("user_id",),
+    "comments": ("user_id", "post_id"),
+    "media": ("attached_to_post",),
+    "group_members": ("user_id",),
+    "pinned_posts": ("post_id",),
+    "friends": ("user_id", "friend_id"),
+    "likes": ("user_id",),
+    "reactions": ("user_id",),
+}
+POST_COLUMNS = ("post_id", "attached_to_post")
+
+
 def users_to_delete(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Requested ids that name an existing user exactly; repeats collapse."""
     return requests.select("user_id").distinct().join(users.select("user_id"), "user_id", "left_semi")
@@ -32,19 +48,12 @@ def _without(df: DataFrame, keys: DataFrame, column: str, key: str) -> DataFrame
 
 def cascade(tables: dict[str, DataFrame], deleted: DataFrame) -> dict[str, DataFrame]:
     """The ten detail tables after deleting ``deleted`` users and their dependants."""
-    posts = tables["posts"]
-    removed_posts = posts.join(deleted, "user_id", "left_semi").select("post_id")
+    removed_posts = tables["posts"].join(deleted, "user_id", "left_semi").select("post_id")
     out = dict(tables)
-    out["users"] = _without(tables["users"], deleted, "user_id", "user_id")
-    out["posts"] = _without(posts, deleted, "user_id", "user_id")
-    comments = _without(tables["comments"], deleted, "user_id", "user_id")
-    out["comments"] = _without(comments, removed_posts, "post_id", "post_id")
-    out["media"] = _without(tables["media"], removed_posts, "attached_to_post", "post_id")
-    out["pinned_posts"] = _without(tables["pinned_posts"], removed_posts, "post_id", "post_id")
-    friends = _without(tables["friends"], deleted, "user_id", "user_id")
-    out["friends"] = _without(friends, deleted, "friend_id", "user_id")
-    for name in ("likes", "reactions", "group_members"):
-        out[name] = _without(tables[name], deleted, "user_id", "user_id")
+    for name, columns in REMOVED_WITH.items():
+        for column in columns:
+            keys = removed_posts if column in POST_COLUMNS else deleted
+            out[name] = _without(out[name], keys, column, keys.columns[0])
     return out
 
 
@@ -109,12 +118,20 @@ def impact(tables: dict[str, DataFrame], deleted: DataFrame) -> DataFrame:
     return out.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in IMPACT_COLUMNS])
 
 
-def removed_keys(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """``entity, key_1, key_2`` of the detail rows in ``before`` that ``after`` lacks."""
+def removed_keys(tables: dict[str, DataFrame], deleted: DataFrame) -> DataFrame:
+    """``entity, key_1, key_2`` of the detail rows in ``tables`` that :func:`cascade` removes, each once.
+
+    Rows are found by the removed users and posts that they name, so no table is compared with what is left of it.
+    """
+    removed_posts = tables["posts"].join(deleted, "user_id", "left_semi").select("post_id")
     parts = []
-    for spec in SPECS:
-        gone = before[spec.table].join(after[spec.table].select(*spec.key), list(spec.key), "left_anti")
-        parts.append(gone.select(F.lit(spec.type).alias("entity"), *row_key(spec)))
+    for spec in (s for s in SPECS if REMOVED_WITH[s.table]):
+        gone, marks = tables[spec.table], []
+        for column in REMOVED_WITH[spec.table]:
+            keys = removed_posts if column in POST_COLUMNS else deleted
+            marks.append(f"_{column}")
+            gone = gone.join(keys.select(F.col(keys.columns[0]).alias(column), F.lit(True).alias(marks[-1])), column, "left")
+        parts.append(gone.filter(F.coalesce(*marks)).select(F.lit(spec.type).alias("entity"), *row_key(spec)))
     return reduce(DataFrame.unionByName, parts)
 
 

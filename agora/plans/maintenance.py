@@ -11,7 +11,7 @@ from agora.operators import deletion as X
 from agora.operators import marts as M
 from agora.operators import tables as W
 from agora.plans.detail import all_events, detail_load, load_detail, read_detail
-from agora.session import discard, job, scratch_path
+from agora.session import discard, job, scratch_path, written
 from agora.sources.stream import read_table
 
 REPLACE_FIRST = dt.date(2024, 4, 1)
@@ -98,11 +98,11 @@ def erase_users(spark, root, target=None):
     events = all_events(spark, root, f"{work}/events", "value")
     load_detail(spark, events.drop("value"), f"{work}/dds")
     tables = read_detail(spark, f"{work}/dds")
-    deleted = _deleted(spark, root, tables)
+    # Stored, the users have a known size: every join with them is planned without a shuffle while they are few.
+    deleted = written(_deleted(spark, root, tables), f"{work}/deleted")
     for name, df in X.cascade(tables, deleted).items():
         df.write.parquet(f"{target}/dds/{name}")
-    X.removed_keys(tables, read_detail(spark, f"{target}/dds")).write.parquet(f"{work}/removed")
-    removed = spark.read.parquet(f"{work}/removed")
+    removed = written(X.removed_keys(tables, deleted), f"{work}/removed")
 
     position = ["entity", "topic", "kafka_partition", "kafka_offset"]
     source = F.when(F.col("seq.source") == 0, "stream").otherwise("bucket").alias("source")

@@ -22,6 +22,8 @@ WAREHOUSE_CONF = {
     "spark.sql.requireAllClusterKeysForDistribution": "true",
     # Tables partitioned by entity are written without sorting their rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Times as 64-bit numbers are faster to write and read than Parquet's older 96-bit form.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

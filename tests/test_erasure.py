@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from agora.operators.deletion import cascade, removed_keys
 from agora.operators.detail import DetailLoad
 from agora.plans import maintenance
 from agora.sources.stream import stream_events
@@ -30,3 +31,25 @@ def test_load_from_the_remaining_events_gives_the_remaining_rows(spark, sf0001,
     gone = asked.join(known, "user_id").select(F.col("user_id").alias("node_id"))
     assert nodes.where("label = 'User'").join(gone, "node_id", "left_semi").isEmpty()
     assert edges.where("src_label = 'User'").join(gone, F.col("src") == F.col("node_id"), "left_semi").isEmpty()
+
+
+def test_removed_keys_are_those_that_the_cascade_takes_away_each_once(spark):
+    keys = {
+        "users": [("u1",), ("u2",)], "communities": [("c1",)], "posts": [("p1", "u1"), ("p2", "u2")],
+        "comments": [("k1", "p1", "u1"), ("k2", "p1", "u2"), ("k3", "p2", "u1"), ("k4", "p2", "u2")],
+        "media": [("m1", "p1"), ("m2", "p2")], "group_members": [("c1", "u1"), ("c1", "u2")],
+        "pinned_posts": [("c1", "p1"), ("c1", "p2")], "friends": [("u1", "u2"), ("u2", "u1"), ("u2", "u3")],
+        "likes": [("l1", "u1"), ("l2", "u2")], "reactions": [("r1", "u1"), ("r2", "u2")],
+    }
+    columns = {"posts": "post_id string, user_id string", "comments": "comment_id string, post_id string, user_id string", "media": "media_id string, attached_to_post string"}
+    columns |= {"likes": "like_id string, user_id string", "reactions": "reaction_id string, user_id string"}
+    tables = {s.table: spark.createDataFrame(keys[s.table], columns.get(s.table, ", ".join(f"{k} string" for k in s.key))) for s in SPECS}
+    deleted = spark.createDataFrame([("u1",)], "user_id string")
+    removed = sorted(tuple(r) for r in removed_keys(tables, deleted).collect())
+    left = cascade(tables, deleted)
+    gone = []
+    for s in SPECS:
+        for r in tables[s.table].select(*s.key).exceptAll(left[s.table].select(*s.key)).collect():
+            gone.append((s.type, r[0], r[1] if len(s.key) > 1 else ""))
+    assert removed == sorted(gone)
+    assert [k for entity, k, _ in removed if entity == "comment"] == ["k1", "k2", "k3"]
