@@ -22,8 +22,10 @@ WAREHOUSE_CONF = {
     "spark.sql.requireAllClusterKeysForDistribution": "true",
     # Tables partitioned by entity are written without sorting their rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Times as 64-bit numbers are faster to write and read than Parquet's older 96-bit form.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Tasks take small pieces of files and shuffles, so that what they sort or aggregate in memory doesn't grow with the tables.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
 }
 
 
@@ -103,9 +105,16 @@ def written(df, path: str, *partitions: str):
     """Write ``df`` as a new Parquet table and return it as stored.
 
     It is read by the schema of ``df``: a partitioned table without rows has no
-    file that could name its columns.
+    file that could name its columns. Times are stored as 64-bit numbers, which are
+    faster to write and read than the 96-bit form; the session's choice of form stays.
     """
-    df.write.partitionBy(*partitions).parquet(path)
+    conf, form = df.sparkSession.conf, "spark.sql.parquet.outputTimestampType"
+    chosen = conf.get(form)
+    conf.set(form, "TIMESTAMP_MICROS")
+    try:
+        df.write.partitionBy(*partitions).parquet(path)
+    finally:
+        conf.set(form, chosen)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
