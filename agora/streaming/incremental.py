@@ -126,7 +126,9 @@ class IncrementalDetail:
                 waiting.append(load.waiting(spec.type))
         if waiting:
             rows = reduce(DataFrame.unionByName, waiting).withColumn(BUCKET, bucket_of(F.col("missing_id")))
-            self._write(rows.withColumn("batch_id", F.lit(batch_id)), "waiting", by=(BUCKET, "batch_id"))
+            # Rows of a bucket are brought together, else each of many tasks writes a small file to every bucket.
+            rows = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", BUCKET)
+            self._write(rows, "waiting", by=(BUCKET, "batch_id"))
         if set(ACTIVITY_TABLES) <= set(existing):
             self._advance_counts(previous, batch_id)
         marker = batch.agg(

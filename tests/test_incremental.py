@@ -54,3 +54,10 @@ def test_a_small_batch_reads_few_partitions(spark, sf0001, tmp_path, monkeypatch
     load.process(records.filter("value LIKE '%\"post\"%'").limit(3), 1)
     lookup = next(plan for parts, plan in plans if parts == ("tables", "posts"))
     assert "SubqueryAdaptiveBroadcast dynamicpruning" in lookup
+
+
+def test_few_files_hold_the_waiting_events_of_a_batch(spark, sf0001, tmp_path):
+    load = IncrementalDetail(spark, str(tmp_path))
+    load.process(read_records(spark, sf0001), 0)
+    buckets = list((tmp_path / "waiting").glob("bucket=*/batch_id=0"))
+    assert buckets and all(len(list(b.glob("*.parquet"))) == 1 for b in buckets)
